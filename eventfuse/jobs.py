@@ -9,9 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import contract, decode, normalize
+import os
+
+from pyspark.sql import functions as F
+
+from .operators import audit, avro, contract, decode, export, ingest, normalize, profile, topics
+from .plans import activity, approx, events, graph, security
+from .schemas import CONTRACT_COLUMNS, NORMALIZED_TOPIC, RAW_TOPIC
+from .session import run_dir
 from .sources.tables import read_table
-from .schemas import DEFAULTS
+from .streaming import jobs as streams
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +80,328 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract.violating(n)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "DEFAULTS", "annotations"}]
+
+# --- contract, Avro publish and decode ------------------------------------------------------
+
+def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "schema_registry")
+
+
+def _normalized_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "normalized_messages")
+
+
+def avro_encode_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conforming normalized row as an unframed Avro record of contract schema 1."""
+    schemas = avro.registry_schemas(_registry(spark, data_dir))
+    n = normalize.normalize_messages(_raw(spark, data_dir), with_source=True)
+    rows = contract.conforming(n, keep=("partition", "offset"))
+    return avro.encode_contract(rows, schemas[1], keep=("partition", "offset", "source_producer"))
+
+
+def publish_normalized_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry-framed Avro messages for the normalized topic, one per conforming row."""
+    schema_id, text = avro.latest_schema_id(_registry(spark, data_dir))
+    n = normalize.normalize_messages(_raw(spark, data_dir), with_source=True)
+    rows = contract.conforming(n, keep=("partition", "offset"))
+    enc = avro.encode_contract(rows, text, schema_id, keep=("partition", "offset", "source_producer"))
+    return enc.select("partition", "offset", "source_producer", F.lit(None).cast("binary").alias("key"), "value")
+
+
+def avro_decode_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized-topic values decoded into the 18 contract fields via their writer schema."""
+    return avro.decode_normalized(_normalized_topic(spark, data_dir), _registry(spark, data_dir))
+
+
+def avro_undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized-topic messages that do not decode, with the reason."""
+    return avro.undecodable(_normalized_topic(spark, data_dir), _registry(spark, data_dir))
+
+
+def schema_id_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized-topic messages per framing schema id, with subject, version and decodable count."""
+    return avro.schema_usage(_normalized_topic(spark, data_dir), _registry(spark, data_dir))
+
+
+# --- CSV export -----------------------------------------------------------------------------
+
+def export_normalized_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the normalized topic, write it as CSV in contract order, and read it back."""
+    out = os.path.join(run_dir(spark, "export-csv"), "csv")
+    rows = avro.decode_normalized(_normalized_topic(spark, data_dir), _registry(spark, data_dir), keep=())
+    export.write_csv(rows, out)
+    return export.read_csv(spark, out)
+
+
+def stream_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV export as a checkpointed stream over the normalized topic, read back."""
+    base = run_dir(spark, "stream-export-csv")
+    src = streams.read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"))
+    writer = streams.export_stream(src, _registry(spark, data_dir), os.path.join(base, "csv"), os.path.join(base, "checkpoint"))
+    streams.run_available(writer)
+    return export.read_csv(spark, os.path.join(base, "csv"))
+
+
+def export_csv_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export mode that keeps only the last micro-batch's CSV, read back."""
+    base = run_dir(spark, "export-csv-latest")
+    src = streams.read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"))
+    writer = streams.export_stream(
+        src, _registry(spark, data_dir), os.path.join(base, "csv"), os.path.join(base, "checkpoint"), keep="latest"
+    )
+    streams.run_available(writer)
+    return export.read_csv(spark, os.path.join(base, "csv"))
+
+
+def resume_exporter_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded normalized messages at or after the exporter group's committed offsets."""
+    pending = topics.pending_messages(
+        _normalized_topic(spark, data_dir), read_table(spark, data_dir, "consumer_offsets"),
+        "csv-exporter", NORMALIZED_TOPIC,
+    )
+    d = avro.decode_normalized(pending, _registry(spark, data_dir))
+    return d.select("partition", "offset", *CONTRACT_COLUMNS)
+
+
+def resume_normalizer_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized rows of raw messages at or after the normalizer group's committed offsets."""
+    pending = topics.pending_messages(
+        _raw(spark, data_dir), read_table(spark, data_dir, "consumer_offsets"), "event-normalizer", RAW_TOPIC
+    )
+    return normalize.normalize_messages(pending, with_source=True)
+
+
+# --- feed ingest and delivery audit ---------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_lines")
+
+
+def feed_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured feed line classified: empty, other, a rejection reason, or message."""
+    return ingest.line_outcomes(_lines(spark, data_dir))
+
+
+def ingest_feed_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured feed lines turned into keyed JSON messages for the raw topic."""
+    return ingest.feed_messages(_lines(spark, data_dir))
+
+
+def replayed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event lines a feed sent again after a reconnect, with their first capture."""
+    return ingest.replayed_lines(_lines(spark, data_dir))
+
+
+def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed ingest as a checkpointed stream over captured lines; the messages read back."""
+    base = run_dir(spark, "stream-ingest")
+    src = streams.read_feed_lines_stream(spark, os.path.join(data_dir, "feed_lines.parquet"))
+    streams.run_available(streams.ingest_stream(src, os.path.join(base, "out"), os.path.join(base, "checkpoint")))
+    return spark.read.schema("line_id bigint, feed string, key binary, value binary").parquet(
+        os.path.join(base, "out", "messages")
+    ).select("line_id", "feed", "key", "value")
+
+
+def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery report of the raw topic with the first feed's candidate id fields."""
+    return audit.audit_deliveries(_raw(spark, data_dir), *audit.FEED1_CANDIDATES)
+
+
+def audit_deliveries_feed2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery report of the raw topic with the second feed's candidate id fields."""
+    return audit.audit_deliveries(_raw(spark, data_dir), *audit.FEED2_CANDIDATES)
+
+
+# --- topic health ---------------------------------------------------------------------------
+
+def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic without producer retries (equal key, value and timestamp)."""
+    return topics.dedupe_redelivered(_raw(spark, data_dir))
+
+
+def stream_dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry dedupe as a checkpointed stream over the raw topic; the output read back."""
+    base = run_dir(spark, "stream-dedupe")
+    src = streams.read_topic_stream(spark, os.path.join(data_dir, "raw_messages.parquet"))
+    streams.run_available(streams.dedupe_stream(src, os.path.join(base, "out"), os.path.join(base, "checkpoint")))
+    return streams.read_deduped(spark, os.path.join(base, "out"))
+
+
+def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and skew per topic partition of the raw and normalized topics."""
+    return topics.partition_load(_raw(spark, data_dir), _normalized_topic(spark, data_dir))
+
+
+def hot_keys_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten raw-topic keys with the most messages."""
+    return topics.hot_keys(_raw(spark, data_dir), 10)
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages left after each consumer group's committed offset, per partition."""
+    return topics.consumer_lag(
+        {
+            ("event-normalizer", RAW_TOPIC): _raw(spark, data_dir),
+            ("csv-exporter", NORMALIZED_TOPIC): _normalized_topic(spark, data_dir),
+        },
+        read_table(spark, data_dir, "consumer_offsets"),
+    )
+
+
+# --- normalized-table profiles --------------------------------------------------------------
+
+def dedupe_normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One normalized row per source and event id, the earliest recorded."""
+    return profile.dedupe_events(normalize.normalize_messages(_raw(spark, data_dir), with_source=True))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized events recorded more than an hour after their event time."""
+    return profile.late_arrivals(normalize.normalize_messages(_raw(spark, data_dir), with_source=True))
+
+
+def field_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per source and normalized column, before defaults are filled."""
+    return profile.field_null_profile(normalize.normalize_messages(_raw(spark, data_dir), defaults=None))
+
+
+def value_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct categorical value each source sends, with counts."""
+    return profile.value_vocabulary(normalize.normalize_messages(_raw(spark, data_dir)))
+
+
+# --- security and activity reports over login events ---------------------------------------
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.login_events(_normalized_topic(spark, data_dir), _registry(spark, data_dir))
+
+
+def top_failed_login_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty source addresses with the most failed logins."""
+    return security.top_failed_login_ips(_events(spark, data_dir), 20)
+
+
+def failure_rate_by_auth_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login failure rate per source and authentication method."""
+    return security.failure_rate_by_auth_method(_events(spark, data_dir))
+
+
+def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with at least five failed logins in one ten-minute window."""
+    return security.failed_login_bursts(_events(spark, data_dir))
+
+
+def brute_force_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with at least 20 failures from at least 5 addresses in a day."""
+    return security.brute_force_targets(_events(spark, data_dir))
+
+
+def compromise_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins after at least three failures in the previous ten minutes."""
+    return security.compromise_after_failures(_events(spark, data_dir))
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive events of a user too far apart for the time between them."""
+    return security.impossible_travel(_events(spark, data_dir))
+
+
+def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user sessions split after thirty idle minutes."""
+    return security.sessionize_by_gap(_events(spark, data_dir))
+
+
+def new_device_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First appearance of each additional device fingerprint of a user."""
+    return security.new_device_logins(_events(spark, data_dir))
+
+
+def shared_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device fingerprints used by more than one account."""
+    return security.shared_fingerprints(_events(spark, data_dir))
+
+
+def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts grouped transitively through shared device fingerprints."""
+    return graph.linked_account_groups(_events(spark, data_dir))
+
+
+def session_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, events, time span and addresses per login session."""
+    return activity.session_activity_summary(_events(spark, data_dir))
+
+
+def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user activity, failures, addresses, countries and VPN use."""
+    return activity.user_activity_profile(_events(spark, data_dir))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users per UTC day and source."""
+    return activity.daily_active_users(_events(spark, data_dir))
+
+
+def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per UTC hour, source and event type."""
+    return activity.hourly_event_counts(_events(spark, data_dir))
+
+
+def latency_summary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact request latency statistics per country and source."""
+    return activity.latency_summary_by_country(_events(spark, data_dir))
+
+
+def vpn_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of events over VPN per country and source."""
+    return activity.vpn_share_by_country(_events(spark, data_dir))
+
+
+def approx_distinct_users_by_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per UTC day and country, exact below 100."""
+    return approx.approx_distinct_users_by_country_day(_events(spark, data_dir))
+
+
+def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile latency per source and event type."""
+    return approx.approx_latency_quantiles(_events(spark, data_dir))
+
+
+def heavy_hitter_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users producing at least one percent of all events."""
+    return approx.heavy_hitter_users(_events(spark, data_dir))
+
+
+# --- continuous normalization and event-time streams ----------------------------------------
+
+def stream_normalize_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalization as a checkpointed append-only stream from the earliest offsets; the
+    merged sink read back with source partition and offset."""
+    base = run_dir(spark, "stream-normalize")
+    src = streams.read_topic_stream(spark, os.path.join(data_dir, "raw_messages.parquet"))
+    out = os.path.join(base, "normalized")
+    streams.run_available(streams.normalize_stream(src, out, os.path.join(base, "checkpoint")))
+    return spark.read.parquet(out)
+
+
+def stream_event_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-minute event counts per type on the normalized stream under a one-hour watermark."""
+    base = run_dir(spark, "stream-event-counts")
+    src = streams.read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"))
+    out = os.path.join(base, "counts")
+    streams.run_available(
+        streams.event_counts_watermarked(src, _registry(spark, data_dir), out, os.path.join(base, "checkpoint"))
+    )
+    return spark.read.schema("window_start timestamp, window_end timestamp, event_type string, events bigint").parquet(out)
+
+
+def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed-login burst alerts emitted from the normalized stream as windows close."""
+    base = run_dir(spark, "stream-alerts")
+    src = streams.read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"))
+    out = os.path.join(base, "alerts")
+    streams.run_available(
+        streams.failed_login_alerts(src, _registry(spark, data_dir), out, os.path.join(base, "checkpoint"))
+    )
+    return spark.read.schema(
+        "user_id string, window_start timestamp, window_end timestamp, failures bigint, distinct_ips bigint"
+    ).parquet(out)

@@ -35,6 +35,25 @@ def read_topic(spark: SparkSession, path: str, kafka: dict[str, str] | None = No
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def _stream_reader(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None):
+    """A file stream reader for `path`; a single file is watched through its folder, with
+    a name filter, since a file stream source watches folders."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def read_topic_stream(
     spark: SparkSession,
     path: str,
@@ -45,10 +64,7 @@ def read_topic_stream(
     if kafka:
         opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", **kafka}
         return spark.readStream.format("kafka").options(**opts).load()
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return _stream_reader(spark, ENVELOPE_SCHEMA, path, max_files_per_trigger)
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -56,10 +72,7 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return _stream_reader(spark, FEED_LINE_SCHEMA, path, max_files_per_trigger)
 
 
 def read_text_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:

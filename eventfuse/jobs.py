@@ -405,3 +405,28 @@ def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(
         "user_id string, window_start timestamp, window_end timestamp, failures bigint, distinct_ips bigint"
     ).parquet(out)
+
+
+# --- chained flow and behaviour models ------------------------------------------------------
+
+def feed_to_csv_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured feed lines through raw topic, normalization, contract, Avro publish, decode
+    and CSV export, each hop written to its own folder; the CSV records read back."""
+    from .plans import flows
+
+    base = run_dir(spark, "feed-to-csv")
+    return flows.feed_to_csv(_lines(spark, data_dir), _registry(spark, data_dir), base)
+
+
+def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each login scored by how unusual its address, device, country, hour and latency are for its user."""
+    from .plans import behaviour
+
+    return behaviour.login_anomaly_scores(_events(spark, data_dir))
+
+
+def login_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users clustered by failure rate, VPN share, devices, countries, addresses and latency."""
+    from .plans import behaviour
+
+    return behaviour.login_behaviour_clusters(_events(spark, data_dir))

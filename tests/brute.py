@@ -135,3 +135,51 @@ def normalize(rows, defaults=True, whole_seconds=False):
             r["partition"], r["offset"] = partition, offset
             out.append(r)
     return out
+
+
+# --- feed lines and audit --------------------------------------------------------------------
+
+def classify_line(line: bytes):
+    """(outcome, key, value) of one captured feed line."""
+    if len(line) == 0:
+        return "empty", None, None
+    try:
+        text = line.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_utf8", None, None
+    s = text.strip()
+    if not s.startswith("data: "):
+        return "other", None, None
+    payload = s[len("data: "):]
+    ok, obj = strict_json(payload)
+    if not ok:
+        return "invalid_json", None, None
+    if not isinstance(obj, dict):
+        return "not_object", None, None
+    key = b""
+    for f in ("user_id", "identifiant_utilisateur", "uid"):
+        v = obj.get(f)
+        if isinstance(v, str) and v != "":
+            key = v.encode("utf-8")
+            break
+    return "message", key, payload.encode("utf-8")
+
+
+def audit(key, value, event_fields, user_fields):
+    if value is None:
+        return "", ""
+    try:
+        ok, obj = strict_json(value.decode("utf-8"))
+    except UnicodeDecodeError:
+        ok, obj = False, None
+    if not ok or not isinstance(obj, dict):
+        return "", (key.decode("utf-8", "replace") if key is not None else "")
+
+    def first(fields):
+        for f in fields:
+            v = obj.get(f)
+            if v:
+                return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+        return ""
+
+    return first(event_fields), first(user_fields)

@@ -15,7 +15,7 @@ def arrow_rows(data_dir: str, table: str, columns: list[str] | None = None) -> l
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
+        return "nan" if math.isnan(v) else float(f"{v:.10g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

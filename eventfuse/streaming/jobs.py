@@ -99,47 +99,70 @@ def export_stream(messages: DataFrame, registry: DataFrame, out_dir: str, checkp
 # --- retry dedupe ---------------------------------------------------------------------------
 
 def dedupe_stream(messages: DataFrame, out_dir: str, checkpoint_dir: str) -> "DataStreamWriter":
-    """Writer that drops producer retries: a message equal in key, value and timestamp to one
-    already written is skipped.
-
-    Each batch first keeps the smallest (partition, offset) per copy set, then anti-joins
-    with the output of earlier batches restricted to the batch's own record-time range, which
-    the sink's `day` partitioning prunes. The sink is thus the checkpointed state of seen
-    messages; a replayed batch replaces its own folder and ignores it in the lookup.
+    """Writer that drops producer retries (messages equal in key, value and timestamp),
+    keeping the copy with the smallest (partition, offset) even when it arrives late.
+
+    The sink is an append-only changelog: `rows/` holds first copies and `retracted/` the
+    (partition, offset) of earlier rows that a smaller copy arriving later superseded;
+    `read_deduped` subtracts the second from the first. Each batch keeps its own smallest
+    copy per message, compares it with the current rows of earlier batches restricted to the
+    batch's record days (the `day` partitioning prunes the lookup), and writes both parts
+    under its batch id, replacing them if the batch is replayed. The sink is therefore also
+    the checkpointed state of the messages seen so far.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         firsts = topics.dedupe_redelivered(batch).withColumn("day", F.to_date("timestamp")).persist()
         try:
-            spark = batch.sparkSession
             days = [r["day"] for r in firsts.select("day").distinct().collect()]
-            target = os.path.join(out_dir, f"batch_id={batch_id}")
-            fresh = firsts
-            if days and _exists(spark, out_dir):
-                seen = (
-                    spark.read.schema(_DEDUPE_SINK_SCHEMA)
-                    .option("basePath", out_dir)
-                    .parquet(out_dir)
-                    .where((F.col("batch_id") != batch_id) & F.col("day").isin(days))
-                    .select("key", "value", "timestamp")
+            rows_dir, gone_dir = os.path.join(out_dir, "rows"), os.path.join(out_dir, "retracted")
+            fresh, retract = firsts, None
+            if days and _exists(spark, rows_dir):
+                current = _current_rows(spark, out_dir, exclude_batch=batch_id).where(F.col("day").isin(days))
+                seen = current.select(
+                    F.col("key").alias("s_key"), F.col("value").alias("s_value"), F.col("timestamp").alias("s_ts"),
+                    F.struct("partition", "offset").alias("s_pos"), F.col("day").alias("s_day"),
                 )
                 cond = (
-                    firsts["key"].eqNullSafe(seen["key"])
-                    & firsts["value"].eqNullSafe(seen["value"])
-                    & firsts["timestamp"].eqNullSafe(seen["timestamp"])
+                    firsts["key"].eqNullSafe(seen["s_key"])
+                    & firsts["value"].eqNullSafe(seen["s_value"])
+                    & firsts["timestamp"].eqNullSafe(seen["s_ts"])
+                )
+                joined = firsts.join(seen, cond, "left")
+                earlier = F.struct("partition", "offset") < F.col("s_pos")
+                fresh = joined.where(F.col("s_pos").isNull() | earlier).select(*firsts.columns)
+                retract = joined.where(F.col("s_pos").isNotNull() & earlier).select(
+                    F.col("s_pos.partition").alias("partition"), F.col("s_pos.offset").alias("offset")
                 )
-                fresh = firsts.join(seen, cond, "left_anti")
-            fresh.write.mode("overwrite").partitionBy("day").parquet(target)
+            fresh.write.mode("overwrite").partitionBy("day").parquet(os.path.join(rows_dir, f"batch_id={batch_id}"))
+            if retract is None:
+                retract = spark.createDataFrame([], "`partition` int, `offset` bigint")
+            retract.write.mode("overwrite").parquet(os.path.join(gone_dir, f"batch_id={batch_id}"))
         finally:
             firsts.unpersist()
 
     return messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
 
 
-_DEDUPE_SINK_SCHEMA = (
+_DEDUPE_ROWS_SCHEMA = (
     "key binary, value binary, topic string, `partition` int, `offset` bigint, `timestamp` timestamp, "
     "timestampType int, batch_id int, day date"
 )
+_DEDUPE_RETRACTED_SCHEMA = "`partition` int, `offset` bigint, batch_id int"
+
+
+def _current_rows(spark: SparkSession, out_dir: str, exclude_batch: int | None = None) -> DataFrame:
+    rows_dir, gone_dir = os.path.join(out_dir, "rows"), os.path.join(out_dir, "retracted")
+    rows = spark.read.schema(_DEDUPE_ROWS_SCHEMA).option("basePath", rows_dir).parquet(rows_dir)
+    if not _exists(spark, gone_dir):
+        gone = spark.createDataFrame([], _DEDUPE_RETRACTED_SCHEMA)
+    else:
+        gone = spark.read.schema(_DEDUPE_RETRACTED_SCHEMA).option("basePath", gone_dir).parquet(gone_dir)
+    if exclude_batch is not None:
+        rows = rows.where(F.col("batch_id") != exclude_batch)
+        gone = gone.where(F.col("batch_id") != exclude_batch)
+    return rows.join(gone.select("partition", "offset"), ["partition", "offset"], "left_anti")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -149,7 +172,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_deduped(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(_DEDUPE_SINK_SCHEMA).parquet(out_dir).select(*topics.ENVELOPE_COLUMNS)
+    """The deduplicated messages of a `dedupe_stream` sink: rows minus retractions."""
+    return _current_rows(spark, out_dir).select(*topics.ENVELOPE_COLUMNS)
 
 
 # --- event-time aggregates ------------------------------------------------------------------

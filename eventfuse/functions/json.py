@@ -32,13 +32,25 @@ def parse_single_json(text: Column) -> Column:
     NULL text gives NULL.
     """
     one = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     first = _elem(one, 0)
     single = first.isNotNull() & _elem(one, 1).isNull()
-    closed = F.when(~F.contains(text, F.lit("]")), F.lit(True)).otherwise(
-        _elem(two, 1).isNotNull() & _elem(two, 2).isNull()
+    return F.when(single & _closed(text), first)
+
+
+def _closed(text: Column) -> Column:
+    """False when text after the first value starts with ']' (see the module docstring).
+
+    Written so that the second parse appears once, inside the branch for text containing
+    ']', where it is evaluated only for such rows.
+    """
+    two_elements = F.when(
+        F.contains(text, F.lit("]")),
+        F.transform(
+            F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))),
+            lambda v: _elem(v, 1).isNotNull() & _elem(v, 2).isNull(),
+        )[0],
     )
-    return F.when(single & closed, first)
+    return F.coalesce(two_elements, ~F.contains(text, F.lit("]")))
 
 
 def json_kind(v: Column) -> Column:

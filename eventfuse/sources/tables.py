@@ -23,8 +23,26 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
+    """A table of the data folder. With `balance`, see `balanced`."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return balanced(df) if balance else df
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """`df` spread over at least the cluster's default parallelism.
+
+    Parquet splits only at row-group boundaries, so a small or single-row-group file scans
+    in one or two tasks and leaves the rest of the cluster idle during CPU-heavy decoding.
+    Such scans get a round-robin repartition; a large input already has enough splits and
+    is returned as it is, with no shuffle added.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_topic(spark: SparkSession, path: str, kafka: dict[str, str] | None = None) -> DataFrame:
@@ -59,20 +77,31 @@ def read_topic_stream(
     path: str,
     kafka: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Streaming read of a topic from its earliest offsets; new files or records follow."""
+    """Streaming read of a topic from its earliest offsets; new files or records follow.
+
+    `min_partitions` spreads each micro-batch over at least that many tasks: Kafka splits
+    offset ranges itself, a folder of files is repartitioned.
+    """
     if kafka:
         opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", **kafka}
+        if min_partitions:
+            opts.setdefault("minPartitions", str(min_partitions))
         return spark.readStream.format("kafka").options(**opts).load()
-    return _stream_reader(spark, ENVELOPE_SCHEMA, path, max_files_per_trigger)
+    df = _stream_reader(spark, ENVELOPE_SCHEMA, path, max_files_per_trigger)
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_LINE_SCHEMA).parquet(path)
 
 
-def read_feed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return _stream_reader(spark, FEED_LINE_SCHEMA, path, max_files_per_trigger)
+def read_feed_lines_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, min_partitions: int | None = None
+) -> DataFrame:
+    df = _stream_reader(spark, FEED_LINE_SCHEMA, path, max_files_per_trigger)
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def read_text_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:

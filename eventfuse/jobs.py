@@ -276,8 +276,11 @@ def value_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- security and activity reports over login events ---------------------------------------
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.login_events(_normalized_topic(spark, data_dir), _registry(spark, data_dir))
+def _events(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """Login events; `reused` materializes them once for reports that read them in several
+    branches."""
+    ev = events.login_events(_normalized_topic(spark, data_dir), _registry(spark, data_dir))
+    return events.materialized(ev) if reused else ev
 
 
 def top_failed_login_ips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,17 +310,17 @@ def compromise_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive events of a user too far apart for the time between them."""
-    return security.impossible_travel(_events(spark, data_dir))
+    return security.impossible_travel(_events(spark, data_dir, reused=True))
 
 
 def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user sessions split after thirty idle minutes."""
-    return security.sessionize_by_gap(_events(spark, data_dir))
+    return security.sessionize_by_gap(_events(spark, data_dir, reused=True))
 
 
 def new_device_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """First appearance of each additional device fingerprint of a user."""
-    return security.new_device_logins(_events(spark, data_dir))
+    return security.new_device_logins(_events(spark, data_dir, reused=True))
 
 
 def shared_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +330,7 @@ def shared_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped transitively through shared device fingerprints."""
-    return graph.linked_account_groups(_events(spark, data_dir))
+    return graph.linked_account_groups(_events(spark, data_dir, reused=True))
 
 
 def session_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +365,7 @@ def vpn_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users_by_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per UTC day and country, exact below 100."""
-    return approx.approx_distinct_users_by_country_day(_events(spark, data_dir))
+    return approx.approx_distinct_users_by_country_day(_events(spark, data_dir, reused=True))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +375,7 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users producing at least one percent of all events."""
-    return approx.heavy_hitter_users(_events(spark, data_dir))
+    return approx.heavy_hitter_users(_events(spark, data_dir, reused=True))
 
 
 # --- continuous normalization and event-time streams ----------------------------------------
@@ -426,11 +429,11 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each login scored by how unusual its address, device, country, hour and latency are for its user."""
     from .plans import behaviour
 
-    return behaviour.login_anomaly_scores(_events(spark, data_dir))
+    return behaviour.login_anomaly_scores(_events(spark, data_dir, reused=True))
 
 
 def login_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users clustered by failure rate, VPN share, devices, countries, addresses and latency."""
     from .plans import behaviour
 
-    return behaviour.login_behaviour_clusters(_events(spark, data_dir))
+    return behaviour.login_behaviour_clusters(_events(spark, data_dir, reused=True))

@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import avro_binary
 from ..functions.avro_binary import AvroError, compile_schema, decode_record, encode_record, registry_header
 from ..functions.text import big_endian_int
 from ..schemas import CONTRACT_COLUMNS, CONTRACT_SUBJECT, contract_struct
@@ -22,6 +24,10 @@ from ..sources.tables import collect_small
 
 AVRO_REJECT_REASONS = ("null_value", "bad_header", "unknown_schema", "undecodable")
 
+# The codec travels with the task closures, so executors need no installed copy of this
+# package to run the Arrow-batched encode and decode.
+cloudpickle.register_pickle_by_value(avro_binary)
+
 
 def registry_schemas(registry: DataFrame) -> dict[int, str]:
     """schema_id -> schema text of every AVRO schema in a registry table (small metadata)."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .events import is_failure, is_success, utc_day
-from .sequences import time_bucket, with_previous
+from .sequences import running_max_time, time_bucket, with_previous
 
 TEN_MINUTES = 600
 
@@ -46,22 +46,18 @@ def compromise_after_failures(events: DataFrame, min_failures: int = 3, lookback
     next slot, so a success sees every failure of its lookback inside its own (user, slot)
     partition and no user's history is ever handled by one task.
     """
-    e = events.where(F.col("user_id").isNotNull())
+    e = events.where(F.col("user_id").isNotNull() & (is_failure() | is_success()))
     slot = time_bucket(F.col("t"), lookback_seconds)
-    fails = e.where(is_failure()).select(
-        "user_id", "t", "ip_address", F.lit(1).alias("_fail"), F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"), F.explode(F.array(slot, slot + 1)).alias("_slot"),
-    )
-    succ = e.where(is_success()).select(
-        "user_id", "t", "ip_address", F.lit(0).alias("_fail"), "partition", "offset", slot.alias("_slot"),
-    )
+    fail = is_failure().cast("int")
+    slots = F.when(is_failure(), F.array(slot, slot + 1)).otherwise(F.array(slot))
+    rows = e.select("user_id", "t", "ip_address", fail.alias("_fail"), "partition", "offset", F.explode(slots).alias("_slot"))
     us = F.unix_micros("t")
     w = (
         Window.partitionBy("user_id", "_slot")
         .orderBy(us)
         .rangeBetween(-lookback_seconds * 1_000_000, -1)
     )
-    scored = fails.unionByName(succ).withColumns({
+    scored = rows.withColumns({
         "failures": F.sum("_fail").over(w),
         "_ips": F.collect_set(F.when(F.col("_fail") == 1, F.col("ip_address"))).over(w),
     })
@@ -118,8 +114,6 @@ def sessionize_by_gap(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     starts = paired.withColumn(
         "_start", F.when(F.col("prev_t").isNull() | (gap > gap_seconds * 1_000_000), F.col("t"))
     )
-    from .sequences import running_max_time
-
     labelled = running_max_time(starts, "user_id", "t", "_start", "session_start")
     return labelled.groupBy("user_id", "session_start").agg(
         F.max("t").alias("session_end"),

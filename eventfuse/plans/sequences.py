@@ -41,12 +41,15 @@ def with_previous(
     b = "_bucket"
     rows = df.withColumn(b, time_bucket(F.col(time_col), bucket_seconds))
     w = Window.partitionBy(key, b).orderBy(*order)
+    whole = Window.partitionBy(key, b)
     rows = rows.withColumns({
         "_rn": F.row_number().over(w),
+        "_cnt": F.count(F.lit(1)).over(whole),
         **{f"_lag_{c}": F.lag(c).over(w) for c in carry},
     })
-    ordkey = F.struct(*order)
-    last = rows.groupBy(key, b).agg(F.max_by(F.struct(*carry), ordkey).alias("_last"))
+    # The bucket's last row comes from the same windowed rows, so the exchange (and all
+    # work below it) is shared with the main branch instead of recomputed.
+    last = rows.where(F.col("_rn") == F.col("_cnt")).select(key, b, F.struct(*carry).alias("_last"))
     wb = Window.partitionBy(key).orderBy(b)
     bridge = last.select(key, b, F.lag("_last").over(wb).alias("_prev_bucket_last"))
     out = rows.join(bridge, [key, b], "left")
@@ -72,8 +75,13 @@ def running_max_time(
     b = "_bucket"
     rows = df.withColumn(b, time_bucket(F.col(time_col), bucket_seconds))
     w = Window.partitionBy(key, b).orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_in_bucket", F.max(value_col).over(w))
-    per_bucket = rows.groupBy(key, b).agg(F.max(value_col).alias("_bucket_max"))
+    whole = Window.partitionBy(key, b)
+    rows = rows.withColumns({
+        "_in_bucket": F.max(value_col).over(w),
+        "_bucket_max": F.max(value_col).over(whole),
+        "_rn": F.row_number().over(Window.partitionBy(key, b).orderBy(time_col)),
+    })
+    per_bucket = rows.where(F.col("_rn") == 1).select(key, b, "_bucket_max")
     wb = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     bridge = per_bucket.select(key, b, F.max("_bucket_max").over(wb).alias("_before"))
     out = rows.join(bridge, [key, b], "left")

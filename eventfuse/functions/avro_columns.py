@@ -1,0 +1,128 @@
+"""Avro binary encoding of flat records as built-in column expressions.
+
+The record is assembled as a hexadecimal string and turned into bytes once with `unhex`:
+
+* int and long: zig-zag, then a varint of 7-bit groups, low group first, high bit set on
+  every byte but the last;
+* string and bytes: the varint of the byte length, then the UTF-8 bytes;
+* double and float: the IEEE bits (from `Double.doubleToRawLongBits` /
+  `Float.floatToRawIntBits` through `reflect`), little-endian;
+* boolean: one byte, 0 or 1;
+* a union: the varint of the branch index, then the value in that branch.
+
+Everything runs inside the JVM task that computes the row, so publishing stays in the
+scan stage with no Python round trip.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .avro_binary import FieldPlan, registry_header
+
+_MAX_VARINT_BYTES = 10
+
+
+def zigzag(n: Column) -> Column:
+    n = n.cast("bigint")
+    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+
+
+def varint_hex(z: Column) -> Column:
+    """Hex of the varint of `z`, read as an unsigned 64-bit number."""
+    pieces = []
+    for k in range(_MAX_VARINT_BYTES):
+        rest = F.shiftrightunsigned(z, 7 * k)
+        # The tenth byte holds the last bit; a shift by 70 would wrap around (mod 64).
+        last = k == _MAX_VARINT_BYTES - 1
+        more = F.lit(False) if last else F.shiftrightunsigned(z, 7 * (k + 1)) != 0
+        group = rest.bitwiseAND(0x7F)
+        byte = F.when(more, group.bitwiseOR(0x80)).otherwise(group)
+        piece = F.lpad(F.hex(byte), 2, "0")
+        pieces.append(piece if k == 0 else F.when(rest != 0, piece).otherwise(F.lit("")))
+    return F.concat(*pieces)
+
+
+def _literal_varint_hex(n: int) -> str:
+    z = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
+    out = []
+    while z > 0x7F:
+        out.append((z & 0x7F) | 0x80)
+        z >>= 7
+    out.append(z)
+    return bytes(out).hex().upper()
+
+
+def _little_endian(hex_digits: Column, nbytes: int) -> Column:
+    return F.concat(*[F.substring(hex_digits, 2 * i + 1, 2) for i in reversed(range(nbytes))])
+
+
+def _value_hex(kind: str, v: Column) -> Column:
+    if kind in ("int", "long"):
+        return varint_hex(zigzag(v))
+    if kind in ("string", "bytes"):
+        data = F.encode(v, "UTF-8") if kind == "string" else v
+        return F.concat(varint_hex(zigzag(F.octet_length(data))), F.hex(data))
+    if kind == "boolean":
+        return F.when(v, F.lit("01")).otherwise(F.lit("00"))
+    if kind == "double":
+        bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), v).cast("bigint")
+        return _little_endian(F.lpad(F.hex(bits), 16, "0"), 8)
+    if kind == "float":
+        bits = F.reflect(F.lit("java.lang.Float"), F.lit("floatToRawIntBits"), v.cast("float")).cast("bigint")
+        return _little_endian(F.lpad(F.hex(bits.bitwiseAND(0xFFFFFFFF)), 8, "0"), 4)
+    if kind == "null":
+        return F.lit("")
+    raise ValueError(f"unsupported Avro type {kind}")
+
+
+_COMPATIBLE = {
+    T.StringType: ("string",),
+    T.IntegerType: ("int", "long"),
+    T.LongType: ("long",),
+    T.DoubleType: ("double", "float"),
+    T.FloatType: ("float", "double"),
+    T.BooleanType: ("boolean",),
+    T.BinaryType: ("bytes",),
+}
+
+
+def _branch_for(field: FieldPlan, dtype: T.DataType) -> int | None:
+    accepted = _COMPATIBLE.get(type(dtype), ())
+    for i, kind in enumerate(field.branches):
+        if kind in accepted:
+            return i
+    return None
+
+
+def field_hex(field: FieldPlan, v: Column | None, dtype: T.DataType | None) -> Column:
+    """Hex of one field. A NULL goes to the union's null branch; a NULL in a required field
+    fails the task, since such a record cannot be written."""
+    null_idx = field.branches.index("null") if "null" in field.branches else None
+    branch = _branch_for(field, dtype) if v is not None else None
+    if v is None or branch is None:
+        if null_idx is None:
+            raise ValueError(f"no column fits required field {field.name} {field.branches}")
+        return F.lit(_literal_varint_hex(null_idx) if field.union else "")
+    kind = field.branches[branch]
+    present = F.concat(F.lit(_literal_varint_hex(branch)), _value_hex(kind, v)) if field.union else _value_hex(kind, v)
+    if null_idx is not None:
+        absent = F.lit(_literal_varint_hex(null_idx) if field.union else "")
+    else:
+        absent = F.raise_error(F.lit(f"NULL in required Avro field {field.name}"))
+    return F.when(v.isNull(), absent).otherwise(present)
+
+
+def encode_record_column(
+    columns: dict[str, tuple[Column, T.DataType]], plan: tuple[FieldPlan, ...], schema_id: int | None = None
+) -> Column:
+    """Binary Avro record built from `columns` (writer field name -> (column, type)),
+    prefixed with the registry header when `schema_id` is given."""
+    header = registry_header(schema_id).hex().upper() if schema_id is not None else ""
+    parts = [F.lit(header)] if header else []
+    for f in plan:
+        v, dtype = columns.get(f.name, (None, None))
+        parts.append(field_hex(f, v, dtype))
+    return F.unhex(F.concat(*parts))

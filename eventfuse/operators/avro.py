@@ -1,9 +1,10 @@
 """Avro jobs on topic envelopes: registry framing, body decode and encode.
 
-The framing (a zero byte and a 4-byte schema id) is checked with built-in expressions, so a
-NULL value, a bad header or an unregistered id is classified without leaving the JVM. Only
-well-framed bodies of registered schemas go through the Arrow-batched codec in
-`mapInArrow`, which works on batch and streaming DataFrames alike.
+Encoding is a built-in column expression. For decoding, the framing (a zero byte and a
+4-byte schema id) is checked with built-in expressions, so a NULL value, a bad header or an
+unregistered id is classified without leaving the JVM; only well-framed bodies of registered
+schemas go through the Arrow-batched decoder in `mapInArrow`, which works on batch and
+streaming DataFrames alike.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import avro_binary
-from ..functions.avro_binary import AvroError, compile_schema, decode_record, encode_record, registry_header
+from ..functions.avro_binary import AvroError, compile_schema, decode_record
+from ..functions.avro_columns import encode_record_column
 from ..functions.text import big_endian_int
 from ..schemas import CONTRACT_COLUMNS, CONTRACT_SUBJECT, contract_struct
 from ..sources.tables import collect_small
@@ -137,37 +139,19 @@ def schema_usage(messages: DataFrame, registry: DataFrame) -> DataFrame:
     return counts.join(reg, "schema_id", "left").select("schema_id", "subject", "version", "messages", "decodable")
 
 
-def _encoder(plan, header: bytes, keep: list[str], out_schema_arrow: pa.Schema):
-    names = [f.name for f in plan]
-    source = {n: ("timestamp" if n == "event_timestamp_raw" else n) for n in names}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-            n = batch.num_rows
-            values = []
-            for i in range(n):
-                rec = {w: cols[s][i] for w, s in source.items() if s in cols}
-                values.append(encode_record(rec, plan, header))
-            arrays = {k: cols[k] for k in keep}
-            arrays["value"] = values
-            yield pa.RecordBatch.from_pydict(arrays, schema=out_schema_arrow)
-
-    return run
-
-
 def encode_contract(rows: DataFrame, schema_text: str, schema_id: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Avro binary body of each contract row, framed with `schema_id` when one is given.
 
     `rows` carries the contract columns and the `keep` columns; the result has the keep
-    columns and `value`.
+    columns and `value`. The encoding is a built-in expression (see
+    `functions.avro_columns`), so it runs in the JVM stage that produces the rows. A writer
+    field named `event_timestamp_raw` takes the contract's `timestamp`.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     plan = compile_schema(schema_text)
-    header = registry_header(schema_id) if schema_id is not None else b""
-    cols = list(dict.fromkeys([*keep, *[c for c in CONTRACT_COLUMNS if c in rows.columns]]))
-    src = rows.select(*cols)
-    in_fields = {f.name: f for f in src.schema.fields}
-    out_schema = T.StructType([in_fields[k] for k in keep] + [T.StructField("value", T.BinaryType())])
-    return src.mapInArrow(_encoder(plan, header, list(keep), to_arrow_schema(out_schema)), out_schema)
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    columns = {}
+    for f in plan:
+        source = "timestamp" if f.name == "event_timestamp_raw" and "event_timestamp_raw" not in types else f.name
+        if source in types:
+            columns[f.name] = (F.col(source), types[source])
+    return rows.select(*keep, encode_record_column(columns, plan, schema_id).alias("value"))

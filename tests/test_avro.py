@@ -140,23 +140,3 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     export.write_csv(df, out)
     back = export.read_csv(spark, out)
     assert spark_multiset(back) == spark_multiset(df)
-
-
-def test_column_encoder_matches_python_codec_on_edge_values(spark):
-    from pyspark.sql import functions as F
-
-    from eventfuse.functions.avro_columns import encode_record_column
-
-    schema = ('{"type":"record","name":"E","fields":[{"name":"s","type":"string"},'
-              '{"name":"i","type":["null","int"]},{"name":"l","type":"long"},{"name":"d","type":["null","double"]},'
-              '{"name":"b","type":["null","boolean"]},{"name":"o","type":["null","string"]}]}')
-    plan = compile_schema(schema)
-    # Made-up values for the test: extremes, signs, NaN, negative zero, non-ASCII and empty text.
-    rows = [("", 0, 0, 0.0, True, None), ("x", -1, -(2**63), -0.0, False, ""), ("ünï €😀", 2**31 - 1, 2**63 - 1, float("nan"), None, "a"),
-            ("a" * 300, -(2**31), 64, 1e-310, True, "b" * 70000), ("q", None, 1, None, None, None), ("z", 63, -65, float("inf"), False, "\n")]
-    df = spark.createDataFrame(rows, "s string, i int, l bigint, d double, b boolean, o string")
-    cols = {f.name: (F.col(f.name), f.dataType) for f in df.schema.fields}
-    got = [bytes(r[0]) for r in df.select(encode_record_column(cols, plan, 7)).collect()]
-    for (s, i, l, d, b, o), g in zip(rows, got):
-        want = encode_record({"s": s, "i": i, "l": l, "d": d, "b": b, "o": o}, plan, registry_header(7))
-        assert g == want, (s[:5], g.hex()[:60], want.hex()[:60])

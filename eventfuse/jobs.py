@@ -437,3 +437,15 @@ def login_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from .plans import behaviour
 
     return behaviour.login_behaviour_clusters(_events(spark, data_dir, reused=True))
+
+
+# --- operational summaries ------------------------------------------------------------------
+
+def contract_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract violations per source, missing field and UTC day of record time."""
+    return contract.violation_counts(normalize.normalize_messages(_raw(spark, data_dir)))
+
+
+def dialect_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw messages per UTC hour by routing outcome (French, English, both, neither, rejected)."""
+    return normalize.dialect_mix_by_hour(_raw(spark, data_dir))

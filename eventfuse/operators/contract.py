@@ -37,3 +37,18 @@ def violating(normalized: DataFrame, keep: tuple[str, ...] = ("partition", "offs
     """Rows that break the contract: keep columns, source_producer, event_id, violations."""
     v = with_violations(normalized)
     return v.where(F.size("violations") > 0).select(*keep, "source_producer", "event_id", "violations")
+
+
+def violation_counts(normalized: DataFrame) -> DataFrame:
+    """Contract violations per source, missing field and UTC day of the record time.
+
+    One row per (source_producer, day, field) with at least one violation: rows whose
+    `field` is NULL among the required ones. Tracks which producer breaks the contract.
+    """
+    v = with_violations(normalized).where(F.size("violations") > 0)
+    day = F.to_date(F.timestamp_millis("normalization_timestamp"))
+    return (
+        v.select("source_producer", day.alias("day"), F.explode("violations").alias("field"))
+        .groupBy("source_producer", "day", "field")
+        .agg(F.count(F.lit(1)).alias("violations"))
+    )

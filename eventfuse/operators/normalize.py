@@ -107,3 +107,25 @@ def outcome_counts(messages: DataFrame, dialects: tuple[Dialect, ...] = DIALECTS
         .groupBy("outcome", "reason")
         .agg(F.count(F.lit(1)).alias("messages"), F.sum("n").cast("bigint").alias("normalized_rows"))
     )
+
+
+def dialect_mix_by_hour(messages: DataFrame, dialects: tuple[Dialect, ...] = DIALECTS) -> DataFrame:
+    """Messages per UTC hour of record time by routing: each single dialect's name, 'both'
+    (more than one id set), 'neither' (decoded, no id) or 'rejected'.
+
+    A producer that switches field names shows up as a shift between the columns.
+    """
+    c = classify_messages(messages, dialects, keep=("timestamp",))
+    set_ids = [F.when(F.col(d.id_field).isNotNull(), F.lit(d.name)) for d in dialects]
+    ids = F.filter(F.array(*set_ids), lambda x: x.isNotNull())
+    route = (
+        F.when(F.col("reason").isNotNull(), "rejected")
+        .when(F.size(ids) == 0, "neither")
+        .when(F.size(ids) == 1, ids[0])
+        .otherwise("both")
+    )
+    return (
+        c.select(F.date_trunc("hour", "timestamp").alias("hour"), route.alias("route"))
+        .groupBy("hour", "route")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )

@@ -125,3 +125,34 @@ def test_unrouted(spark, data_dir):
             want.append(r)
     cols = ["partition", "offset", "key", "value"]
     assert spark_multiset(jobs.unrouted_messages(spark, data_dir)) == as_multiset(want, cols)
+
+
+def test_operational_summaries(spark, data_dir):
+    import datetime as dt
+
+    rows = brute.normalize(_raw(data_dir))
+    req = [("event_id", "event_id"), ("timestamp", "event_timestamp_raw"), ("user_id", "user_id"),
+           ("ip_address", "ip_address"), ("country_code", "country_code"), ("event_type", "event_type"),
+           ("normalization_timestamp", "normalization_timestamp")]
+    counts = Counter()
+    for r in rows:
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r["normalization_timestamp"])).date()
+        for name, col in req:
+            if r[col] is None:
+                counts[(r["source_producer"], day, name)] += 1
+    want = as_multiset([{"source_producer": a, "day": b, "field": c, "violations": n} for (a, b, c), n in counts.items()],
+                       ["source_producer", "day", "field", "violations"])
+    assert spark_multiset(jobs.contract_violation_counts(spark, data_dir)) == want
+
+    mix = Counter()
+    for r in arrow_rows(data_dir, "raw_messages", ["value", "timestamp"]):
+        reason, dec = brute.classify(r["value"])
+        hour = r["timestamp"].astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        if reason:
+            route = "rejected"
+        else:
+            ids = [n for n, f in (("french", "id_evenement"), ("english", "evt_id")) if dec[f] is not None]
+            route = "neither" if not ids else ids[0] if len(ids) == 1 else "both"
+        mix[(hour, route)] += 1
+    want = as_multiset([{"hour": h, "route": r, "messages": n} for (h, r), n in mix.items()], ["hour", "route", "messages"])
+    assert spark_multiset(jobs.dialect_mix_by_hour(spark, data_dir)) == want

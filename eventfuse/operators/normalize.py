@@ -85,6 +85,42 @@ def normalize_messages(
     return normalize_routed(routed, time_format=time_format, defaults=defaults, keep=keep)
 
 
+def normalize_dialect(
+    messages: DataFrame,
+    dialect: Dialect,
+    *,
+    dialects: tuple[Dialect, ...] = DIALECTS,
+    time_format: str = "iso",
+    defaults: dict[str, str] | None = DEFAULTS,
+    with_source: bool = False,
+) -> DataFrame:
+    """One dialect's branch: the messages whose `dialect` id field is set, renamed to the
+    canonical columns and tagged with that dialect's `source_producer`."""
+    c = classify_messages(messages, dialects, keep=("timestamp",))
+    decoded = c.where(F.col("reason").isNull() & F.col(dialect.id_field).isNotNull())
+    keep = ("partition", "offset") if with_source else ()
+    renamed = decoded.select(
+        *keep,
+        F.col("timestamp").alias("record_time"),
+        F.lit(dialect.source_producer).alias("source_producer"),
+        *[F.col(src).alias(dst) for src, dst, _ in dialect.mapping()],
+    )
+    return normalize_routed(renamed, time_format=time_format, defaults=defaults, keep=keep)
+
+
+def normalize_by_union(
+    messages: DataFrame, *, dialects: tuple[Dialect, ...] = DIALECTS, with_source: bool = False, **kwargs
+) -> DataFrame:
+    """The same rows as `normalize_messages`, built as one branch per dialect appended with
+    `unionByName` (union all: duplicates stay). It scans and parses the input once per
+    dialect, so it serves as a readable reference rather than the production path."""
+    branches = [normalize_dialect(messages, d, dialects=dialects, with_source=with_source, **kwargs) for d in dialects]
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
 def outcome_counts(messages: DataFrame, dialects: tuple[Dialect, ...] = DIALECTS) -> DataFrame:
     """Account for every message: outcome, reason, messages, normalized_rows.
 

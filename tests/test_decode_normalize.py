@@ -96,3 +96,42 @@ def test_contract_split_covers_every_row(spark, data_dir):
     assert ok.columns[1] == "timestamp" and len(ok.columns) == 18
     for r in bad.collect():
         assert r["violations"], r
+
+
+def test_single_pass_equals_union_of_branches(spark, data_dir):
+    from eventfuse.operators.normalize import normalize_by_union, normalize_dialect, normalize_messages
+    from eventfuse.schemas import ENGLISH
+    from eventfuse.sources.tables import read_table
+
+    raw = read_table(spark, data_dir, "raw_messages")
+    single = normalize_messages(raw, with_source=True)
+    union = normalize_by_union(raw, with_source=True)
+    assert spark_multiset(single) == spark_multiset(union.select(*single.columns))
+    english = normalize_dialect(raw, ENGLISH)
+    assert {r[0] for r in english.select("source_producer").distinct().collect()} == {"producer2"}
+
+
+def test_dialect_edge_cases_made_up_for_the_test(spark):
+    from eventfuse.operators.normalize import normalize_messages
+
+    # Made-up payloads: both id sets, none, an empty id, upper-case key, an undeclared field,
+    # mistyped numbers, and time texts with offsets, fractions and no zone.
+    payloads = [
+        '{"id_evenement":"a","evt_id":"b"}', '{}', '{"evt_id":null}', '{"EVT_ID":"a"}', '{"evt_id":""}',
+        '{"evt_id":"a","pays":"FR","extra":1}', '{"evt_id":"a","delay_ms":"12"}', '{"evt_id":"a","delay_ms":1.7}',
+        '{"evt_id":"a","delay_ms":3000000000}', '{"evt_id":"t1","ts":"2024-03-01T10:00:00.123456Z"}',
+        '{"evt_id":"t2","ts":"2024-03-01T10:00:00+02:00"}', '{"evt_id":"t3","ts":"2024-03-01T10:00:00+02"}',
+        '{"evt_id":"t4","ts":"2024-03-01T10:00:00"}', '{"evt_id":"t5","ts":"junk","platform":""}',
+        '{"evt_id":"a","platform":"Unknown"}', '{"evt_id":"a","lat":"51.2"}', '{"evt_id":"a","via_vpn":"true"}',
+    ]
+    import datetime as dt
+    rows = [(None, p.encode(), "t", 0, i, dt.datetime(2024, 3, 1), 0) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    got = spark_multiset(normalize_messages(df, with_source=True), NORM_COLS)
+    want = as_multiset(brute.normalize([(0, i, p.encode(), dt.datetime(2024, 3, 1)) for i, p in enumerate(payloads)]), NORM_COLS)
+    assert got == want, diff(got, want)
+    out = {r["offset"]: r for r in normalize_messages(df, with_source=True).collect()}
+    assert out[10]["event_timestamp"] == dt.datetime(2024, 3, 1, 8, 0) and out[11]["event_timestamp"] == dt.datetime(2024, 3, 1, 8, 0)
+    assert out[12]["event_timestamp"] is None and out[13]["operating_system"] == "" and out[14]["operating_system"] == "Unknown"
+    assert 6 not in out and 7 not in out and 8 not in out and 15 not in out and 16 not in out
+    assert 1 not in out and 2 not in out and 3 not in out and out[4]["event_id"] == ""

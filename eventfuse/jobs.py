@@ -88,7 +88,7 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- contract, Avro publish and decode ------------------------------------------------------
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "schema_registry")
+    return read_table(spark, data_dir, "schema_registry", balance=False)
 
 
 def _normalized_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def export_csv_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_exporter_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded normalized messages at or after the exporter group's committed offsets."""
     pending = topics.pending_messages(
-        _normalized_topic(spark, data_dir), read_table(spark, data_dir, "consumer_offsets"),
+        _normalized_topic(spark, data_dir), read_table(spark, data_dir, "consumer_offsets", balance=False),
         "csv-exporter", NORMALIZED_TOPIC,
     )
     d = avro.decode_normalized(pending, _registry(spark, data_dir))
@@ -170,7 +170,7 @@ def resume_exporter_from_offsets(spark: SparkSession, data_dir: str) -> DataFram
 def resume_normalizer_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized rows of raw messages at or after the normalizer group's committed offsets."""
     pending = topics.pending_messages(
-        _raw(spark, data_dir), read_table(spark, data_dir, "consumer_offsets"), "event-normalizer", RAW_TOPIC
+        _raw(spark, data_dir), read_table(spark, data_dir, "consumer_offsets", balance=False), "event-normalizer", RAW_TOPIC
     )
     return normalize.normalize_messages(pending, with_source=True)
 
@@ -248,7 +248,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
             ("event-normalizer", RAW_TOPIC): _raw(spark, data_dir),
             ("csv-exporter", NORMALIZED_TOPIC): _normalized_topic(spark, data_dir),
         },
-        read_table(spark, data_dir, "consumer_offsets"),
+        read_table(spark, data_dir, "consumer_offsets", balance=False),
     )
 
 

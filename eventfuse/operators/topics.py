@@ -68,10 +68,11 @@ def committed_offsets(offsets: DataFrame, group_id: str, topic: str) -> DataFram
 def pending_messages(messages: DataFrame, offsets: DataFrame, group_id: str, topic: str) -> DataFrame:
     """Messages at or after their partition's committed offset (all, where none is committed).
 
-    The committed-offset table has one row per partition; the planner broadcasts it when its
-    statistics say it is small and falls back to a shuffle join otherwise.
+    The committed offsets have at most one row per topic partition, a bound set by the
+    topic's configuration rather than by the data, so they are broadcast: the messages are
+    never shuffled by partition, which would put a hot partition into one task.
     """
-    c = committed_offsets(offsets, group_id, topic)
+    c = F.broadcast(committed_offsets(offsets, group_id, topic))
     joined = messages.join(c, "partition", "left")
     keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return joined.where(keep).drop("committed_offset")
@@ -85,7 +86,8 @@ def consumer_lag(topics: dict[tuple[str, str], DataFrame], offsets: DataFrame) -
     parts = []
     for (group_id, topic), msgs in topics.items():
         c = committed_offsets(offsets, group_id, topic)
-        per = msgs.select("partition", "offset").join(c, "partition", "left").groupBy("partition").agg(
+        # Broadcast for the reason given in `pending_messages`.
+        per = msgs.select("partition", "offset").join(F.broadcast(c), "partition", "left").groupBy("partition").agg(
             (F.max("offset") + 1).alias("end_offset"),
             F.count(
                 F.when(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")), 1)

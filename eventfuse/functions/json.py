@@ -70,38 +70,29 @@ def members(v: Column, names: list[str]) -> Column:
     return F.try_variant_get(v, "$", f"struct<{inner}>")
 
 
-def field(v: Column, name: str) -> Column:
-    """The member `name` of a JSON object as a VARIANT; NULL when absent (exact key match)."""
-    return F.try_variant_get(v, f"$['{name}']", "variant")
-
-
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def well_typed(member: Column, kind: Column, typ: str) -> Column:
-    """Whether an object member, whose `json_kind` is `kind`, fits a declared field type.
+def well_typed_sql(member: str, kind: str, typ: str) -> str:
+    """SQL text: whether an object member (column `member`, whose `json_kind` is in column
+    `kind`) fits a declared field type.
 
     Absent members and JSON null are always fine. Strings need a JSON string; ints an
     integer literal (no fraction or exponent) within 32 bits; doubles any number; booleans
-    true or false.
+    true or false. Wide decodes build one such check per declared field; as SQL text each
+    costs a single call into the JVM instead of one per function application.
     """
-    missing = member.isNull() | (kind == "VOID")
     if typ == "string":
-        ok = kind == "STRING"
+        ok = f"{kind} = 'STRING'"
     elif typ == "int":
-        ok = (kind == "BIGINT") & F.try_variant_get(member, "$", "bigint").between(_INT_MIN, _INT_MAX)
+        ok = f"({kind} = 'BIGINT' AND try_variant_get({member}, '$', 'bigint') BETWEEN {_INT_MIN} AND {_INT_MAX})"
     elif typ == "double":
-        ok = kind.isin("BIGINT", "DOUBLE") | F.startswith(kind, F.lit("DECIMAL"))
+        ok = f"({kind} IN ('BIGINT', 'DOUBLE') OR startswith({kind}, 'DECIMAL'))"
     elif typ == "boolean":
-        ok = kind == "BOOLEAN"
+        ok = f"{kind} = 'BOOLEAN'"
     else:
         raise ValueError(f"unsupported field type {typ}")
-    return missing | ok
-
-
-def typed_value(member: Column, typ: str) -> Column:
-    """The value of a well-typed member as a Spark value; NULL for absent or JSON null."""
-    return F.try_variant_get(member, "$", typ)
+    return f"({member} IS NULL OR {kind} = 'VOID' OR {ok})"
 
 
 def truthy_text(member: Column) -> Column:

@@ -47,25 +47,22 @@ def classify_messages(
         F.col("_json").isNull().alias("_bad_json"),
         J.members(F.col("_json"), names).alias("_obj"),
     )
-    kinds = shaped.select(
-        "partition", "offset", *keep, "_null", "_text", "_bad_json",
-        F.col("_obj").isNull().alias("_not_object"),
-        *[F.col("_obj")[n].alias(f"_m_{n}") for n in names],
-        *[J.json_kind(F.col("_obj")[n]).alias(f"_k_{n}") for n in names],
+    lead = ["partition", "offset", *[f"`{k}`" for k in keep]]
+    kinds = shaped.selectExpr(
+        *lead, "_null", "_text", "_bad_json", "_obj IS NULL AS _not_object",
+        *[f"_obj.`{n}` AS `_m_{n}`" for n in names],
+        *[f"schema_of_variant(_obj.`{n}`) AS `_k_{n}`" for n in names],
     )
-    typed_ok = _all([J.well_typed(F.col(f"_m_{n}"), F.col(f"_k_{n}"), typ) for n, typ in fields])
+    typed_ok = " AND ".join(J.well_typed_sql(f"`_m_{n}`", f"`_k_{n}`", typ) for n, typ in fields)
     reason = (
-        F.when(F.col("_null"), "null_value")
-        .when(F.col("_text").isNull(), "invalid_utf8")
-        .when(F.col("_bad_json"), "invalid_json")
-        .when(F.col("_not_object"), "not_object")
-        .when(~typed_ok, "mistyped")
+        "CASE WHEN _null THEN 'null_value' WHEN _text IS NULL THEN 'invalid_utf8' "
+        "WHEN _bad_json THEN 'invalid_json' WHEN _not_object THEN 'not_object' "
+        f"WHEN NOT ({typed_ok}) THEN 'mistyped' END"
     )
-    values = [J.typed_value(F.col(f"_m_{n}"), typ).alias(n) for n, typ in fields]
+    values = ", ".join(f"try_variant_get(`_m_{n}`, '$', '{typ}') AS `{n}`" for n, typ in fields)
     # The decoded row comes out of a one-element `inline`, so later filters on `reason` or
     # on field values stay above it instead of being rewritten into copies of the parse.
-    row = F.struct(reason.alias("reason"), *values)
-    out = kinds.select("partition", "offset", *keep, F.inline(F.array(row)))
+    out = kinds.selectExpr(*lead, f"inline(array(struct({reason} AS reason, {values})))")
     routed = reduce(lambda a, b: a | b, [F.col(d.id_field).isNotNull() for d in dialects])
     return out.withColumn("routed", F.col("reason").isNull() & routed)
 

@@ -113,7 +113,7 @@ def normalize_by_union(
 ) -> DataFrame:
     """The same rows as `normalize_messages`, built as one branch per dialect appended with
     `unionByName` (union all: duplicates stay). It scans and parses the input once per
-    dialect, so it serves as a readable reference rather than the production path."""
+    dialect, so it serves as a readable baseline for tests rather than the production path."""
     branches = [normalize_dialect(messages, d, dialects=dialects, with_source=with_source, **kwargs) for d in dialects]
     out = branches[0]
     for b in branches[1:]:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the topic-level jobs in `topics.py`, used as test oracles."""
+"""Expected results in SQL (DuckDB dialect) for the topic-level jobs in `topics.py`, used as test oracles."""
 
 PARTITION_LOAD_SQL = """
 WITH m AS (

@@ -122,6 +122,25 @@ def write_topic(df: DataFrame, path: str, kafka: dict[str, str] | None = None, m
         df.write.mode(mode).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_batch_once(spark: SparkSession, path: str, write) -> bool:
+    """Run `write(path, mode)` unless an earlier attempt already committed `path`.
+
+    Used for per-batch output of streaming jobs: a replayed batch covers the same input, so
+    output that carries a `_SUCCESS` marker is kept as it is and nothing is deleted. Returns
+    whether it wrote.
+    """
+    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return False
+    write(path, "append")
+    return True
+
+
 def collect_small(df: DataFrame, what: str, limit: int = METADATA_ROW_LIMIT) -> list:
     """Rows of a metadata table that is bounded by design, refusing anything larger."""
     rows = df.limit(limit + 1).collect()

@@ -24,7 +24,7 @@ from ..operators.export import batch_exporter
 from ..operators.normalize import normalize_messages
 from ..plans.events import is_failure
 from ..schemas import DIALECTS
-from ..sources.tables import read_feed_lines_stream, read_topic_stream
+from ..sources.tables import path_exists, read_feed_lines_stream, read_topic_stream, write_batch_once
 
 
 def run_available(writer, name: str | None = None) -> StreamingQuery:
@@ -69,21 +69,24 @@ def ingest_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> "DataS
     """Writer that turns feed lines into raw-topic messages batch by batch.
 
     Each batch writes `messages/batch_id=N` and the rejected event lines to
-    `rejects/batch_id=N`, replacing those folders on replay.
+    `rejects/batch_id=N` once; a replayed batch keeps the folders an earlier attempt
+    committed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        spark = batch.sparkSession
+        c = ingest.classify_lines(batch).persist()
         try:
-            c = ingest.classify_lines(batch)
-            c.where(F.col("outcome") == "message").select("line_id", "feed", "key", "value").write.mode(
-                "overwrite"
-            ).parquet(os.path.join(out_dir, "messages", f"batch_id={batch_id}"))
-            c.where(F.col("outcome").isin("invalid_utf8", "invalid_json", "not_object")).select(
+            msgs = c.where(F.col("outcome") == "message").select("line_id", "feed", "key", "value")
+            rejects = c.where(F.col("outcome").isin("invalid_utf8", "invalid_json", "not_object")).select(
                 "line_id", "feed", F.col("outcome").alias("reason"), "line"
-            ).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", f"batch_id={batch_id}"))
+            )
+            write_batch_once(spark, os.path.join(out_dir, "messages", f"batch_id={batch_id}"),
+                             lambda path, mode: msgs.write.mode(mode).parquet(path))
+            write_batch_once(spark, os.path.join(out_dir, "rejects", f"batch_id={batch_id}"),
+                             lambda path, mode: rejects.write.mode(mode).parquet(path))
         finally:
-            batch.unpersist()
+            c.unpersist()
 
     return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
 
@@ -108,7 +111,8 @@ def dedupe_stream(messages: DataFrame, out_dir: str, checkpoint_dir: str) -> "Da
     copy per message, compares it with the current rows of earlier batches restricted to the
     batch's record days (the `day` partitioning prunes the lookup), and writes both parts
     under its batch id, replacing them if the batch is replayed. The sink is therefore also
-    the checkpointed state of the messages seen so far.
+    the checkpointed state of the messages seen so far. Each batch writes its folders once;
+    a replayed batch keeps what an earlier attempt committed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +122,7 @@ def dedupe_stream(messages: DataFrame, out_dir: str, checkpoint_dir: str) -> "Da
             days = [r["day"] for r in firsts.select("day").distinct().collect()]
             rows_dir, gone_dir = os.path.join(out_dir, "rows"), os.path.join(out_dir, "retracted")
             fresh, retract = firsts, None
-            if days and _exists(spark, rows_dir):
+            if days and path_exists(spark, rows_dir):
                 current = _current_rows(spark, out_dir, exclude_batch=batch_id).where(F.col("day").isin(days))
                 seen = current.select(
                     F.col("key").alias("s_key"), F.col("value").alias("s_value"), F.col("timestamp").alias("s_ts"),
@@ -135,10 +139,13 @@ def dedupe_stream(messages: DataFrame, out_dir: str, checkpoint_dir: str) -> "Da
                 retract = joined.where(F.col("s_pos").isNotNull() & earlier).select(
                     F.col("s_pos.partition").alias("partition"), F.col("s_pos.offset").alias("offset")
                 )
-            fresh.write.mode("overwrite").partitionBy("day").parquet(os.path.join(rows_dir, f"batch_id={batch_id}"))
             if retract is None:
                 retract = spark.createDataFrame([], "`partition` int, `offset` bigint")
-            retract.write.mode("overwrite").parquet(os.path.join(gone_dir, f"batch_id={batch_id}"))
+            # Retractions first: if a replay finds the rows committed, both parts are complete.
+            write_batch_once(spark, os.path.join(gone_dir, f"batch_id={batch_id}"),
+                             lambda path, mode: retract.write.mode(mode).parquet(path))
+            write_batch_once(spark, os.path.join(rows_dir, f"batch_id={batch_id}"),
+                             lambda path, mode: fresh.write.mode(mode).partitionBy("day").parquet(path))
         finally:
             firsts.unpersist()
 
@@ -155,7 +162,7 @@ _DEDUPE_RETRACTED_SCHEMA = "`partition` int, `offset` bigint, batch_id int"
 def _current_rows(spark: SparkSession, out_dir: str, exclude_batch: int | None = None) -> DataFrame:
     rows_dir, gone_dir = os.path.join(out_dir, "rows"), os.path.join(out_dir, "retracted")
     rows = spark.read.schema(_DEDUPE_ROWS_SCHEMA).option("basePath", rows_dir).parquet(rows_dir)
-    if not _exists(spark, gone_dir):
+    if not path_exists(spark, gone_dir):
         gone = spark.createDataFrame([], _DEDUPE_RETRACTED_SCHEMA)
     else:
         gone = spark.read.schema(_DEDUPE_RETRACTED_SCHEMA).option("basePath", gone_dir).parquet(gone_dir)
@@ -165,12 +172,6 @@ def _current_rows(spark: SparkSession, out_dir: str, exclude_batch: int | None =
     return rows.join(gone.select("partition", "offset"), ["partition", "offset"], "left_anti")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_deduped(spark: SparkSession, out_dir: str) -> DataFrame:
     """The deduplicated messages of a `dedupe_stream` sink: rows minus retractions."""
     return _current_rows(spark, out_dir).select(*topics.ENVELOPE_COLUMNS)

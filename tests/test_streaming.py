@@ -129,3 +129,16 @@ def test_end_to_end_equals_contract_rows(spark, sf_small):
     want = contract.conforming(normalize.normalize_messages(msgs))
     assert got.count() > 0
     assert spark_multiset(got) == spark_multiset(want.select(*CONTRACT_COLUMNS))
+
+
+def test_replayed_batch_keeps_its_committed_output(spark, sf_small, work):
+    reg = read_table(spark, sf_small, "schema_registry")
+    rows = jobs.avro.decode_normalized(read_table(spark, sf_small, "normalized_messages"), reg, keep=())
+    out = os.path.join(work, "csv")
+    exporter = export.batch_exporter(out)
+    exporter(rows, 0)
+    exporter(rows, 0)  # the same batch replayed after a restart
+    exporter(rows.limit(5), 1)
+    got = export.read_csv(spark, out)
+    assert got.count() == rows.count() + 5
+    assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=1"]

@@ -130,11 +130,14 @@ def schema_id_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- CSV export -----------------------------------------------------------------------------
 
 def export_normalized_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the normalized topic, write it as CSV in contract order, and read it back."""
-    out = os.path.join(run_dir(spark, "export-csv"), "csv")
-    rows = avro.decode_normalized(_normalized_topic(spark, data_dir), _registry(spark, data_dir), keep=())
-    export.write_csv(rows, out)
-    return export.read_csv(spark, out)
+    """Decode the normalized topic, write it as CSV in contract order (undecodable messages
+    set aside with their reason), and read the export back."""
+    from .plans import flows
+
+    base = run_dir(spark, "export-csv")
+    csv_dir = os.path.join(base, "csv")
+    flows.export_topic_csv(_normalized_topic(spark, data_dir), _registry(spark, data_dir), csv_dir, os.path.join(base, "rejects"))
+    return export.read_csv(spark, csv_dir)
 
 
 def stream_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,21 +161,34 @@ def export_csv_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_exporter_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded normalized messages at or after the exporter group's committed offsets."""
-    pending = topics.pending_messages(
-        _normalized_topic(spark, data_dir), read_table(spark, data_dir, "consumer_offsets", balance=False),
-        "csv-exporter", NORMALIZED_TOPIC,
+    """Restart the CSV exporter from its committed offsets: the pending normalized messages
+    are appended to the export and the new offsets committed. Returns the decoded pending
+    rows with their partition and offset."""
+    from .plans import flows
+
+    base = run_dir(spark, "resume-exporter")
+    offsets = read_table(spark, data_dir, "consumer_offsets", balance=False)
+    flows.resume_exporter(
+        _normalized_topic(spark, data_dir), _registry(spark, data_dir), offsets,
+        os.path.join(base, "csv"), os.path.join(base, "rejects"), os.path.join(base, "offsets"),
     )
+    pending = topics.pending_messages(_normalized_topic(spark, data_dir), offsets, "csv-exporter", NORMALIZED_TOPIC)
     d = avro.decode_normalized(pending, _registry(spark, data_dir))
     return d.select("partition", "offset", *CONTRACT_COLUMNS)
 
 
 def resume_normalizer_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalized rows of raw messages at or after the normalizer group's committed offsets."""
-    pending = topics.pending_messages(
-        _raw(spark, data_dir), read_table(spark, data_dir, "consumer_offsets", balance=False), "event-normalizer", RAW_TOPIC
+    """Restart the normalizer from its committed offsets: the rows of the pending raw
+    messages are written, then the new offsets committed. Returns the written rows."""
+    from .plans import flows
+
+    base = run_dir(spark, "resume-normalizer")
+    out = os.path.join(base, "normalized")
+    flows.resume_normalizer(
+        _raw(spark, data_dir), read_table(spark, data_dir, "consumer_offsets", balance=False), out,
+        os.path.join(base, "offsets"),
     )
-    return normalize.normalize_messages(pending, with_source=True)
+    return spark.read.parquet(out)
 
 
 # --- feed ingest and delivery audit ---------------------------------------------------------

@@ -104,3 +104,51 @@ def feed_to_csv(lines: DataFrame, registry: DataFrame, base_dir: str) -> DataFra
     publish_normalized(read_topic(spark, raw_dir), registry, norm_dir, rejects)
     export_topic_csv(read_topic(spark, norm_dir), registry, csv_dir, rejects)
     return export.read_csv(spark, csv_dir)
+
+
+def _commit_offsets(processed: DataFrame, group_id: str, topic: str, offsets_dir: str) -> None:
+    """Append the next offset to read (largest processed offset + 1) per partition."""
+    processed.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group_id).alias("group_id"),
+        F.lit(topic).alias("topic"),
+        "partition",
+        "committed_offset",
+        F.current_timestamp().alias("committed_at"),
+    ).write.mode("append").parquet(offsets_dir)
+
+
+def resume_normalizer(
+    raw_topic: DataFrame, offsets: DataFrame, out_dir: str, offsets_dir: str, group_id: str = "event-normalizer"
+) -> None:
+    """Normalize only the raw messages at or after the group's committed offsets (each
+    partition from its committed offset, else the earliest), append the rows with their
+    source partition and offset to `out_dir`, then commit the new offsets to `offsets_dir`.
+
+    The offsets are committed only after the output is written, so a failure in between
+    repeats work rather than losing it.
+    """
+    from ..operators.normalize import normalize_messages
+    from ..operators.topics import pending_messages
+
+    pending = pending_messages(raw_topic, offsets, group_id, RAW_TOPIC).persist()
+    try:
+        normalize_messages(pending, with_source=True).write.mode("append").parquet(out_dir)
+        _commit_offsets(pending, group_id, RAW_TOPIC, offsets_dir)
+    finally:
+        pending.unpersist()
+
+
+def resume_exporter(
+    normalized_topic: DataFrame, registry: DataFrame, offsets: DataFrame, csv_dir: str, rejects_dir: str,
+    offsets_dir: str, group_id: str = "csv-exporter",
+) -> None:
+    """Export only the normalized messages at or after the group's committed offsets, append
+    them to the CSV export, then commit the new offsets."""
+    from ..operators.topics import pending_messages
+
+    pending = pending_messages(normalized_topic, offsets, group_id, NORMALIZED_TOPIC).persist()
+    try:
+        export_topic_csv(pending, registry, csv_dir, rejects_dir)
+        _commit_offsets(pending, group_id, NORMALIZED_TOPIC, offsets_dir)
+    finally:
+        pending.unpersist()

@@ -2,6 +2,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 import brute
@@ -156,3 +157,20 @@ def test_operational_summaries(spark, data_dir):
         mix[(hour, route)] += 1
     want = as_multiset([{"hour": h, "route": r, "messages": n} for (h, r), n in mix.items()], ["hour", "route", "messages"])
     assert spark_multiset(jobs.dialect_mix_by_hour(spark, data_dir)) == want
+
+
+def test_resume_commits_offsets_after_output(spark, sf_small, tmp_path):
+    from eventfuse.plans import flows
+    from eventfuse.sources.tables import read_table
+
+    raw = read_table(spark, sf_small, "raw_messages")
+    offsets = read_table(spark, sf_small, "consumer_offsets")
+    out, committed = str(tmp_path / "out"), str(tmp_path / "offsets")
+    flows.resume_normalizer(raw, offsets, out, committed)
+    first = spark.read.parquet(out).count()
+    new = spark.read.parquet(committed)
+    # A second restart from the newly committed offsets finds nothing pending.
+    flows.resume_normalizer(raw, new, out, str(tmp_path / "offsets2"))
+    assert spark.read.parquet(out).count() == first > 0
+    ends = {r["partition"]: r["end"] for r in raw.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
+    assert {r["partition"]: r["committed_offset"] for r in new.collect()} == ends

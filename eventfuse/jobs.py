@@ -17,7 +17,7 @@ from .operators import audit, avro, contract, decode, export, ingest, normalize,
 from .plans import activity, approx, events, graph, security
 from .schemas import CONTRACT_COLUMNS, NORMALIZED_TOPIC, RAW_TOPIC
 from .session import run_dir
-from .sources.tables import read_table
+from .sources.tables import read_feed_lines_stream, read_table, read_topic_stream
 from .streaming import jobs as streams
 
 
@@ -143,7 +143,7 @@ def export_normalized_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export as a checkpointed stream over the normalized topic, read back."""
     base = run_dir(spark, "stream-export-csv")
-    src = streams.read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"), min_partitions=_par(spark))
+    src = read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"), min_partitions=_par(spark))
     writer = streams.export_stream(src, _registry(spark, data_dir), os.path.join(base, "csv"), os.path.join(base, "checkpoint"))
     streams.run_available(writer)
     return export.read_csv(spark, os.path.join(base, "csv"))
@@ -152,7 +152,7 @@ def stream_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export mode that keeps only the last micro-batch's CSV, read back."""
     base = run_dir(spark, "export-csv-latest")
-    src = streams.read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"), min_partitions=_par(spark))
+    src = read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"), min_partitions=_par(spark))
     writer = streams.export_stream(
         src, _registry(spark, data_dir), os.path.join(base, "csv"), os.path.join(base, "checkpoint"), keep="latest"
     )
@@ -215,7 +215,7 @@ def replayed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed ingest as a checkpointed stream over captured lines; the messages read back."""
     base = run_dir(spark, "stream-ingest")
-    src = streams.read_feed_lines_stream(spark, os.path.join(data_dir, "feed_lines.parquet"), min_partitions=_par(spark))
+    src = read_feed_lines_stream(spark, os.path.join(data_dir, "feed_lines.parquet"), min_partitions=_par(spark))
     streams.run_available(streams.ingest_stream(src, os.path.join(base, "out"), os.path.join(base, "checkpoint")))
     return spark.read.schema("line_id bigint, feed string, key binary, value binary").parquet(
         os.path.join(base, "out", "messages")
@@ -242,7 +242,7 @@ def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry dedupe as a checkpointed stream over the raw topic; the output read back."""
     base = run_dir(spark, "stream-dedupe")
-    src = streams.read_topic_stream(spark, os.path.join(data_dir, "raw_messages.parquet"), min_partitions=_par(spark))
+    src = read_topic_stream(spark, os.path.join(data_dir, "raw_messages.parquet"), min_partitions=_par(spark))
     streams.run_available(streams.dedupe_stream(src, os.path.join(base, "out"), os.path.join(base, "checkpoint")))
     return streams.read_deduped(spark, os.path.join(base, "out"))
 
@@ -400,7 +400,7 @@ def stream_normalize_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalization as a checkpointed append-only stream from the earliest offsets; the
     merged sink read back with source partition and offset."""
     base = run_dir(spark, "stream-normalize")
-    src = streams.read_topic_stream(spark, os.path.join(data_dir, "raw_messages.parquet"), min_partitions=_par(spark))
+    src = read_topic_stream(spark, os.path.join(data_dir, "raw_messages.parquet"), min_partitions=_par(spark))
     out = os.path.join(base, "normalized")
     streams.run_available(streams.normalize_stream(src, out, os.path.join(base, "checkpoint")))
     return spark.read.parquet(out)
@@ -409,7 +409,7 @@ def stream_normalize_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute event counts per type on the normalized stream under a one-hour watermark."""
     base = run_dir(spark, "stream-event-counts")
-    src = streams.read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"), min_partitions=_par(spark))
+    src = read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"), min_partitions=_par(spark))
     out = os.path.join(base, "counts")
     streams.run_available(
         streams.event_counts_watermarked(src, _registry(spark, data_dir), out, os.path.join(base, "checkpoint"))
@@ -420,7 +420,7 @@ def stream_event_counts_watermarked(spark: SparkSession, data_dir: str) -> DataF
 def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed-login burst alerts emitted from the normalized stream as windows close."""
     base = run_dir(spark, "stream-alerts")
-    src = streams.read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"), min_partitions=_par(spark))
+    src = read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"), min_partitions=_par(spark))
     out = os.path.join(base, "alerts")
     streams.run_available(
         streams.failed_login_alerts(src, _registry(spark, data_dir), out, os.path.join(base, "checkpoint"))

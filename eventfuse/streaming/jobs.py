@@ -24,7 +24,7 @@ from ..operators.export import batch_exporter
 from ..operators.normalize import normalize_messages
 from ..plans.events import is_failure
 from ..schemas import DIALECTS
-from ..sources.tables import path_exists, read_feed_lines_stream, read_topic_stream, write_batch_once
+from ..sources.tables import path_exists, write_batch_once
 
 
 def run_available(writer, name: str | None = None) -> StreamingQuery:
@@ -210,7 +210,8 @@ def failed_login_alerts(
     ev = _events(messages, registry).where(is_failure() & F.col("user_id").isNotNull()).withWatermark("t", watermark)
     agg = ev.groupBy(F.window("t", window).alias("w"), "user_id").agg(
         F.count(F.lit(1)).alias("failures"),
-        F.approx_count_distinct("ip_address").alias("distinct_ips"),
+        # Exact: the set is bounded by one user's addresses within one window.
+        F.size(F.collect_set("ip_address")).cast("bigint").alias("distinct_ips"),
     )
     alerts = agg.where(F.col("failures") >= min_failures).select(
         "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures", "distinct_ips"

@@ -38,3 +38,21 @@ def parse_whole_second_time(text: Column) -> Column:
 
 
 TIME_PARSERS = {"iso": parse_iso_time, "whole_seconds": parse_whole_second_time}
+
+
+# Calendar fields in UTC, computed from epoch seconds so that they do not depend on the
+# session time zone (to_date, date_trunc and hour follow spark.sql.session.timeZone).
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The instant truncated to its UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """The UTC hour of day, 0-23."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import CONTRACT_COLUMNS, CONTRACT_SOURCE, REQUIRED_CONTRACT_FIELDS
+from ..functions.times import utc_date
 
 
 def _violations():
@@ -46,7 +47,7 @@ def violation_counts(normalized: DataFrame) -> DataFrame:
     `field` is NULL among the required ones. Tracks which producer breaks the contract.
     """
     v = with_violations(normalized).where(F.size("violations") > 0)
-    day = F.to_date(F.timestamp_millis("normalization_timestamp"))
+    day = utc_date(F.timestamp_millis("normalization_timestamp"))
     return (
         v.select("source_producer", day.alias("day"), F.explode("violations").alias("field"))
         .groupBy("source_producer", "day", "field")

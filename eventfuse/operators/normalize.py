@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import TIME_PARSERS
+from ..functions.times import TIME_PARSERS, utc_hour_start
 from ..schemas import CANONICAL_FIELDS, DEFAULTS, DIALECTS, NORMALIZED_COLUMNS, Dialect
 from .decode import classify_messages
 
@@ -161,7 +161,7 @@ def dialect_mix_by_hour(messages: DataFrame, dialects: tuple[Dialect, ...] = DIA
         .otherwise("both")
     )
     return (
-        c.select(F.date_trunc("hour", "timestamp").alias("hour"), route.alias("route"))
+        c.select(utc_hour_start(F.col("timestamp")).alias("hour"), route.alias("route"))
         .groupBy("hour", "route")
         .agg(F.count(F.lit(1)).alias("messages"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_hour_start
 from .events import is_failure, is_success, utc_day
 
 
@@ -15,7 +16,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 
 def hourly_event_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy(F.date_trunc("hour", "t").alias("hour"), "source_producer", "event_type").agg(
+    return events.groupBy(utc_hour_start(F.col("t")).alias("hour"), "source_producer", "event_type").agg(
         F.count(F.lit(1)).alias("events")
     )
 

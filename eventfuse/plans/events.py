@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import parse_iso_time
+from ..functions.times import parse_iso_time, utc_date
 from ..operators.avro import decode_normalized
 from ..session import shared_dir
 from ..schemas import FAILURE_TYPES, SUCCESS_TYPES
@@ -63,4 +63,4 @@ def is_success() -> Column:
 
 
 def utc_day(ts: Column) -> Column:
-    return F.to_date(ts)
+    return utc_date(ts)

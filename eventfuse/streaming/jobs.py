@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.times import parse_iso_time
+from ..functions.times import parse_iso_time, utc_date
 from ..operators import avro, ingest, topics
 from ..operators.export import batch_exporter
 from ..operators.normalize import normalize_messages
@@ -117,7 +117,7 @@ def dedupe_stream(messages: DataFrame, out_dir: str, checkpoint_dir: str) -> "Da
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = topics.dedupe_redelivered(batch).withColumn("day", F.to_date("timestamp")).persist()
+        firsts = topics.dedupe_redelivered(batch).withColumn("day", utc_date(F.col("timestamp"))).persist()
         try:
             days = [r["day"] for r in firsts.select("day").distinct().collect()]
             rows_dir, gone_dir = os.path.join(out_dir, "rows"), os.path.join(out_dir, "retracted")

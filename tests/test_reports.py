@@ -295,3 +295,17 @@ def test_sketch_bounds(spark, sf_mid, events):
             assert u in hh and c <= hh[u] <= c + 0.001 * N
         if c < 0.009 * N:
             assert u not in hh
+
+
+def test_calendar_fields_ignore_session_time_zone(spark, sf_small):
+    # Day and hour buckets are UTC whatever the session's zone is.
+    ref = sorted(map(tuple, jobs.hourly_event_counts(spark, sf_small).collect()))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = sorted(map(tuple, jobs.hourly_event_counts(spark, sf_small).collect()))
+        days = sorted(map(tuple, jobs.daily_active_users(spark, sf_small).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ref
+    assert days == sorted(map(tuple, jobs.daily_active_users(spark, sf_small).collect()))

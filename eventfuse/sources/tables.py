@@ -39,10 +39,13 @@ def balanced(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # No RDD view (for example a Spark Connect session): use the input as it is.
         return df
-    return df.repartition(target)
+    return df if splits >= target else df.repartition(target)
 
 
 def read_topic(spark: SparkSession, path: str, kafka: dict[str, str] | None = None) -> DataFrame:

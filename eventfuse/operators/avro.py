@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..functions import avro_binary
 from ..functions.avro_binary import AvroError, compile_schema, decode_record, encode_record, registry_header
@@ -62,7 +63,9 @@ def frame_columns(value: F.Column, known_ids: list[int]) -> dict[str, F.Column]:
 
 
 def _decoder(plans: dict, keep: list[str], out_schema: T.StructType):
+    """The per-partition function of `mapInArrow`: decode each Arrow batch's bodies."""
     contract_plan = [(c, ("event_timestamp_raw" if c == "timestamp" else None)) for c in CONTRACT_COLUMNS]
+    out_schema_arrow = to_arrow_schema(out_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,9 +91,6 @@ def _decoder(plans: dict, keep: list[str], out_schema: T.StructType):
             arrays.update({"schema_id": cols["schema_id"], "reason": reasons, **fields})
             yield pa.RecordBatch.from_pydict(arrays, schema=out_schema_arrow)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    out_schema_arrow = to_arrow_schema(out_schema)
     return run
 
 
@@ -105,6 +105,8 @@ def classify_avro(messages: DataFrame, registry: DataFrame, keep: tuple[str, ...
     schemas = registry_schemas(registry)
     plans = {sid: compile_schema(text) for sid, text in schemas.items()}
     framed = messages.select(*keep, "value").withColumns(frame_columns(F.col("value"), sorted(plans)))
+    # Only bodies that still need decoding travel to the Python side.
+    framed = framed.withColumn("value", F.when(F.col("reason").isNull(), F.col("value")))
     in_fields = {f.name: f for f in framed.schema.fields}
     out_schema = T.StructType(
         [in_fields[k] for k in keep]
@@ -138,6 +140,7 @@ def schema_usage(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _encoder(plan, header: bytes, keep: list[str], out_schema_arrow: pa.Schema):
+    """The per-partition function of `mapInArrow`: encode each Arrow batch's rows."""
     names = [f.name for f in plan]
     source = {n: ("timestamp" if n == "event_timestamp_raw" else n) for n in names}
 
@@ -162,8 +165,6 @@ def encode_contract(rows: DataFrame, schema_text: str, schema_id: int | None = N
     `rows` carries the contract columns and the `keep` columns; the result has the keep
     columns and `value`.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     plan = compile_schema(schema_text)
     header = registry_header(schema_id) if schema_id is not None else b""
     cols = list(dict.fromkeys([*keep, *[c for c in CONTRACT_COLUMNS if c in rows.columns]]))

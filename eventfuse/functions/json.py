@@ -95,23 +95,19 @@ def well_typed_sql(member: str, kind: str, typ: str) -> str:
     return f"({member} IS NULL OR {kind} = 'VOID' OR {ok})"
 
 
-def truthy_text(member: Column) -> Column:
-    """The text of a member if it is truthy, else NULL.
+def truthy_text_sql(member: str) -> str:
+    """SQL text: the text of the member in column `member` if it is truthy, else NULL.
 
     Falsy values are JSON null, '', numeric zero, false, [] and {}. A string gives its text,
     any other value its JSON text.
     """
-    kind = F.regexp_extract(json_kind(member), r"^([A-Z]+)", 1)
-    as_text = F.when(kind == "STRING", F.try_variant_get(member, "$", "string")).otherwise(
-        F.to_json(member)
+    kind = f"regexp_extract(schema_of_variant({member}), '^([A-Z]+)', 1)"
+    return (
+        f"CASE {kind} "
+        f"WHEN 'VOID' THEN NULL "
+        f"WHEN 'STRING' THEN nullif(try_variant_get({member}, '$', 'string'), '') "
+        f"WHEN 'BOOLEAN' THEN CASE WHEN try_variant_get({member}, '$', 'boolean') THEN to_json({member}) END "
+        f"WHEN 'ARRAY' THEN nullif(to_json({member}), '[]') "
+        f"WHEN 'OBJECT' THEN nullif(to_json({member}), '{{}}') "
+        f"ELSE CASE WHEN try_variant_get({member}, '$', 'double') = 0 THEN NULL ELSE to_json({member}) END END"
     )
-    falsy = (
-        member.isNull()
-        | (kind == "VOID")
-        | ((kind == "STRING") & (as_text == ""))
-        | (kind.isin("BIGINT", "DECIMAL", "DOUBLE") & (F.try_variant_get(member, "$", "double") == 0))
-        | ((kind == "BOOLEAN") & ~F.coalesce(F.try_variant_get(member, "$", "boolean"), F.lit(False)))
-        | ((kind == "ARRAY") & (F.to_json(member) == "[]"))
-        | ((kind == "OBJECT") & (F.to_json(member) == "{}"))
-    )
-    return F.when(~falsy, as_text)

@@ -31,9 +31,12 @@ def audit_deliveries(
     ).withColumn("_obj", J.members(F.col("_json"), names))
 
     def first_truthy(fields):
-        return F.coalesce(*[J.truthy_text(F.col("_obj")[f]) for f in fields], F.lit(""))
-
-    key_text = F.coalesce(F.col("key").cast("string"), F.lit(""))
-    event_id = F.when(F.col("_null"), "").when(F.col("_obj").isNull(), "").otherwise(first_truthy(event_fields))
-    user_id = F.when(F.col("_null"), "").when(F.col("_obj").isNull(), key_text).otherwise(first_truthy(user_fields))
-    return staged.select("partition", "offset", event_id.alias("event_id"), user_id.alias("user_id"))
+        return "coalesce(" + ", ".join(J.truthy_text_sql(f"_obj.`{f}`") for f in fields) + ", '')"
+
+    key_text = "coalesce(cast(key AS string), '')"
+    return staged.selectExpr(
+        "partition",
+        "offset",
+        f"CASE WHEN _null OR _obj IS NULL THEN '' ELSE {first_truthy(event_fields)} END AS event_id",
+        f"CASE WHEN _null THEN '' WHEN _obj IS NULL THEN {key_text} ELSE {first_truthy(user_fields)} END AS user_id",
+    )

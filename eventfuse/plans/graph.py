@@ -4,8 +4,10 @@ The graph is bipartite (accounts and fingerprints). Labels start as each account
 and spread by minimum: a fingerprint takes the smallest label among its accounts, an account
 the smallest label among its fingerprints. Each round is two partially aggregated group-bys
 over the distinct (account, fingerprint) edges, so a fingerprint shared by a huge number of
-accounts is combined map-side. Rounds repeat until no label changes; after each round the
-labels are checkpointed to the shared checkpoint folder, so the lineage stays short.
+accounts is combined map-side. Each round also lets an account jump to its label's label, so a
+long chain of accounts collapses in a logarithmic number of rounds. Rounds repeat until no
+label changes; after each round the labels are checkpointed to the shared checkpoint
+folder, so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
-MAX_ROUNDS = 200
+MAX_ROUNDS = 1000
 
 
 def linked_account_groups(events: DataFrame, min_size: int = 2) -> DataFrame:
@@ -39,6 +41,16 @@ def linked_account_groups(events: DataFrame, min_size: int = 2) -> DataFrame:
             .join(labels, "user_id")
             .select("user_id", F.least("label", "cand").alias("label"), (F.col("cand") < F.col("label")).alias("moved"))
         )
+        # Pointer jumping: an account also takes its label's own label. Labels are account ids
+        # of the same component, so this stays exact and shortens long chains geometrically.
+        # Many accounts share one label, which makes that label a hot join key on one side
+        # only; adaptive skew handling splits it.
+        hop = new.alias("a").join(new.alias("b"), F.col("a.label") == F.col("b.user_id"), "left").select(
+            F.col("a.user_id").alias("user_id"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+            (F.col("a.moved") | (F.coalesce(F.col("b.label"), F.col("a.label")) < F.col("a.label"))).alias("moved"),
+        )
+        new = hop
         # A reliable checkpoint per round: the label table is one row per account, and
         # cutting the lineage keeps a lost executor from replaying every earlier round.
         new = new.checkpoint()

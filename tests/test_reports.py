@@ -309,3 +309,15 @@ def test_calendar_fields_ignore_session_time_zone(spark, sf_small):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ref
     assert days == sorted(map(tuple, jobs.daily_active_users(spark, sf_small).collect()))
+
+
+def test_long_chain_of_accounts_is_one_group(spark):
+    # Made-up chain: account i shares a device with account i+1, 300 accounts long.
+    from pyspark.sql import functions as F
+
+    from eventfuse.plans.graph import linked_account_groups
+
+    rows = [(f"A{i:04d}", f"FP{i:04d}") for i in range(300)] + [(f"A{i + 1:04d}", f"FP{i:04d}") for i in range(299)]
+    ev = spark.createDataFrame(rows, "user_id string, device_fingerprint string")
+    out = linked_account_groups(ev).agg(F.countDistinct("group_id"), F.min("group_size"), F.count("*")).first()
+    assert tuple(out) == (1, 300, 300)

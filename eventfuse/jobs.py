@@ -465,3 +465,10 @@ def contract_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dialect_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages per UTC hour by routing outcome (French, English, both, neither, rejected)."""
     return normalize.dialect_mix_by_hour(_raw(spark, data_dir))
+
+
+def feed_reconnect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed reconnect: capture gap before it and event lines replayed after it."""
+    from .plans import feeds
+
+    return feeds.reconnect_gaps(_lines(spark, data_dir))

@@ -84,3 +84,30 @@ def test_audit_edge_payloads_made_up_for_the_test(spark):
     got = {r["offset"]: (r["event_id"], r["user_id"]) for r in audit.audit_deliveries(df).collect()}
     for i, (k, v) in enumerate(rows):
         assert got[i] == brute.audit(k, v, *audit.FEED1_CANDIDATES), (i, got[i])
+
+
+def test_reconnect_gaps_match_brute_force(spark, data_dir):
+    import datetime as dt
+
+    lines = sorted(arrow_rows(data_dir, "feed_lines"), key=lambda r: (r["feed"], r["captured_at"], r["line_id"]))
+    replayed = {r["line_id"] for r in jobs.replayed_feed_lines(spark, data_dir).collect()}
+    expected, prev, current = {}, {}, {}
+    for r in lines:
+        f = r["feed"]
+        try:
+            text = r["line"].decode("utf-8").strip()
+        except UnicodeDecodeError:
+            text = None
+        if text == ": reconnected":
+            gap = None
+            if f in prev:
+                gap = (r["captured_at"] - prev[f]) // dt.timedelta(milliseconds=1)
+            expected[(f, r["line_id"])] = {"feed": f, "reconnect_line_id": r["line_id"], "reconnected_at": r["captured_at"],
+                                           "gap_ms": gap, "replayed_lines": 0}
+            current[f] = r["line_id"]
+        if r["line_id"] in replayed and f in current:
+            expected[(f, current[f])]["replayed_lines"] += 1
+        prev[f] = r["captured_at"]
+    got = spark_multiset(jobs.feed_reconnect_gaps(spark, data_dir))
+    want = as_multiset(list(expected.values()), ["feed", "reconnect_line_id", "reconnected_at", "gap_ms", "replayed_lines"])
+    assert want and got == want, diff(got, want)

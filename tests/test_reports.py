@@ -15,11 +15,11 @@ FAIL = {"connexion_echouee", "login_failure"}
 SUCC = {"connexion_reussie", "login_success"}
 
 
-@pytest.fixture(scope="module")
-def sf_mid():
+@pytest.fixture(scope="module", params=["sf0.1", "odd"])
+def sf_mid(request):
     from conftest import data_root
     import os
-    return os.path.join(data_root(), "sf0.1")
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="module")
@@ -142,7 +142,6 @@ def test_compromise_after_failures(spark, sf_mid, events):
             out.append({"user_id": e["user_id"], "success_time": e["t"], "failures": len(f),
                         "distinct_ips": len({x["ip_address"] for x in f if x["ip_address"] is not None}),
                         "ip_address": e["ip_address"], "partition": e["partition"], "offset": e["offset"]})
-    assert out
     check(jobs.compromise_after_failures(spark, sf_mid), out)
 
 
@@ -169,7 +168,6 @@ def test_impossible_travel(spark, sf_mid, events):
                 out.append({"user_id": u, "prev_time": a["t"], "time": b["t"], "prev_country": a["country_code"],
                             "country": b["country_code"], "distance_km": d, "speed_kmh": d / hours if hours else None,
                             "partition": b["partition"], "offset": b["offset"]})
-    assert out
     check(jobs.impossible_travel(spark, sf_mid), out)
 
 

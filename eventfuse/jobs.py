@@ -403,7 +403,7 @@ def stream_normalize_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_topic_stream(spark, os.path.join(data_dir, "raw_messages.parquet"), min_partitions=_par(spark))
     out = os.path.join(base, "normalized")
     streams.run_available(streams.normalize_stream(src, out, os.path.join(base, "checkpoint")))
-    return spark.read.parquet(out)
+    return streams.read_normalized_sink(spark, out)
 
 
 def stream_event_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,11 @@ def run_available(writer, name: str | None = None) -> StreamingQuery:
 def normalize_stream(raw: DataFrame, out_dir: str, checkpoint_dir: str, view_prefix: str | None = "") -> "DataStreamWriter":
     """Writer of the merged normalized stream (with source partition and offset) to Parquet.
 
-    Registers temporary views `<prefix>normalized_events` and one per dialect (for example
-    `<prefix>french_events`), each a streaming DataFrame that other queries in the session can
-    read; the Parquet sink folder can be read as a stream by other applications.
+    The sink is partitioned by `source_producer`, so each dialect's branch is its own folder
+    of the one append-only sink: other applications read the merged stream, or one branch
+    with partition pruning, with `readStream` on the sink folder. Within this session the
+    temporary views `<prefix>normalized_events` and one per dialect (for example
+    `<prefix>french_events`) expose the same streams.
     """
     merged = normalize_messages(raw, with_source=True)
     if view_prefix is not None:
@@ -58,11 +60,19 @@ def normalize_stream(raw: DataFrame, out_dir: str, checkpoint_dir: str, view_pre
     return (
         merged.writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy("source_producer")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
 
 
+def read_normalized_sink(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of a `normalize_stream` sink in canonical column order."""
+    from ..schemas import NORMALIZED_COLUMNS
+
+    return spark.read.parquet(out_dir).select("partition", "offset", *NORMALIZED_COLUMNS)
+
+
 # --- feed ingest ----------------------------------------------------------------------------
 
 def ingest_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> "DataStreamWriter":

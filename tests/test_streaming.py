@@ -49,11 +49,15 @@ def test_normalize_stream_resumes_without_loss_or_repeat(spark, sf_small, work):
     drop_in(files[2:])
     streams.run_available(streams.normalize_stream(read_topic_stream(spark, inbox, max_files_per_trigger=1), out, ckpt))
     streams.run_available(streams.normalize_stream(read_topic_stream(spark, inbox), out, ckpt))
-    got = spark.read.parquet(out)
+    got = streams.read_normalized_sink(spark, out)
     batch = jobs.normalize.normalize_messages(read_table(spark, sf_small, "raw_messages"), with_source=True)
     assert 0 < first < got.count()
-    assert spark_multiset(got) == spark_multiset(batch.select(*got.columns))
+    assert spark_multiset(got) == spark_multiset(batch)
     assert spark.sql("select count(*) from french_events").isStreaming
+    # Another job can follow one branch of the sink as a stream.
+    french = spark.readStream.schema(spark.read.parquet(out).schema).parquet(out).where("source_producer = 'producer1'")
+    assert french.isStreaming
+    assert sorted(os.listdir(out))[-2:] == ["source_producer=producer1", "source_producer=producer2"]
 
 
 def test_ingest_stream_matches_batch(spark, sf_small, work):

@@ -189,9 +189,13 @@ def read_deduped(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- event-time aggregates ------------------------------------------------------------------
 
-def _events(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    decoded = avro.decode_normalized(messages, registry)
-    return decoded.withColumn("t", parse_iso_time(F.col("timestamp"))).where(F.col("t").isNotNull())
+def _events(messages: DataFrame, registry: DataFrame, watermark: str) -> DataFrame:
+    """Decoded events with event time `t` under `watermark`; a value re-sent within the
+    watermark delay counts once, as in the batch reports."""
+    keyed = messages.withColumn("_value_hash", F.sha2(F.col("value"), 256))
+    decoded = avro.decode_normalized(keyed, registry, keep=("partition", "offset", "_value_hash"))
+    ev = decoded.withColumn("t", parse_iso_time(F.col("timestamp"))).where(F.col("t").isNotNull())
+    return ev.withWatermark("t", watermark).dropDuplicatesWithinWatermark(["_value_hash"])
 
 
 def event_counts_watermarked(
@@ -200,7 +204,7 @@ def event_counts_watermarked(
 ) -> "DataStreamWriter":
     """Writer of event counts per type and tumbling window; a window is emitted once the
     watermark passes its end, and events later than the watermark are dropped."""
-    ev = _events(messages, registry).withWatermark("t", watermark)
+    ev = _events(messages, registry, watermark)
     counts = ev.groupBy(F.window("t", window).alias("w"), "event_type").agg(F.count(F.lit(1)).alias("events"))
     out = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "events"
@@ -217,7 +221,7 @@ def failed_login_alerts(
 ) -> "DataStreamWriter":
     """Writer of burst alerts: users with at least `min_failures` failed logins in one
     tumbling window, emitted when the watermark closes the window."""
-    ev = _events(messages, registry).where(is_failure() & F.col("user_id").isNotNull()).withWatermark("t", watermark)
+    ev = _events(messages, registry, watermark).where(is_failure() & F.col("user_id").isNotNull())
     agg = ev.groupBy(F.window("t", window).alias("w"), "user_id").agg(
         F.count(F.lit(1)).alias("failures"),
         # Exact: the set is bounded by one user's addresses within one window.

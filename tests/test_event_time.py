@@ -86,3 +86,17 @@ def test_anomaly_scores_rank_a_novel_login_higher(spark):
     assert scores["203.0.113.9"] > scores["10.0.0.1"]
     clusters = {r["user_id"]: r["cluster"] for r in login_behaviour_clusters(ev, k=2).collect()}
     assert set(clusters) == {"U1", "U9"} and clusters["U1"] != clusters["U9"]
+
+
+def test_resent_value_counts_once_in_stream(spark, sf_small, tmp_path):
+    registry = read_table(spark, sf_small, "schema_registry")
+    inbox = str(tmp_path / "topic")
+    os.makedirs(inbox)
+    events = [_event(i, i) for i in range(3)] + [_event(9, 180)]
+    _write_topic_file(spark, registry, events, os.path.join(inbox, "a.parquet"), 0)
+    # The same values published again at later offsets (a producer re-send), made up for the test.
+    _write_topic_file(spark, registry, events[:2], os.path.join(inbox, "b.parquet"), 100)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    streams.run_available(streams.event_counts_watermarked(read_topic_stream(spark, inbox), registry, out, ckpt))
+    got = {(r["window_start"], r["event_type"]): r["events"] for r in spark.read.parquet(out).collect()}
+    assert got[(BASE, "login_failure")] == 3

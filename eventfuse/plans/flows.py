@@ -24,9 +24,13 @@ from ..sources.tables import read_topic, write_topic
 RAW_PARTITIONS = 6
 
 
-def publish_feed_lines(lines: DataFrame, raw_topic_dir: str, rejects_dir: str, partitions: int = RAW_PARTITIONS) -> None:
-    """Write the messages of feed lines to a raw topic folder and the rejected event lines
-    (with reasons) to `rejects_dir`. Record time is the line's capture time; the partition
+def publish_feed_lines(
+    lines: DataFrame, raw_topic_dir: str, rejects_dir: str, partitions: int = RAW_PARTITIONS,
+    kafka: dict[str, str] | None = None,
+) -> None:
+    """Write the messages of feed lines to a raw topic folder (or, with `kafka` producer
+    options including `topic`, to Kafka) and the rejected event lines with reasons to
+    `rejects_dir`. In a folder, record time is the line's capture time, the partition
     follows the key's hash and the offset the capture sequence."""
     c = ingest.classify_lines(lines, keep=("captured_at",)).persist()
     try:
@@ -40,7 +44,7 @@ def publish_feed_lines(lines: DataFrame, raw_topic_dir: str, rejects_dir: str, p
             F.col("captured_at").alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        write_topic(envelopes, raw_topic_dir)
+        write_topic(envelopes, raw_topic_dir, kafka=kafka)
         c.where(F.col("outcome").isin("invalid_utf8", "invalid_json", "not_object")).select(
             "line_id", "feed", F.col("outcome").alias("reason"), "line"
         ).write.mode("append").parquet(rejects_dir)
@@ -48,9 +52,13 @@ def publish_feed_lines(lines: DataFrame, raw_topic_dir: str, rejects_dir: str, p
         c.unpersist()
 
 
-def publish_normalized(raw_topic: DataFrame, registry: DataFrame, normalized_topic_dir: str, rejects_dir: str) -> None:
+def publish_normalized(
+    raw_topic: DataFrame, registry: DataFrame, normalized_topic_dir: str, rejects_dir: str,
+    kafka: dict[str, str] | None = None,
+) -> None:
     """Normalize a raw topic, publish the rows meeting the contract as registry-framed Avro
-    messages, and set aside malformed, unrouted and contract-violating input with reasons."""
+    messages (to a topic folder, or to Kafka with `kafka` producer options), and set aside
+    malformed, unrouted and contract-violating input with reasons."""
     schema_id, text = avro.latest_schema_id(registry)
     c = classify_messages(raw_topic, keep=("key", "value", "timestamp")).persist()
     try:
@@ -75,7 +83,7 @@ def publish_normalized(raw_topic: DataFrame, registry: DataFrame, normalized_top
             F.timestamp_millis("normalization_timestamp").alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        write_topic(envelopes, normalized_topic_dir)
+        write_topic(envelopes, normalized_topic_dir, kafka=kafka)
         normalized.unpersist()
     finally:
         c.unpersist()

@@ -119,7 +119,9 @@ def test_registered_stream_queries_equal_batch(spark, sf_small):
     assert spark_multiset(jobs.stream_ingest_feed(spark, sf_small)) == spark_multiset(jobs.ingest_feed_to_raw_topic(spark, sf_small))
 
 
-def test_end_to_end_equals_contract_rows(spark, sf_small):
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_end_to_end_equals_contract_rows(spark, request, which):
+    sf_small = request.getfixturevalue(which)
     from pyspark.sql import functions as F
 
     from eventfuse.operators import contract, ingest, normalize

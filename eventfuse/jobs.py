@@ -7,14 +7,13 @@ collected. The building blocks they compose live in `eventfuse.operators`,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import audit, avro, contract, decode, export, ingest, normalize, profile, topics
-from .plans import activity, approx, events, graph, security
+from .plans import activity, approx, behaviour, events, feeds, flows, graph, security
 from .schemas import CONTRACT_COLUMNS, NORMALIZED_TOPIC, RAW_TOPIC
 from .session import run_dir
 from .sources.tables import read_feed_lines_stream, read_table, read_topic_stream
@@ -132,8 +131,6 @@ def schema_id_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_normalized_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the normalized topic, write it as CSV in contract order (undecodable messages
     set aside with their reason), and read the export back."""
-    from .plans import flows
-
     base = run_dir(spark, "export-csv")
     csv_dir = os.path.join(base, "csv")
     flows.export_topic_csv(_normalized_topic(spark, data_dir), _registry(spark, data_dir), csv_dir, os.path.join(base, "rejects"))
@@ -164,8 +161,6 @@ def resume_exporter_from_offsets(spark: SparkSession, data_dir: str) -> DataFram
     """Restart the CSV exporter from its committed offsets: the pending normalized messages
     are appended to the export and the new offsets committed. Returns the decoded pending
     rows with their partition and offset."""
-    from .plans import flows
-
     base = run_dir(spark, "resume-exporter")
     offsets = read_table(spark, data_dir, "consumer_offsets", balance=False)
     flows.resume_exporter(
@@ -180,8 +175,6 @@ def resume_exporter_from_offsets(spark: SparkSession, data_dir: str) -> DataFram
 def resume_normalizer_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the normalizer from its committed offsets: the rows of the pending raw
     messages are written, then the new offsets committed. Returns the written rows."""
-    from .plans import flows
-
     base = run_dir(spark, "resume-normalizer")
     out = os.path.join(base, "normalized")
     flows.resume_normalizer(
@@ -435,23 +428,17 @@ def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_csv_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured feed lines through raw topic, normalization, contract, Avro publish, decode
     and CSV export, each hop written to its own folder; the CSV records read back."""
-    from .plans import flows
-
     base = run_dir(spark, "feed-to-csv")
     return flows.feed_to_csv(_lines(spark, data_dir), _registry(spark, data_dir), base)
 
 
 def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each login scored by how unusual its address, device, country, hour and latency are for its user."""
-    from .plans import behaviour
-
     return behaviour.login_anomaly_scores(_events(spark, data_dir, reused=True))
 
 
 def login_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users clustered by failure rate, VPN share, devices, countries, addresses and latency."""
-    from .plans import behaviour
-
     return behaviour.login_behaviour_clusters(_events(spark, data_dir, reused=True))
 
 
@@ -469,6 +456,4 @@ def dialect_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_reconnect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed reconnect: capture gap before it and event lines replayed after it."""
-    from .plans import feeds
-
     return feeds.reconnect_gaps(_lines(spark, data_dir))

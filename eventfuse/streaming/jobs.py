@@ -120,7 +120,7 @@ def dedupe_stream(messages: DataFrame, out_dir: str, checkpoint_dir: str) -> "Da
     `read_deduped` subtracts the second from the first. Each batch keeps its own smallest
     copy per message, compares it with the current rows of earlier batches restricted to the
     batch's record days (the `day` partitioning prunes the lookup), and writes both parts
-    under its batch id, replacing them if the batch is replayed. The sink is therefore also
+    under its batch id. The sink is therefore also
     the checkpointed state of the messages seen so far. Each batch writes its folders once;
     a replayed batch keeps what an earlier attempt committed.
     """
@@ -129,11 +129,14 @@ def dedupe_stream(messages: DataFrame, out_dir: str, checkpoint_dir: str) -> "Da
         spark = batch.sparkSession
         firsts = topics.dedupe_redelivered(batch).withColumn("day", utc_date(F.col("timestamp"))).persist()
         try:
-            days = [r["day"] for r in firsts.select("day").distinct().collect()]
             rows_dir, gone_dir = os.path.join(out_dir, "rows"), os.path.join(out_dir, "retracted")
             fresh, retract = firsts, None
-            if days and path_exists(spark, rows_dir):
-                current = _current_rows(spark, out_dir, exclude_batch=batch_id).where(F.col("day").isin(days))
+            if path_exists(spark, rows_dir):
+                # Only the sink's partitions for this batch's days are read: the semi-join on
+                # the `day` partition column prunes the rest at run time.
+                current = _current_rows(spark, out_dir, exclude_batch=batch_id).join(
+                    firsts.select("day").distinct(), "day", "left_semi"
+                )
                 seen = current.select(
                     F.col("key").alias("s_key"), F.col("value").alias("s_value"), F.col("timestamp").alias("s_ts"),
                     F.struct("partition", "offset").alias("s_pos"), F.col("day").alias("s_day"),

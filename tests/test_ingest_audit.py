@@ -111,3 +111,15 @@ def test_reconnect_gaps_match_brute_force(spark, data_dir):
     got = spark_multiset(jobs.feed_reconnect_gaps(spark, data_dir))
     want = as_multiset(list(expected.values()), ["feed", "reconnect_line_id", "reconnected_at", "gap_ms", "replayed_lines"])
     assert want and got == want, diff(got, want)
+
+
+def test_text_capture_files_ingest(spark, tmp_path):
+    from eventfuse.operators import ingest
+    from eventfuse.sources.tables import read_text_feed
+
+    # A made-up capture file of an event-stream feed.
+    capture = tmp_path / "feed1.log"
+    capture.write_text(': keep-alive\ndata: {"evt_id":"E1","uid":"U1"}\n\nevent: x\ndata: {bad\n', encoding="utf-8")
+    lines = read_text_feed(spark, str(capture), "feed1")
+    got = sorted((r["outcome"], r["key"]) for r in ingest.classify_lines(lines).collect())
+    assert got == sorted([("other", None), ("message", b"U1"), ("empty", None), ("other", None), ("invalid_json", None)])

@@ -6,8 +6,12 @@
   exact at the cost of a shuffle proportional to those small groups only.
 * Latency quantiles use Spark's Greenwald-Khanna summary (`percentile_approx`) with an
   accuracy of 10,000, a rank error of at most n/10,000.
-* Heavy hitters are counted exactly with a partially aggregated count; exact counts meet
-  the one-sided error bound trivially and cost one shuffle of per-user partial sums.
+* Heavy hitters use mergeable Misra-Gries summaries: each input partition keeps at most k
+  counters (a pandas `value_counts` in `mapInPandas`), the summaries are summed with one
+  small group-by, and only users whose summed estimate could reach the threshold are then
+  counted exactly. Misra-Gries undercounts by at most N/(k+1), so no heavy hitter is missed,
+  and the candidates number at most 1/(share - 1/(k+1)), a bound that makes broadcasting
+  them safe. No per-user count of all users is ever shuffled.
 """
 
 from __future__ import annotations
@@ -49,7 +53,41 @@ def approx_latency_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def heavy_hitter_users(events: DataFrame, share: float = 0.01) -> DataFrame:
+def _misra_gries(k: int):
+    """Per-partition summary: the k largest counts, each lowered by the (k+1)-th largest."""
+
+    def summarize(frames):
+        import pandas as pd
+
+        counts = None
+        for frame in frames:
+            c = frame["user_id"].dropna().value_counts()
+            counts = c if counts is None else counts.add(c, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        counts = counts.sort_values(ascending=False)
+        if len(counts) > k:
+            counts = counts.iloc[:k] - counts.iloc[k]
+            counts = counts[counts > 0]
+        yield pd.DataFrame({"user_id": counts.index.astype(str), "estimate": counts.values.astype("int64")})
+
+    return summarize
+
+
+def heavy_hitter_users(events: DataFrame, share: float = 0.01, counters: int = 1000) -> DataFrame:
+    """Users with at least `share` of all events, with their exact counts."""
+    if not 1 / (counters + 1) < share:
+        raise ValueError("counters must exceed 1/share")
     total = events.select(F.count(F.lit(1))).scalar()
-    counts = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
-    return counts.where(F.col("events") >= F.lit(share) * total)
+    summaries = events.select("user_id").mapInPandas(_misra_gries(counters), "user_id string, estimate bigint")
+    merged = summaries.groupBy("user_id").agg(F.sum("estimate").alias("estimate"))
+    # Misra-Gries undercounts by at most total/(counters+1): keep every user that could reach
+    # the threshold. At most 1/(share - 1/(counters+1)) users qualify, so broadcasting is safe.
+    floor = F.lit(share) * total - total / F.lit(counters + 1)
+    candidates = merged.where(F.col("estimate") >= floor).select("user_id")
+    exact = (
+        events.join(F.broadcast(candidates), "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    return exact.where(F.col("events") >= F.lit(share) * total)

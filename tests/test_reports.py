@@ -319,3 +319,21 @@ def test_long_chain_of_accounts_is_one_group(spark):
     ev = spark.createDataFrame(rows, "user_id string, device_fingerprint string")
     out = linked_account_groups(ev).agg(F.countDistinct("group_id"), F.min("group_size"), F.count("*")).first()
     assert tuple(out) == (1, 300, 300)
+
+
+def test_heavy_hitters_with_pruned_summaries(spark):
+    # Made-up skewed activity for the test: two heavy users among many light ones, spread
+    # over several partitions, with a summary budget small enough to force pruning.
+    import random
+
+    from eventfuse.plans.approx import heavy_hitter_users
+
+    rnd = random.Random(7)
+    users = ["HOT1"] * 900 + ["HOT2"] * 450 + [f"U{rnd.randrange(400)}" for _ in range(2650)] + [None] * 50
+    rnd.shuffle(users)
+    ev = spark.createDataFrame([(u,) for u in users], "user_id string").repartition(6)
+    got = {r["user_id"]: r["events"] for r in heavy_hitter_users(ev, share=0.1, counters=20).collect()}
+    exact = Counter(u for u in users if u is not None)
+    n = len(users)
+    want = {u: c for u, c in exact.items() if c >= 0.1 * n}
+    assert got == want and set(want) == {"HOT1", "HOT2"}

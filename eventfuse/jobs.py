@@ -141,7 +141,10 @@ def stream_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export as a checkpointed stream over the normalized topic, read back."""
     base = run_dir(spark, "stream-export-csv")
     src = read_topic_stream(spark, os.path.join(data_dir, "normalized_messages.parquet"), min_partitions=_par(spark))
-    writer = streams.export_stream(src, _registry(spark, data_dir), os.path.join(base, "csv"), os.path.join(base, "checkpoint"))
+    writer = streams.export_stream(
+        src, _registry(spark, data_dir), os.path.join(base, "csv"), os.path.join(base, "checkpoint"),
+        rejects_dir=os.path.join(base, "rejects"),
+    )
     streams.run_available(writer)
     return export.read_csv(spark, os.path.join(base, "csv"))
 

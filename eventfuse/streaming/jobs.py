@@ -103,10 +103,30 @@ def ingest_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> "DataS
 
 # --- CSV export -----------------------------------------------------------------------------
 
-def export_stream(messages: DataFrame, registry: DataFrame, out_dir: str, checkpoint_dir: str, keep: str = "all") -> "DataStreamWriter":
-    """Writer that decodes the normalized topic and exports each micro-batch as CSV."""
-    decoded = avro.decode_normalized(messages, registry, keep=())
-    return decoded.writeStream.foreachBatch(batch_exporter(out_dir, keep)).option("checkpointLocation", checkpoint_dir)
+def export_stream(
+    messages: DataFrame, registry: DataFrame, out_dir: str, checkpoint_dir: str, keep: str = "all",
+    rejects_dir: str | None = None,
+) -> "DataStreamWriter":
+    """Writer that decodes the normalized topic and exports each micro-batch as CSV.
+
+    With `rejects_dir`, each batch's undecodable messages are set aside there with their
+    reason (written once per batch id, like the export).
+    """
+    classified = avro.classify_avro(messages, registry, keep=("partition", "offset"))
+    export_batch = batch_exporter(out_dir, keep)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            export_batch(batch.where(F.col("reason").isNull()).drop("partition", "offset", "schema_id", "reason"), batch_id)
+            if rejects_dir is not None:
+                rejects = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+                write_batch_once(batch.sparkSession, os.path.join(rejects_dir, f"batch_id={batch_id}"),
+                                 lambda path, mode: rejects.write.mode(mode).parquet(path))
+        finally:
+            batch.unpersist()
+
+    return classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
 
 
 # --- retry dedupe ---------------------------------------------------------------------------

@@ -81,9 +81,10 @@ def test_export_stream_keeps_every_batch_and_latest_keeps_last(spark, sf_small,
     os.makedirs(inbox)
     drop_in(split_table(sf_small, "normalized_messages", inbox, 3))
     reg = read_table(spark, sf_small, "schema_registry")
-    out, ckpt = os.path.join(work, "csv"), os.path.join(work, "ckpt")
-    streams.run_available(streams.export_stream(read_topic_stream(spark, inbox, max_files_per_trigger=1), reg, out, ckpt))
-    streams.run_available(streams.export_stream(read_topic_stream(spark, inbox, max_files_per_trigger=1), reg, out, ckpt))
+    out, ckpt, rej = os.path.join(work, "csv"), os.path.join(work, "ckpt"), os.path.join(work, "rejects")
+    streams.run_available(streams.export_stream(read_topic_stream(spark, inbox, max_files_per_trigger=1), reg, out, ckpt, rejects_dir=rej))
+    streams.run_available(streams.export_stream(read_topic_stream(spark, inbox, max_files_per_trigger=1), reg, out, ckpt, rejects_dir=rej))
+    assert spark.read.parquet(rej).count() == jobs.avro_undecodable_messages(spark, sf_small).count()
     got = export.read_csv(spark, out)
     want = jobs.avro.decode_normalized(read_table(spark, sf_small, "normalized_messages"), reg, keep=())
     assert spark_multiset(got) == spark_multiset(want.select(*got.columns))

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.times import parse_iso_time, utc_date
 from ..operators import avro, ingest, topics
 from ..operators.export import batch_exporter
+from ..operators.decode import classify_messages
 from ..operators.normalize import normalize_messages
 from ..plans.events import is_failure
 from ..schemas import DIALECTS
@@ -66,6 +67,22 @@ def normalize_stream(raw: DataFrame, out_dir: str, checkpoint_dir: str, view_pre
     )
 
 
+def normalize_rejects_stream(raw: DataFrame, out_dir: str, checkpoint_dir: str) -> "DataStreamWriter":
+    """Writer of the side output of `normalize_stream`: raw messages that give no normalized
+    row, with the reason (a rejection reason, or 'unrouted' when no dialect's id is set).
+    Run it beside the normalizer on the same source with its own checkpoint."""
+    c = classify_messages(raw, keep=("key",))
+    rejects = c.where(F.col("reason").isNotNull() | ~F.col("routed")).select(
+        "partition", "offset", "key", F.coalesce(F.col("reason"), F.lit("unrouted")).alias("reason")
+    )
+    return (
+        rejects.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+
+
 def read_normalized_sink(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows of a `normalize_stream` sink in canonical column order."""
     from ..schemas import NORMALIZED_COLUMNS

@@ -149,3 +149,17 @@ def test_replayed_batch_keeps_its_committed_output(spark, sf_small, work):
     got = export.read_csv(spark, out)
     assert got.count() == rows.count() + 5
     assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=1"]
+
+
+def test_normalizer_side_output_matches_batch_rejects(spark, sf_small, work):
+    inbox = os.path.join(work, "raw")
+    os.makedirs(inbox)
+    drop_in(split_table(sf_small, "raw_messages", inbox, 3))
+    out, ckpt = os.path.join(work, "rejects"), os.path.join(work, "ckpt")
+    streams.run_available(streams.normalize_rejects_stream(read_topic_stream(spark, inbox, max_files_per_trigger=1), out, ckpt))
+    got = spark.read.parquet(out)
+    from pyspark.sql import functions as F
+
+    rejected = jobs.reject_malformed_messages(spark, sf_small)
+    unrouted = jobs.unrouted_messages(spark, sf_small).select("partition", "offset", "key", F.lit("unrouted").alias("reason"))
+    assert spark_multiset(got) == spark_multiset(rejected.unionByName(unrouted))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import NORMALIZED_COLUMNS
+from ..sources.tables import path_exists
 
 VOCABULARY_COLUMNS = ("country_code", "device_type", "operating_system", "event_type", "auth_method")
 
@@ -64,3 +65,16 @@ def dedupe_events(normalized: DataFrame) -> DataFrame:
             for c in cols
         ]
     )
+
+
+def append_new_events(normalized: DataFrame, table_dir: str) -> None:
+    """Keep `table_dir` as a table keyed by (source_producer, event_id): append the earliest
+    row of every key not yet in it. Rerunning on the same input adds no rows; a key already
+    present keeps the row recorded first. Nothing in the table is rewritten or deleted.
+    """
+    spark = normalized.sparkSession
+    firsts = dedupe_events(normalized)
+    if path_exists(spark, table_dir):
+        existing = spark.read.parquet(table_dir).select("source_producer", "event_id")
+        firsts = firsts.join(existing, ["source_producer", "event_id"], "left_anti")
+    firsts.write.mode("append").parquet(table_dir)

@@ -174,3 +174,19 @@ def test_resume_commits_offsets_after_output(spark, sf_small, tmp_path):
     assert spark.read.parquet(out).count() == first > 0
     ends = {r["partition"]: r["end"] for r in raw.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
     assert {r["partition"]: r["committed_offset"] for r in new.collect()} == ends
+
+
+def test_deduped_event_table_is_idempotent(spark, sf_small, tmp_path):
+    from eventfuse.operators.normalize import normalize_messages
+    from eventfuse.operators.profile import append_new_events
+    from eventfuse.sources.tables import read_table
+
+    normalized = normalize_messages(read_table(spark, sf_small, "raw_messages"), with_source=True)
+    table = str(tmp_path / "events")
+    append_new_events(normalized, table)
+    first = spark.read.parquet(table)
+    n = first.count()
+    append_new_events(normalized, table)
+    again = spark.read.parquet(table)
+    assert again.count() == n
+    assert spark_multiset(again) == spark_multiset(jobs.dedupe_normalized_events(spark, sf_small).select(*again.columns))

@@ -10,18 +10,21 @@ from .events import is_failure, is_success, utc_day
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
+    """Distinct non-NULL users and events per UTC day and source."""
     return events.groupBy(utc_day(F.col("t")).alias("day"), "source_producer").agg(
         F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("events")
     )
 
 
 def hourly_event_counts(events: DataFrame) -> DataFrame:
+    """Events per UTC hour, source and event type (NULL type is its own group)."""
     return events.groupBy(utc_hour_start(F.col("t")).alias("hour"), "source_producer", "event_type").agg(
         F.count(F.lit(1)).alias("events")
     )
 
 
 def latency_summary_by_country(events: DataFrame) -> DataFrame:
+    """Count, min, max and mean latency per country and source; NULL stats when no latency."""
     return events.groupBy("country_code", "source_producer").agg(
         F.count("request_latency_ms").alias("n"),
         F.min("request_latency_ms").alias("min_ms"),
@@ -31,6 +34,7 @@ def latency_summary_by_country(events: DataFrame) -> DataFrame:
 
 
 def vpn_share_by_country(events: DataFrame) -> DataFrame:
+    """Events, events with a known VPN flag, VPN events and their share per country and source."""
     agg = events.groupBy("country_code", "source_producer").agg(
         F.count(F.lit(1)).alias("events"),
         F.count("uses_vpn").alias("vpn_known"),
@@ -42,6 +46,7 @@ def vpn_share_by_country(events: DataFrame) -> DataFrame:
 
 
 def session_activity_summary(events: DataFrame) -> DataFrame:
+    """Users, events, first and last time and addresses per source and session id."""
     e = events.where(F.col("session_id").isNotNull())
     return e.groupBy("source_producer", "session_id").agg(
         F.count_distinct("user_id").alias("users"),
@@ -53,6 +58,7 @@ def session_activity_summary(events: DataFrame) -> DataFrame:
 
 
 def user_activity_profile(events: DataFrame) -> DataFrame:
+    """Per user: events, failures, successes, addresses, countries, VPN events, time span."""
     e = events.where(F.col("user_id").isNotNull())
     return e.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),

@@ -25,6 +25,7 @@ EXACT_BELOW = 200
 
 
 def approx_distinct_users_by_country_day(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct users per UTC day and country; exact when the count is small."""
     keyed = events.select(utc_day(F.col("t")).alias("day"), "country_code", "user_id")
     est = keyed.groupBy("day", "country_code").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
     small = est.where(F.col("estimate") < EXACT_BELOW).select("day", "country_code")
@@ -42,6 +43,7 @@ def approx_distinct_users_by_country_day(events: DataFrame, rsd: float = 0.01) -
 
 
 def approx_latency_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate 50th, 95th and 99th percentile latency per source and event type."""
     e = events.where(F.col("request_latency_ms").isNotNull())
     q = F.percentile_approx("request_latency_ms", [0.5, 0.95, 0.99], accuracy)
     agg = e.groupBy("source_producer", "event_type").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

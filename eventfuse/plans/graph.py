@@ -21,6 +21,8 @@ MAX_ROUNDS = 1000
 
 
 def linked_account_groups(events: DataFrame, min_size: int = 2) -> DataFrame:
+    """Accounts in components of at least `min_size` linked by shared fingerprints, with the
+    component's smallest account id as group id and its size."""
     spark = events.sparkSession
     shared_dir(spark)
     edges = (

@@ -73,6 +73,7 @@ def compromise_after_failures(events: DataFrame, min_failures: int = 3, lookback
 
 
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0):
+    """Great-circle distance in km between two points given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
@@ -166,6 +167,7 @@ def top_failed_login_ips(events: DataFrame, k: int = 20) -> DataFrame:
 
 
 def failure_rate_by_auth_method(events: DataFrame) -> DataFrame:
+    """Login attempts, failures and failure rate per source and authentication method."""
     e = events.where(is_failure() | is_success())
     return e.groupBy("source_producer", "auth_method").agg(
         F.count(F.lit(1)).alias("attempts"),

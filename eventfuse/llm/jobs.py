@@ -7,10 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bpe import ByteBpe
+from .hamming import sign_codes, top_k
+from .language import learn_languages, with_language
+from .line_duplicates import removed_by_document
 from .mixing import schedule_mix
+from .near_duplicates import near_duplicate_classes
 from .quality import host_rules
 from .secrets import KINDS, SHAPES, find_secrets
 from .sharding import shard_documents
+from .tables import stored
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +74,64 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_mix(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "finish"
     )
+
+
+def encode_corpus(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests.
+
+    `ranks` is the path of a rank file; the multilingual one in the folder that the environment
+    variable TOKENIZER_DIR names, if left out.
+    """
+    bpe = ByteBpe.load(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ids = F.col("token_ids")
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", bpe.encoder(spark)("text").alias("token_ids"))
+        .select("doc_id", ids, bpe.decoder(spark)(ids).alias("decoded"))
+        .select(
+            "doc_id",
+            F.size(ids).cast("long").alias("n_tokens"),
+            F.sha2(F.array_join(ids.cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those with a known one."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_languages(documents.where(~held_out))
+    found = with_language(documents.select("doc_id", "text"), model)
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+        F.col("language.accepted").alias("accepted"),
+    )
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors by sign bits for every vector whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    coded = stored(vectors.select(F.col("vec_id").alias("id"), sign_codes(F.col("embedding")).alias("code")), "sign-codes")
+    return top_k(coded, coded.where(F.col("id") % 100 == 0), 10)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's near-duplicate class; the document that names the class is kept."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the places of its lines that repeat an earlier line of the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    none = F.array().cast("array<int>")
+    return (
+        documents.select("doc_id")
+        .join(removed_by_document(documents), "doc_id", "left")
+        .select("doc_id", F.coalesce("removed", none).alias("removed_lines"))
+        .withColumn("n_removed", F.size("removed_lines").cast("long"))
+    )

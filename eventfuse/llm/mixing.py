@@ -122,3 +122,23 @@ def schedule_mix(documents: DataFrame, weights=cycled_weights, max_repeats: int
         .repartitionByRange(F.col("finish").asc_nulls_last(), F.col("doc_id"))
         .sortWithinPartitions(F.col("finish").asc_nulls_last(), "doc_id")
     )
+
+
+def mixed_documents(documents: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The mix itself: every document as often as `schedule` takes it, in order of finish time.
+
+    Keeps the columns of `documents`; doc_id must be unique there.
+    """
+    laps = schedule.where("copies > 0").select(
+        F.col("doc_id").alias("_id"),
+        F.posexplode(F.sequence(F.lit(1), F.col("copies"))).alias("_lap", "_copy"),
+        F.try_divide("source_size", "target").alias("_length"),
+        "finish",
+    )
+    due = laps.select("_id", (F.col("finish") + F.col("_lap") * F.col("_length")).alias("_due"))
+    return (
+        documents.join(due, F.col("doc_id") == F.col("_id"))
+        .repartitionByRange("_due", "_id")
+        .sortWithinPartitions("_due", "_id")
+        .select(*(documents[c] for c in documents.columns))
+    )

@@ -24,7 +24,7 @@ from .hashing import mix, slice_hashes, small_slices, text_bytes
 #: The split pattern of the rank files this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Merged pre-tokens that a worker process remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: What may continue white space that began with a space.
 BLANK_START = r"^(?:[\s\pZ\x0b\x1c-\x1f\x{85}]|$)"
 
@@ -79,13 +79,15 @@ class PerfectHash:
         return np.where(pilots < 0, -1 - pilots, self._slots(keys, np.maximum(pilots, 0)))
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of `piece`: joins the neighbouring parts of lowest rank, leftmost first."""
+def merge_bytes(piece: bytes, ranks: dict[bytes, int], pairs: list[list[int]]) -> list[int]:
+    """Token ids of `piece`: joins the neighbouring parts of lowest rank, leftmost first.
+
+    `pairs[a][b]` is the rank of the bytes a and b joined, or -1."""
     n, no_pair = len(piece), -1
     # A part runs from its start to `after` it; `pair` is the rank of a part joined to the next one.
     after, before = list(range(1, n + 2)), list(range(-1, n))
     rank = ranks.get
-    pair = [rank(piece[i : i + 2], no_pair) for i in range(n - 1)] + [no_pair]
+    pair = [pairs[a][b] for a, b in zip(piece, piece[1:], strict=False)] + [no_pair]
     heap = [r * n + i for i, r in enumerate(pair) if r >= 0]
     heapq.heapify(heap)
     pop, push = heapq.heappop, heapq.heappush
@@ -118,6 +120,10 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class ByteBpe:
     """A vocabulary of byte strings, loaded from lines of base64 token and rank."""
 
+    #: Pre-tokens merged before, by vocabulary. Each worker process fills its own from task to
+    #: task; a process remembers those of one vocabulary only.
+    remembered: tuple[int, dict[bytes, bytes]] = (0, {})
+
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
         self.ranks, self.pattern = ranks, pattern
         tokens = pa.array(list(ranks), pa.large_binary())
@@ -125,8 +131,7 @@ class ByteBpe:
         order = np.argsort(slots)
         self.slot_token = tokens.take(pa.array(order))
         self.slot_id = np.fromiter(ranks.values(), np.int32, len(ranks))[order]
-        # Each worker process fills its own copy and keeps it from task to task.
-        self.merged: dict[bytes, bytes] = {}
+        self.pairs = [[ranks.get(bytes((a, b)), -1) for b in range(256)] for a in range(256)]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ByteBpe:
@@ -143,12 +148,19 @@ class ByteBpe:
         data, at = text_bytes(tokens)
         return slice_hashes(data, at[:-1], at[1:])
 
-    def _merge(self, piece: bytes) -> bytes:
-        if (ids := self.merged.get(piece)) is None:
-            if len(self.merged) >= REMEMBERED:
-                self.merged.clear()
-            ids = self.merged[piece] = array("i", merge_bytes(piece, self.ranks)).tobytes()
-        return ids
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        name = hash(frozenset(self.ranks.items())) if not hasattr(self, "_name") else self._name
+        self._name = name
+        if ByteBpe.remembered[0] != name:
+            ByteBpe.remembered = (name, {})
+        known, out = ByteBpe.remembered[1], []
+        for piece in pieces:
+            if (ids := known.get(piece)) is None:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                ids = known[piece] = array("i", merge_bytes(piece, self.ranks, self.pairs)).tobytes()
+            out.append(ids)
+        return out
 
     def encode(self, texts: pa.Array, split) -> pa.Array:
         """Token ids of each text; `split` finds the pre-tokens.
@@ -192,7 +204,7 @@ class ByteBpe:
         slots = self.hash(self._keys(words))
         whole = pc.equal(self.slot_token.take(pa.array(slots)), words).to_numpy(zero_copy_only=False)
         lengths = np.ones(len(words), np.int64)
-        merged = [self._merge(piece) for piece in words.filter(pa.array(~whole)).to_pylist()]
+        merged = self._merge(words.filter(pa.array(~whole)).to_pylist())
         lengths[~whole] = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
         starts = np.cumsum(lengths) - lengths
         ids = np.empty(int(lengths.sum()), np.int32)

@@ -113,7 +113,8 @@ def random_cuts(tested: DataFrame, false_share: float = FALSE_SHARE) -> dict[tup
         counts.setdefault((encoding, size), [0] * GRID)[b] = n
     cuts = {}
     for key, c in counts.items():
-        random = 2 * sum(c[GRID // 2 :])
+        upper = sum(c[GRID // 2 :])
+        random = 2 * (upper + (upper + 1) ** 0.5)  # one standard error more, for classes of few strings
         for b in range(1, GRID // 2 + 1):
             if (above := sum(c[b:])) and 1 - min(above, random * (1 - b / GRID)) / above <= false_share:
                 cuts[key] = b / GRID

@@ -105,7 +105,8 @@ def test_beta_prior_shrinks_small_hosts(spark):
 
 def test_secrets_have_exact_places(spark, empty):
     rng = random.Random(1)
-    token = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=48))
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    tokens = ["".join(rng.choices(letters, k=48)) for _ in range(40)]
     # All credentials here are made up for the test.
     rows = [
         (0, "é😀 Password: 'abcdefghijkl' then token=short and secret = x.y_z-0123456789"),
@@ -113,13 +114,15 @@ def test_secrets_have_exact_places(spark, empty):
         (2, None),
         (3, ""),
         (3, ""),
-        (4, f"see {token} here and communicationcommunication1communication"),
+        (4, " ".join([*tokens, "communicationcommunication1communication"])),
     ]
     got = sorted((r["doc_id"], [(s["kind"], s["start"], s["end"]) for s in r["spans"]]) for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got[0][1] == [("assign", 3, 26), ("assign", 49, len(rows[0][1]))]
     assert [s for s in got[1][1] if s[0] != "random"] == [("access", 0, 20), ("hex", 21, 37)]
     assert [g for g in got[2:5]] == [(2, []), (3, []), (3, [])]
-    assert got[5][1] == [("random", 4, 52)]
+    random_spans = [s for s in got[5][1] if s[0] == "random"]
+    assert len(random_spans) > 30
+    assert {s[1:] for s in random_spans} <= {(49 * i, 49 * i + 48) for i in range(40)}
     assert find_secrets(empty).count() == 0
 
 

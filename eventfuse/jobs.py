@@ -45,9 +45,21 @@ def unrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.unrouted(_raw(spark, data_dir))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """`df` written to `path` and read back."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def normalize_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mixed raw topic normalized into the 19-column canonical event table."""
-    return normalize.normalize_messages(_raw(spark, data_dir))
+    """The mixed raw topic normalized into the 19-column canonical event table.
+
+    Appends the rows to a normalized table, sets the other messages aside with a reason, and
+    returns the table read back.
+    """
+    raw, base = _raw(spark, data_dir), run_dir(spark, "normalize")
+    flows.set_aside(decode.classify_messages(raw, keep=("key", "value")), os.path.join(base, "rejects"))
+    return _written(normalize.normalize_messages(raw), os.path.join(base, "table"))
 
 
 def normalize_without_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +115,20 @@ def avro_encode_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_normalized_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry-framed Avro messages for the normalized topic, one per conforming row."""
+    """Registry-framed Avro messages for the normalized topic, one per conforming row.
+
+    Writes the messages to a topic folder and returns them read back. Rows that break the
+    contract and messages that cannot be normalized are set aside beside it, with reasons.
+    """
     schema_id, text = avro.latest_schema_id(_registry(spark, data_dir))
-    n = normalize.normalize_messages(_raw(spark, data_dir), with_source=True)
+    raw, base = _raw(spark, data_dir), run_dir(spark, "publish")
+    flows.set_aside(decode.classify_messages(raw, keep=("key", "value")), os.path.join(base, "rejects", "messages"))
+    n = normalize.normalize_messages(raw, with_source=True)
+    contract.violating(n).write.parquet(os.path.join(base, "rejects", "contract"))
     rows = contract.conforming(n, keep=("partition", "offset"))
     enc = avro.encode_contract(rows, text, schema_id, keep=("partition", "offset", "source_producer"))
-    return enc.select("partition", "offset", "source_producer", F.lit(None).cast("binary").alias("key"), "value")
+    messages = enc.select("partition", "offset", "source_producer", F.lit(None).cast("binary").alias("key"), "value")
+    return _written(messages, os.path.join(base, "topic"))
 
 
 def avro_decode_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,8 +219,14 @@ def feed_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_feed_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured feed lines turned into keyed JSON messages for the raw topic."""
-    return ingest.feed_messages(_lines(spark, data_dir))
+    """Captured feed lines turned into keyed JSON messages for the raw topic.
+
+    Writes the messages and, beside them, every rejected event line with its reason; returns
+    the messages read back.
+    """
+    lines, base = _lines(spark, data_dir), run_dir(spark, "ingest")
+    ingest.rejected_event_lines(lines).write.parquet(os.path.join(base, "rejects"))
+    return _written(ingest.feed_messages(lines), os.path.join(base, "messages"))
 
 
 def replayed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,8 +293,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- normalized-table profiles --------------------------------------------------------------
 
 def dedupe_normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One normalized row per source and event id, the earliest recorded."""
-    return profile.dedupe_events(normalize.normalize_messages(_raw(spark, data_dir), with_source=True))
+    """One normalized row per source and event id, the earliest recorded, kept as a keyed table."""
+    table = os.path.join(run_dir(spark, "events"), "table")
+    profile.append_new_events(normalize.normalize_messages(_raw(spark, data_dir), with_source=True), table)
+    return spark.read.parquet(table)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

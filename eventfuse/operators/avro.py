@@ -21,7 +21,6 @@ from ..functions import avro_binary
 from ..functions.avro_binary import AvroError, compile_schema, decode_record, encode_record, registry_header
 from ..functions.text import big_endian_int
 from ..schemas import CONTRACT_COLUMNS, CONTRACT_SUBJECT, contract_struct
-from ..sources.tables import collect_small
 
 AVRO_REJECT_REASONS = ("null_value", "bad_header", "unknown_schema", "undecodable")
 
@@ -32,18 +31,14 @@ cloudpickle.register_pickle_by_value(avro_binary)
 
 def registry_schemas(registry: DataFrame) -> dict[int, str]:
     """schema_id -> schema text of every AVRO schema in a registry table (small metadata)."""
-    rows = collect_small(
-        registry.where(F.upper("schema_type") == "AVRO").select("schema_id", "schema_text"), "schema registry"
-    )
+    rows = registry.where(F.upper("schema_type") == "AVRO").select("schema_id", "schema_text").collect()
     return {int(r["schema_id"]): r["schema_text"] for r in rows}
 
 
 def latest_schema_id(registry: DataFrame, subject: str = CONTRACT_SUBJECT) -> tuple[int, str]:
     """(id, text) of the latest version of `subject`."""
-    rows = collect_small(
-        registry.where(F.col("subject") == subject).orderBy(F.desc("version")).select("schema_id", "schema_text").limit(1),
-        "schema registry",
-    )
+    versions = registry.where(F.col("subject") == subject).orderBy(F.desc("version"))
+    rows = versions.select("schema_id", "schema_text").limit(1).collect()
     if not rows:
         raise ValueError(f"subject {subject!r} is not registered")
     return int(rows[0]["schema_id"]), rows[0]["schema_text"]

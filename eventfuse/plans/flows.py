@@ -52,6 +52,14 @@ def publish_feed_lines(
         c.unpersist()
 
 
+def set_aside(classified: DataFrame, rejects_dir: str) -> None:
+    """Append the malformed and unrouted messages of `classified` to `rejects_dir`, with reasons."""
+    classified.where(F.col("reason").isNotNull() | ~F.col("routed")).select(
+        "partition", "offset", "key", "value",
+        F.coalesce(F.col("reason"), F.lit("unrouted")).alias("reason"),
+    ).write.mode("append").parquet(rejects_dir)
+
+
 def publish_normalized(
     raw_topic: DataFrame, registry: DataFrame, normalized_topic_dir: str, rejects_dir: str,
     kafka: dict[str, str] | None = None,
@@ -62,10 +70,7 @@ def publish_normalized(
     schema_id, text = avro.latest_schema_id(registry)
     c = classify_messages(raw_topic, keep=("key", "value", "timestamp")).persist()
     try:
-        c.where(F.col("reason").isNotNull() | ~F.col("routed")).select(
-            "partition", "offset", "key", "value",
-            F.coalesce(F.col("reason"), F.lit("unrouted")).alias("reason"),
-        ).write.mode("append").parquet(os.path.join(rejects_dir, "messages"))
+        set_aside(c, os.path.join(rejects_dir, "messages"))
         decoded = c.where(F.col("reason").isNull()).withColumnRenamed("timestamp", "record_time")
         routed = route_dialects(decoded, keep=("partition", "offset", "record_time"))
         normalized = normalize_routed(routed, keep=("partition", "offset")).persist()
@@ -114,9 +119,13 @@ def feed_to_csv(lines: DataFrame, registry: DataFrame, base_dir: str) -> DataFra
     return export.read_csv(spark, csv_dir)
 
 
-def _commit_offsets(processed: DataFrame, group_id: str, topic: str, offsets_dir: str) -> None:
-    """Append the next offset to read (largest processed offset + 1) per partition."""
-    processed.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+def _commit_offsets(processed: DataFrame, offsets: DataFrame, group_id: str, topic: str, offsets_dir: str) -> None:
+    """Append the next offset to read of every known partition: its largest processed offset
+    plus 1, or where it stood before if it had nothing to process."""
+    before = offsets.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
+    after = processed.select("partition", (F.col("offset") + 1).alias("committed_offset"))
+    known = before.select("partition", "committed_offset").unionByName(after)
+    known.groupBy("partition").agg(F.max("committed_offset").alias("committed_offset")).select(
         F.lit(group_id).alias("group_id"),
         F.lit(topic).alias("topic"),
         "partition",
@@ -141,7 +150,7 @@ def resume_normalizer(
     pending = pending_messages(raw_topic, offsets, group_id, RAW_TOPIC).persist()
     try:
         normalize_messages(pending, with_source=True).write.mode("append").parquet(out_dir)
-        _commit_offsets(pending, group_id, RAW_TOPIC, offsets_dir)
+        _commit_offsets(pending, offsets, group_id, RAW_TOPIC, offsets_dir)
     finally:
         pending.unpersist()
 
@@ -157,6 +166,6 @@ def resume_exporter(
     pending = pending_messages(normalized_topic, offsets, group_id, NORMALIZED_TOPIC).persist()
     try:
         export_topic_csv(pending, registry, csv_dir, rejects_dir)
-        _commit_offsets(pending, group_id, NORMALIZED_TOPIC, offsets_dir)
+        _commit_offsets(pending, offsets, group_id, NORMALIZED_TOPIC, offsets_dir)
     finally:
         pending.unpersist()

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
-MAX_ROUNDS = 1000
-
 
 def linked_account_groups(events: DataFrame, min_size: int = 2) -> DataFrame:
     """Accounts in components of at least `min_size` linked by shared fingerprints, with the
@@ -34,7 +32,7 @@ def linked_account_groups(events: DataFrame, min_size: int = 2) -> DataFrame:
         .checkpoint()
     )
     labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
-    for i in range(MAX_ROUNDS):
+    while True:
         fp_label = edges.join(labels, "user_id").groupBy("fp").agg(F.min("label").alias("label"))
         new = (
             edges.join(fp_label, "fp")
@@ -60,8 +58,6 @@ def linked_account_groups(events: DataFrame, min_size: int = 2) -> DataFrame:
         labels = new.select("user_id", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("fingerprint groups did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes, "label")

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from ..schemas import ENVELOPE_SCHEMA, FEED_LINE_SCHEMA
 
-# Largest schema registry or offsets table that jobs read into the driver as metadata.
-METADATA_ROW_LIMIT = 100_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table `name` in a data folder holding one `<name>.parquet` per table."""
@@ -88,7 +85,7 @@ def read_topic_stream(
     offset ranges itself, a folder of files is repartitioned.
     """
     if kafka:
-        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", **kafka}
+        opts = {"startingOffsets": "earliest", **kafka}
         if min_partitions:
             opts.setdefault("minPartitions", str(min_partitions))
         return spark.readStream.format("kafka").options(**opts).load()
@@ -131,22 +128,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch_once(spark: SparkSession, path: str, write) -> bool:
-    """Run `write(path, mode)` unless an earlier attempt already committed `path`.
+def write_batch(path: str, write) -> None:
+    """Run `write(path, mode)` for one micro-batch's own folder.
 
-    Used for per-batch output of streaming jobs: a replayed batch covers the same input, so
-    output that carries a `_SUCCESS` marker is kept as it is and nothing is deleted. Returns
-    whether it wrote.
+    A replayed batch covers the same input, so it replaces whatever an earlier attempt left in
+    the folder, finished or not.
     """
-    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
-        return False
-    write(path, "append")
-    return True
-
-
-def collect_small(df: DataFrame, what: str, limit: int = METADATA_ROW_LIMIT) -> list:
-    """Rows of a metadata table that is bounded by design, refusing anything larger."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is expected to be small metadata")
-    return rows
+    write(path, "overwrite")

@@ -25,7 +25,7 @@ from ..operators.decode import classify_messages
 from ..operators.normalize import normalize_messages
 from ..plans.events import is_failure
 from ..schemas import DIALECTS
-from ..sources.tables import path_exists, write_batch_once
+from ..sources.tables import path_exists, write_batch
 
 
 def run_available(writer, name: str | None = None) -> StreamingQuery:
@@ -108,9 +108,9 @@ def ingest_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> "DataS
             rejects = c.where(F.col("outcome").isin("invalid_utf8", "invalid_json", "not_object")).select(
                 "line_id", "feed", F.col("outcome").alias("reason"), "line"
             )
-            write_batch_once(spark, os.path.join(out_dir, "messages", f"batch_id={batch_id}"),
+            write_batch(os.path.join(out_dir, "messages", f"batch_id={batch_id}"),
                              lambda path, mode: msgs.write.mode(mode).parquet(path))
-            write_batch_once(spark, os.path.join(out_dir, "rejects", f"batch_id={batch_id}"),
+            write_batch(os.path.join(out_dir, "rejects", f"batch_id={batch_id}"),
                              lambda path, mode: rejects.write.mode(mode).parquet(path))
         finally:
             c.unpersist()
@@ -127,7 +127,7 @@ def export_stream(
     """Writer that decodes the normalized topic and exports each micro-batch as CSV.
 
     With `rejects_dir`, each batch's undecodable messages are set aside there with their
-    reason (written once per batch id, like the export).
+    reason (in a folder per batch id, like the export).
     """
     classified = avro.classify_avro(messages, registry, keep=("partition", "offset"))
     export_batch = batch_exporter(out_dir, keep)
@@ -138,7 +138,7 @@ def export_stream(
             export_batch(batch.where(F.col("reason").isNull()).drop("partition", "offset", "schema_id", "reason"), batch_id)
             if rejects_dir is not None:
                 rejects = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-                write_batch_once(batch.sparkSession, os.path.join(rejects_dir, f"batch_id={batch_id}"),
+                write_batch(os.path.join(rejects_dir, f"batch_id={batch_id}"),
                                  lambda path, mode: rejects.write.mode(mode).parquet(path))
         finally:
             batch.unpersist()
@@ -158,8 +158,8 @@ def dedupe_stream(messages: DataFrame, out_dir: str, checkpoint_dir: str) -> "Da
     copy per message, compares it with the current rows of earlier batches restricted to the
     batch's record days (the `day` partitioning prunes the lookup), and writes both parts
     under its batch id. The sink is therefore also
-    the checkpointed state of the messages seen so far. Each batch writes its folders once;
-    a replayed batch keeps what an earlier attempt committed.
+    the checkpointed state of the messages seen so far. A replayed batch
+    replaces the folders that an earlier attempt wrote.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -192,9 +192,9 @@ def dedupe_stream(messages: DataFrame, out_dir: str, checkpoint_dir: str) -> "Da
             if retract is None:
                 retract = spark.createDataFrame([], "`partition` int, `offset` bigint")
             # Retractions first: if a replay finds the rows committed, both parts are complete.
-            write_batch_once(spark, os.path.join(gone_dir, f"batch_id={batch_id}"),
+            write_batch(os.path.join(gone_dir, f"batch_id={batch_id}"),
                              lambda path, mode: retract.write.mode(mode).parquet(path))
-            write_batch_once(spark, os.path.join(rows_dir, f"batch_id={batch_id}"),
+            write_batch(os.path.join(rows_dir, f"batch_id={batch_id}"),
                              lambda path, mode: fresh.write.mode(mode).partitionBy("day").parquet(path))
         finally:
             firsts.unpersist()

@@ -24,7 +24,7 @@ from .hashing import mix, slice_hashes, small_slices, text_bytes
 #: The split pattern of the rank files this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Merged pre-tokens that a worker process remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 #: What may continue white space that began with a space.
 BLANK_START = r"^(?:[\s\pZ\x0b\x1c-\x1f\x{85}]|$)"
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
@@ -24,6 +24,8 @@ from .tables import stored
 SIMILARITY = 0.8
 #: Word frequencies are kept by hash in this many counters, cut into this many rows.
 COUNTERS, PIECES = 1 << 20, 256
+#: A word that occurs this often is common: lines that share it are first compared with the earliest one.
+COMMON = 64
 NEWLINE = 10
 
 
@@ -83,7 +85,10 @@ def prefix_length(n: np.ndarray) -> np.ndarray:
 
 
 def line_table(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """One row per line with words: doc_id, line, set (hash of its words), n, bits and prefix."""
+    """One row per line with words: doc_id, line, set (hash of its words), n, bits, prefix and `common`.
+
+    `common` counts the prefix words, always its last ones, that occur `COMMON` times or more.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(frequency)
 
     def run(batches):
@@ -95,14 +100,15 @@ def line_table(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
                 n = np.diff(ends)
                 full = np.flatnonzero(n)
                 starts = ends[:-1][full]
-                sets, bits = np.zeros((2, len(full)), np.uint64)
+                many = prefix_length(n[full])
+                stops = np.cumsum(many)
+                prefix = tokens[np.repeat(starts - stops + many, many) + np.arange(many.sum())]
+                often = shared.value[(prefix % np.uint64(COUNTERS)).astype(np.int64)] >= COMMON
+                sets, bits, common = np.zeros((3, len(full)), np.uint64)
                 if len(full):
                     sets = mix(np.add.reduceat(mix(tokens ^ np.uint64(BASE)), starts))
                     bits = np.bitwise_xor.reduceat(np.uint64(1) << (tokens >> np.uint64(58)), starts)
-                many = prefix_length(n[full])
-                stops = np.cumsum(many)
-                inner = np.arange(many.sum()) - np.repeat(stops - many, many)
-                prefix = tokens[np.repeat(starts, many) + inner].astype(np.uint32).view(np.int32)
+                    common = np.add.reduceat(often.astype(np.int64), stops - many)
                 text = np.repeat(np.arange(len(texts)), counts)
                 line = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 yield pa.RecordBatch.from_arrays(
@@ -112,65 +118,93 @@ def line_table(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
                         pa.array(sets.view(np.int64)),
                         pa.array(n[full].astype(np.int32)),
                         pa.array(bits.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], stops]).astype(np.int32)), pa.array(prefix)),
+                        pa.array(common.astype(np.int32)),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.concatenate([[0], stops]).astype(np.int32)), pa.array(prefix.astype(np.uint32).view(np.int32))
+                        ),
                     ],
-                    ["doc_id", "line", "set", "n", "bits", "prefix"],
+                    ["doc_id", "line", "set", "n", "bits", "common", "prefix"],
                 )
                 at += len(texts)
 
-    schema = "doc_id long, line int, set long, n int, bits long, prefix array<int>"
+    schema = "doc_id long, line int, set long, n int, bits long, common int, prefix array<int>"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _place(side: str) -> Column:
+    return F.struct(F.col(f"{side}.doc_id").alias("doc_id"), F.col(f"{side}.line").alias("line"))
+
+
+def _may_be_alike() -> Column:
+    """Filters on entries `a` and `b` that share a word; `left` counts the words from that one on."""
+    total = F.col("a.n") + F.col("b.n")
+    need = F.ceil(F.lit(SIMILARITY / (1 + SIMILARITY)) * total - 1e-9)
+    near_length = F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n") - 1e-9
+    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    return near_length & (F.least(F.abs("a.left"), "b.left") >= need) & (differ <= total - 2 * need)
+
+
+def head_pairs(sets: DataFrame) -> DataFrame:
+    """Candidate pairs (`a` before `b`) of each line with the earliest line that shares a common word.
+
+    Lines of very different lengths are never alike, so each range of lengths has its own earliest line.
+    """
+    entry = ["doc_id", "line", "n", "bits", "left"]
+    words = sets.where("common > 0").select("*", F.size("prefix").alias("size"), F.posexplode("prefix").alias("pos", "word"))
+    span = F.floor(F.log(F.col("n")) / F.log(F.lit(1 / SIMILARITY))).alias("span")
+    entries = words.where("pos >= size - common").withColumn("left", F.col("n") - F.col("pos")).select("word", span, *entry)
+    heads = entries.groupBy("word", "span").agg(F.min(F.struct(*entry)).alias("head")).select("word", "span", "head.*")
+    a, b = heads.alias("a"), entries.alias("b")
+    met = (F.col("a.word") == F.col("b.word")) & (F.col("a.span") == F.col("b.span")) & (_place("a") < _place("b"))
+    return a.join(b, met & _may_be_alike()).select(_place("a").alias("a"), _place("b").alias("b")).distinct()
+
+
 def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of different word sets (`a`, `b`) that pass all filters; `sets`: set, n, bits, prefix."""
-    entries = sets.select("set", "n", "bits", F.posexplode("prefix").alias("pos", "word"))
+    """Pairs of different word sets (`a` before `b`) that pass all filters, for each `b` not yet `settled`."""
+    words = sets.select("*", F.posexplode("prefix").alias("pos", "word"))
+    # A minus sign marks settled lines. Both sides of the join then have the same columns, so that the
+    # entries are shuffled once.
+    left = F.when(F.col("settled"), F.col("pos") - F.col("n")).otherwise(F.col("n") - F.col("pos"))
+    entries = words.select("doc_id", "line", "n", "bits", left.alias("left"), "word")
     a, b = entries.alias("a"), entries.alias("b")
-    need = F.ceil(F.lit(SIMILARITY / (1 + SIMILARITY)) * (F.col("a.n") + F.col("b.n")) - 1e-9)
-    shorter = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.set") < F.col("b.set")))
-    left = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
-    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    return (
-        a.join(
-            b,
-            (F.col("a.word") == F.col("b.word"))
-            & shorter
-            & (F.col("a.n") >= SIMILARITY * F.col("b.n") - 1e-9)
-            & (left >= need)
-            & (differ <= F.col("a.n") + F.col("b.n") - 2 * need),
-        )
-        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
-        .distinct()
-    )
+    met = (F.col("a.word") == F.col("b.word")) & (_place("a") < _place("b"))
+    return a.join(b, met & _may_be_alike()).select(_place("a").alias("a"), _place("b").alias("b")).distinct()
 
 
-def _set_words(batches):
+def _line_words(batches):
     frequency = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         at = 0
         for texts in small_slices(batch.column("text")):
             data, bounds, counts = split_lines(texts)
             tokens, ends = word_sets(data, bounds, frequency)
-            first = np.cumsum(counts) - counts
-            rows = batch.column("lines").slice(at, len(texts)).to_pylist()
-            line = np.array([first[i] + r["line"] for i, wanted in enumerate(rows) for r in wanted], np.int64)
-            sets = [r["set"] for wanted in rows for r in wanted]
-            lists = [tokens[ends[x] : ends[x + 1]].view(np.int64) for x in line]
-            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.int64()), pa.array(lists, pa.list_(pa.int64()))], ["set", "words"])
+            wanted = batch.column("lines").slice(at, len(texts))
+            text = np.repeat(np.arange(len(texts)), wanted.value_lengths().to_numpy())
+            line = wanted.flatten()
+            row = (np.cumsum(counts) - counts)[text] + line.to_numpy()
+            many = ends[row + 1] - ends[row]
+            stops = np.cumsum(many)
+            inner = np.repeat(ends[row] - stops + many, many) + np.arange(many.sum())
+            offsets = pa.array(np.concatenate([[0], stops]).astype(np.int32))
+            lists = pa.ListArray.from_arrays(offsets, pa.array(tokens[inner].view(np.int64)))
+            ids = batch.column("doc_id").slice(at, len(texts)).take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([ids, line, lists], ["doc_id", "line", "words"])
             at += len(texts)
 
 
-def similar_sets(pairs: DataFrame, firsts: DataFrame, documents: DataFrame) -> DataFrame:
-    """The `pairs` whose words, read from the texts again, really are alike."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    places = firsts.join(wanted, "set", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("line", "set")).alias("lines"))
-    sets = stored(
-        documents.select("doc_id", "text").join(places, "doc_id").select("text", "lines").mapInArrow(_set_words, "set long, words array<long>"),
+def lines_with_match(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """`doc_id` and `line` of every `b` of `pairs` that really is like its `a`, by the words of both texts."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("end")).select("end.*")
+    # Stored, so that the planner knows its size and moves the texts only where it is large.
+    places = stored(ends.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "line-places")
+    words = stored(
+        documents.select("doc_id", "text").join(places, "doc_id").select("doc_id", "text", "lines").mapInArrow(_line_words, "doc_id long, line int, words array<long>"),
         "line-words",
     )
-    of = lambda end: sets.select(F.col("set").alias(end), F.col("words").alias(f"_{end}"))
+    of = lambda end: words.select(F.struct("doc_id", "line").alias(end), F.col("words").alias(f"_{end}"))
     both = F.size(F.array_intersect("_a", "_b"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(both >= SIMILARITY * (F.size("_a") + F.size("_b") - both) - 1e-9).select("a", "b")
+    alike = both >= SIMILARITY * (F.size("_a") + F.size("_b") - both) - 1e-9
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(alike).select("b.*").distinct()
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -178,21 +212,22 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     A line goes if any line before it, by doc_id and then by place, is alike. Lines without words
     are never alike. doc_id is unique; NULL and empty texts have no lines to remove.
+
+    One earlier match is enough, so lines that share a common word are first compared with the earliest
+    of them alone. That settles nearly all of a large group of like lines; only the others are
+    compared with every candidate.
     """
     lines = stored(line_table(documents, word_frequencies(documents)), "lines")
-    firsts = lines.groupBy("set").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix")
-    )
-    firsts = stored(firsts, "line-sets")
-    pairs = stored(candidate_pairs(firsts), "line-pairs")
-    place = firsts.select("set", "first.doc_id", "first.line")
-    alike = similar_sets(pairs, place, documents)
-    start = firsts.select(F.col("set").alias("b"), "first")
-    earlier = alike.union(alike.select("b", "a")).join(start, "b").groupBy(F.col("a").alias("set")).agg(F.min("first").alias("other"))
-    earliest = firsts.select("set", "first").join(earlier, "set", "left").select("set", F.least("first", "other").alias("earliest"))
-    return (
-        lines.select("doc_id", "line", "set").join(earliest, "set").where(F.struct("doc_id", "line") > F.col("earliest")).select("doc_id", "line")
-    )
+    first = F.min(F.struct("doc_id", "line", "n", "bits", "common", "prefix"))
+    sets = stored(lines.groupBy("set").agg(first.alias("first")).select("set", "first.*"), "line-sets")
+    place = ["doc_id", "line"]
+    settled = stored(lines_with_match(stored(head_pairs(sets), "line-heads"), documents), "settled-lines")
+    marked = sets.join(settled.withColumn("settled", F.lit(True)), place, "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    others = lines_with_match(stored(candidate_pairs(marked), "line-pairs"), documents)
+    matched = settled.union(others).withColumn("matched", F.lit(True))
+    firsts = sets.select("set", *place).join(matched, place, "left").select("set", F.struct(*place).alias("first"), "matched")
+    gone = F.col("matched").isNotNull() | (F.struct(*place) > F.col("first"))
+    return lines.select(*place, "set").join(firsts, "set").where(gone).select(*place)
 
 
 def removed_by_document(documents: DataFrame) -> DataFrame:

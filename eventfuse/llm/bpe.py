@@ -25,6 +25,8 @@ from .hashing import mix, slice_hashes, small_slices, text_bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Merged pre-tokens that a worker process remembers before it starts afresh.
 REMEMBERED = 200_000
+#: Bytes of text encoded at once: the distinct pre-tokens among them are looked up once.
+SLICE = 4 << 20
 #: What may continue white space that began with a space.
 BLANK_START = r"^(?:[\s\pZ\x0b\x1c-\x1f\x{85}]|$)"
 
@@ -228,7 +230,7 @@ class ByteBpe:
             bpe = shared.value
             split = regex.compile(bpe.pattern).findall
             for texts in batches:
-                out = [bpe.encode(part, split) for part in small_slices(texts)]
+                out = [bpe.encode(part, split) for part in small_slices(texts, SLICE)]
                 yield pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
         return arrow_udf(run, "array<int>", ArrowUDFType.SCALAR_ITER)

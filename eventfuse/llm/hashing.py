@@ -16,11 +16,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: The powers computed last for each base, up to this many.
+_POWERS: dict[int, np.ndarray] = {}
+KEPT_POWERS = 1 << 19
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n - 1), modulo 2**64."""
-    out = np.full(max(n, 1), base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    out = _POWERS.get(base)
+    if out is None or len(out) < n:
+        out = np.full(max(n, KEPT_POWERS), base, np.uint64)
+        out[0] = 1
+        np.multiply.accumulate(out, out=out)
+        if n <= KEPT_POWERS:
+            _POWERS[base] = out
+    return out[:n]
 
 
 def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -39,8 +49,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[at[0] : at[-1]], at - at[0]
 
 
-def small_slices(texts: pa.Array, most: int = 4 << 20):
-    """Cut an Arrow array into runs of about `most` bytes; a longer text stands alone."""
+def small_slices(texts: pa.Array, most: int = 1 << 18):
+    """Cut an Arrow array into runs of about `most` bytes, which work arrays of 8 bytes for each still fit
+    the processor's cache; a longer text stands alone."""
     sizes = np.cumsum(np.diff(text_bytes(texts)[1]))
     start = 0
     while start < len(texts):

@@ -66,17 +66,30 @@ def word_frequencies(texts: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(pieces[i], np.int64) for i in range(PIECES)]) if pieces else np.zeros(COUNTERS, np.int64)
 
 
-def word_sets(data: np.ndarray, bounds: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of each line from rare to frequent, as hashes, and their bounds by line."""
+def frequency_classes(frequency: np.ndarray) -> np.ndarray:
+    """Each counter's frequency in steps of a quarter of a doubling, as one byte; powers of two start a step."""
+    return np.floor(4 * np.log2(np.maximum(frequency, 1))).astype(np.uint8)
+
+
+def word_sets(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of each line from rare to frequent, as hashes, their bounds by line, and their classes."""
     hashed, at = words(data, bounds)
-    line = np.repeat(np.arange(len(bounds) - 1), np.diff(at))
-    # One sortable number: line, then frequency class, then word.
-    rank = frequency[(hashed % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-    order = np.lexsort((hashed, rank, line))
-    hashed, line = hashed[order], line[order]
+    line = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(at))
+    rank = classes[(hashed % np.uint64(COUNTERS)).astype(np.int64)]
+    # One sortable number: line, then frequency class, then as much of the hash as fits.
+    room = np.uint64(56 - len(bounds).bit_length())
+    key = (((line << np.uint64(8)) | rank) << room) | (hashed >> (np.uint64(64) - room))
+    order = np.argsort(key)
+    key, sorted_hashes = key[order], hashed[order]
     new = np.ones(len(hashed), bool)
-    new[1:] = (hashed[1:] != hashed[:-1]) | (line[1:] != line[:-1])
-    return hashed[new], np.searchsorted(line[new], np.arange(len(bounds)))
+    new[1:] = key[1:] != key[:-1]
+    if np.any(~new[1:] & (sorted_hashes[1:] != sorted_hashes[:-1])):
+        # Two words agree in all that fits: sort by the whole hash.
+        order = np.lexsort((hashed, rank, line))
+        sorted_hashes = hashed[order]
+        new[1:] = (sorted_hashes[1:] != sorted_hashes[:-1]) | (line[order][1:] != line[order][:-1])
+    kept = order[new]
+    return sorted_hashes[new], np.searchsorted(line[kept], np.arange(len(bounds), dtype=np.uint64)), rank[kept]
 
 
 def prefix_length(n: np.ndarray) -> np.ndarray:
@@ -89,21 +102,22 @@ def line_table(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
 
     `common` counts the prefix words, always its last ones, that occur `COMMON` times or more.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(frequency)
+    shared = documents.sparkSession.sparkContext.broadcast(frequency_classes(frequency))
+    common_class = frequency_classes(np.array([COMMON]))[0]
 
     def run(batches):
         for batch in batches:
             at = 0
             for texts in small_slices(batch.column("text")):
                 data, bounds, counts = split_lines(texts)
-                tokens, ends = word_sets(data, bounds, shared.value)
+                tokens, ends, rank = word_sets(data, bounds, shared.value)
                 n = np.diff(ends)
                 full = np.flatnonzero(n)
                 starts = ends[:-1][full]
                 many = prefix_length(n[full])
                 stops = np.cumsum(many)
-                prefix = tokens[np.repeat(starts - stops + many, many) + np.arange(many.sum())]
-                often = shared.value[(prefix % np.uint64(COUNTERS)).astype(np.int64)] >= COMMON
+                inner = np.repeat(starts - stops + many, many) + np.arange(many.sum())
+                prefix, often = tokens[inner], rank[inner] >= common_class
                 sets, bits, common = np.zeros((3, len(full)), np.uint64)
                 if len(full):
                     sets = mix(np.add.reduceat(mix(tokens ^ np.uint64(BASE)), starts))
@@ -172,21 +186,21 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
 
 
 def _line_words(batches):
-    frequency = np.zeros(COUNTERS, np.int64)
+    classes = np.zeros(COUNTERS, np.uint8)
     for batch in batches:
         at = 0
         for texts in small_slices(batch.column("text")):
             data, bounds, counts = split_lines(texts)
-            tokens, ends = word_sets(data, bounds, frequency)
             wanted = batch.column("lines").slice(at, len(texts))
             text = np.repeat(np.arange(len(texts)), wanted.value_lengths().to_numpy())
             line = wanted.flatten()
             row = (np.cumsum(counts) - counts)[text] + line.to_numpy()
-            many = ends[row + 1] - ends[row]
-            stops = np.cumsum(many)
-            inner = np.repeat(ends[row] - stops + many, many) + np.arange(many.sum())
-            offsets = pa.array(np.concatenate([[0], stops]).astype(np.int32))
-            lists = pa.ListArray.from_arrays(offsets, pa.array(tokens[inner].view(np.int64)))
+            # The wanted lines alone, one after another.
+            sizes = bounds[row + 1] - bounds[row]
+            stops = np.cumsum(sizes)
+            data = data[np.repeat(bounds[row] - stops + sizes, sizes) + np.arange(sizes.sum())]
+            tokens, ends, _ = word_sets(data, np.concatenate([[0], stops]), classes)
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens.view(np.int64)))
             ids = batch.column("doc_id").slice(at, len(texts)).take(pa.array(text))
             yield pa.RecordBatch.from_arrays([ids, line, lists], ["doc_id", "line", "words"])
             at += len(texts)
@@ -218,16 +232,16 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     compared with every candidate.
     """
     lines = stored(line_table(documents, word_frequencies(documents)), "lines")
-    first = F.min(F.struct("doc_id", "line", "n", "bits", "common", "prefix"))
-    sets = stored(lines.groupBy("set").agg(first.alias("first")).select("set", "first.*"), "line-sets")
+    first = F.min(F.struct("doc_id", "line", "n", "bits", "common", "prefix")).alias("first")
+    sets = stored(lines.groupBy("set").agg(first, F.count("*").alias("copies")).select("set", "copies", "first.*"), "line-sets")
     place = ["doc_id", "line"]
     settled = stored(lines_with_match(stored(head_pairs(sets), "line-heads"), documents), "settled-lines")
     marked = sets.join(settled.withColumn("settled", F.lit(True)), place, "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
     others = lines_with_match(stored(candidate_pairs(marked), "line-pairs"), documents)
-    matched = settled.union(others).withColumn("matched", F.lit(True))
-    firsts = sets.select("set", *place).join(matched, place, "left").select("set", F.struct(*place).alias("first"), "matched")
-    gone = F.col("matched").isNotNull() | (F.struct(*place) > F.col("first"))
-    return lines.select(*place, "set").join(firsts, "set").where(gone).select(*place)
+    # Those two hold first lines of their set only; every later copy goes as well.
+    firsts = sets.where("copies > 1").select("set", F.struct(*place).alias("first"))
+    copies = lines.select(*place, "set").join(firsts, "set").where(F.struct(*place) > F.col("first"))
+    return settled.union(others).union(copies.select(*place))
 
 
 def removed_by_document(documents: DataFrame) -> DataFrame:

@@ -95,19 +95,25 @@ def well_typed_sql(member: str, kind: str, typ: str) -> str:
     return f"({member} IS NULL OR {kind} = 'VOID' OR {ok})"
 
 
-def truthy_text_sql(member: str) -> str:
-    """SQL text: the text of the member in column `member` if it is truthy, else NULL.
+def truthy_text_sql(member: str, name: str, text: str) -> str:
+    """SQL text: the text of the member `name`, held in column `member`, of the JSON object in
+    column `text` if it is truthy, else NULL.
 
     Falsy values are JSON null, '', numeric zero, false, [] and {}. A string gives its text,
-    any other value its JSON text.
+    any other value its JSON text: numbers as written, arrays and objects without white space and in
+    their own order.
     """
+    written = f"get_json_object({text}, '$.{name}')"
+    # With one place that can hold the member, its digits are taken from there.
+    digits = f"""regexp_extract_all({text}, '"{name}"[ \\\\t\\\\r\\\\n]*:[ \\\\t\\\\r\\\\n]*(-?[0-9][0-9.eE+-]*)', 1)"""
+    number = f"CASE WHEN size({digits}) = 1 AND try_cast({digits}[0] AS double) = try_variant_get({member}, '$', 'double') THEN {digits}[0] ELSE {written} END"
     kind = f"regexp_extract(schema_of_variant({member}), '^([A-Z]+)', 1)"
     return (
         f"CASE {kind} "
         f"WHEN 'VOID' THEN NULL "
         f"WHEN 'STRING' THEN nullif(try_variant_get({member}, '$', 'string'), '') "
         f"WHEN 'BOOLEAN' THEN CASE WHEN try_variant_get({member}, '$', 'boolean') THEN to_json({member}) END "
-        f"WHEN 'ARRAY' THEN nullif(to_json({member}), '[]') "
-        f"WHEN 'OBJECT' THEN nullif(to_json({member}), '{{}}') "
-        f"ELSE CASE WHEN try_variant_get({member}, '$', 'double') = 0 THEN NULL ELSE to_json({member}) END END"
+        f"WHEN 'ARRAY' THEN nullif({written}, '[]') "
+        f"WHEN 'OBJECT' THEN nullif({written}, '{{}}') "
+        f"ELSE CASE WHEN try_variant_get({member}, '$', 'double') = 0 THEN NULL ELSE {number} END END"
     )

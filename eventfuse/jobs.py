@@ -238,10 +238,11 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed ingest as a checkpointed stream over captured lines; the messages read back."""
     base = run_dir(spark, "stream-ingest")
     src = read_feed_lines_stream(spark, os.path.join(data_dir, "feed_lines.parquet"), min_partitions=_par(spark))
-    streams.run_available(streams.ingest_stream(src, os.path.join(base, "out"), os.path.join(base, "checkpoint")))
-    return spark.read.schema("line_id bigint, feed string, key binary, value binary").parquet(
-        os.path.join(base, "out", "messages")
-    ).select("line_id", "feed", "key", "value")
+    out = os.path.join(base, "messages")
+    streams.run_available(streams.ingest_stream(src, out, os.path.join(base, "checkpoints", "messages")))
+    rejects = streams.ingest_rejects_stream(src, os.path.join(base, "rejects"), os.path.join(base, "checkpoints", "rejects"))
+    streams.run_available(rejects)
+    return spark.read.parquet(out).select("line_id", "feed", "key", "value")
 
 
 def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,6 +431,22 @@ def stream_normalize_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_normalized_sink(spark, out)
 
 
+def stream_publish_normalized_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalization and Avro publishing as a checkpointed stream over the raw topic, with
+    everything left out set aside; the published messages read back."""
+    src = read_topic_stream(spark, os.path.join(data_dir, "raw_messages.parquet"), min_partitions=_par(spark))
+    out = streams.publish_available(src, _registry(spark, data_dir), run_dir(spark, "stream-publish"))
+    return spark.read.parquet(out).select("partition", "offset", "source_producer", "key", "value")
+
+
+def stream_feed_to_csv_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines through ingest, Avro publishing and CSV export, each a continuous job that
+    follows the one before it; the CSV records read back."""
+    src = read_feed_lines_stream(spark, os.path.join(data_dir, "feed_lines.parquet"), min_partitions=_par(spark))
+    out = streams.feed_to_csv_available(src, _registry(spark, data_dir), run_dir(spark, "stream-feed-to-csv"))
+    return export.read_csv(spark, out)
+
+
 def stream_event_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute event counts per type on the normalized stream under a one-hour watermark."""
     base = run_dir(spark, "stream-event-counts")

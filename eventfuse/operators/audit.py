@@ -27,11 +27,11 @@ def audit_deliveries(
     names = list(dict.fromkeys([*event_fields, *user_fields]))
     staged = messages.select(
         "partition", "offset", "key", F.col("value").isNull().alias("_null"),
-        J.parse_single_json(utf8_text(F.col("value"))).alias("_json"),
-    ).withColumn("_obj", J.members(F.col("_json"), names))
+        utf8_text(F.col("value")).alias("_text"),
+    ).withColumn("_json", J.parse_single_json(F.col("_text"))).withColumn("_obj", J.members(F.col("_json"), names))
 
     def first_truthy(fields):
-        return "coalesce(" + ", ".join(J.truthy_text_sql(f"_obj.`{f}`") for f in fields) + ", '')"
+        return "coalesce(" + ", ".join(J.truthy_text_sql(f"_obj.`{f}`", f, "_text") for f in fields) + ", '')"
 
     key_text = "coalesce(cast(key AS string), '')"
     return staged.selectExpr(

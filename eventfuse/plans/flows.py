@@ -21,11 +21,9 @@ from ..operators.normalize import normalize_routed, route_dialects
 from ..schemas import NORMALIZED_TOPIC, RAW_TOPIC
 from ..sources.tables import read_topic, write_topic
 
-RAW_PARTITIONS = 6
-
 
 def publish_feed_lines(
-    lines: DataFrame, raw_topic_dir: str, rejects_dir: str, partitions: int = RAW_PARTITIONS,
+    lines: DataFrame, raw_topic_dir: str, rejects_dir: str, partitions: int = ingest.RAW_PARTITIONS,
     kafka: dict[str, str] | None = None,
 ) -> None:
     """Write the messages of feed lines to a raw topic folder (or, with `kafka` producer
@@ -35,16 +33,7 @@ def publish_feed_lines(
     c = ingest.classify_lines(lines, keep=("captured_at",)).persist()
     try:
         msgs = c.where(F.col("outcome") == "message")
-        envelopes = msgs.select(
-            "key",
-            "value",
-            F.lit(RAW_TOPIC).alias("topic"),
-            F.pmod(F.hash("key"), F.lit(partitions)).alias("partition"),
-            F.col("line_id").alias("offset"),
-            F.col("captured_at").alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
-        write_topic(envelopes, raw_topic_dir, kafka=kafka)
+        write_topic(ingest.topic_envelopes(msgs, partitions), raw_topic_dir, kafka=kafka)
         c.where(F.col("outcome").isin("invalid_utf8", "invalid_json", "not_object")).select(
             "line_id", "feed", F.col("outcome").alias("reason"), "line"
         ).write.mode("append").parquet(rejects_dir)

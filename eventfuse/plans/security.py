@@ -45,30 +45,32 @@ def compromise_after_failures(events: DataFrame, min_failures: int = 3, lookback
     Events are bucketed by lookback-sized time slots; each failure is also copied into the
     next slot, so a success sees every failure of its lookback inside its own (user, slot)
     partition and no user's history is ever handled by one task.
+
+    Both counts are running sums. A failure adds 1 at its time and takes it back when the lookback has
+    passed; for addresses, at the next failure from the same address if that is sooner.
     """
     e = events.where(F.col("user_id").isNotNull() & (is_failure() | is_success()))
-    slot = time_bucket(F.col("t"), lookback_seconds)
-    fail = is_failure().cast("int")
+    slot, us = time_bucket(F.col("t"), lookback_seconds), F.unix_micros("t")
     slots = F.when(is_failure(), F.array(slot, slot + 1)).otherwise(F.array(slot))
-    rows = e.select("user_id", "t", "ip_address", fail.alias("_fail"), "partition", "offset", F.explode(slots).alias("_slot"))
-    us = F.unix_micros("t")
-    w = (
-        Window.partitionBy("user_id", "_slot")
-        .orderBy(us)
-        .rangeBetween(-lookback_seconds * 1_000_000, -1)
+    rows = e.select("user_id", "t", us.alias("_at"), "ip_address", is_failure().alias("_fail"), "partition", "offset", F.explode(slots).alias("_slot"))
+    # One shuffle serves both windows.
+    rows = rows.repartition("user_id", "_slot")
+    again = F.lead("_at").over(Window.partitionBy("user_id", "_slot", "_fail", "ip_address").orderBy("_at"))
+    end = F.col("_at") + lookback_seconds * 1_000_000
+    known = F.col("ip_address").isNotNull().cast("int")
+
+    def step(at, failures, ips):
+        return F.struct(at.alias("at"), F.lit(failures).alias("failures"), ips.alias("ips"))
+
+    steps = F.array(step(F.col("_at"), 1, known), step(end, -1, F.lit(0)), step(F.least(end, F.col("_again")), 0, -known))
+    moves = rows.withColumn("_again", again).withColumn(
+        "_step", F.explode(F.when(F.col("_fail"), steps).otherwise(F.array(step(F.col("_at"), 0, F.lit(0)))))
     )
-    scored = rows.withColumns({
-        "failures": F.sum("_fail").over(w),
-        "_ips": F.collect_set(F.when(F.col("_fail") == 1, F.col("ip_address"))).over(w),
-    })
-    return scored.where((F.col("_fail") == 0) & (F.coalesce(F.col("failures"), F.lit(0)) >= min_failures)).select(
-        "user_id",
-        F.col("t").alias("success_time"),
-        F.col("failures").cast("bigint").alias("failures"),
-        F.size("_ips").cast("bigint").alias("distinct_ips"),
-        "ip_address",
-        "partition",
-        "offset",
+    # A success is read before the steps of the same instant.
+    so_far = Window.partitionBy("user_id", "_slot").orderBy("_step.at", "_fail").rowsBetween(Window.unboundedPreceding, 0)
+    scored = moves.withColumns({"failures": F.sum("_step.failures").over(so_far), "distinct_ips": F.sum("_step.ips").over(so_far)})
+    return scored.where(~F.col("_fail") & (F.col("failures") >= min_failures)).select(
+        "user_id", F.col("t").alias("success_time"), "failures", "distinct_ips", "ip_address", "partition", "offset"
     )
 
 

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.times import parse_iso_time, utc_date
-from ..operators import avro, ingest, topics
+from ..operators import avro, contract, ingest, topics
 from ..operators.export import batch_exporter
 from ..operators.decode import classify_messages
 from ..operators.normalize import normalize_messages
 from ..plans.events import is_failure
-from ..schemas import DIALECTS
-from ..sources.tables import path_exists, write_batch
+from ..schemas import DIALECTS, NORMALIZED_TOPIC
+from ..sources.tables import path_exists, read_topic_stream, write_batch
 
 
 def run_available(writer, name: str | None = None) -> StreamingQuery:
@@ -92,30 +92,93 @@ def read_normalized_sink(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- feed ingest ----------------------------------------------------------------------------
 
-def ingest_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> "DataStreamWriter":
-    """Writer that turns feed lines into raw-topic messages batch by batch.
+def _appended(rows: DataFrame, out_dir: str | None, checkpoint_dir: str, kafka: dict[str, str] | None = None) -> "DataStreamWriter":
+    """Writer that appends to a folder or, with `kafka` producer options including `topic`, to Kafka.
 
-    Each batch writes `messages/batch_id=N` and the rejected event lines to
-    `rejects/batch_id=N` once; a replayed batch keeps the folders an earlier attempt
-    committed.
+    The folder keeps a log of its committed files. Readers that follow it, batch or stream, see the
+    files of an interrupted batch once, however often it is replayed.
     """
+    if kafka:
+        rows = rows.select("key", "value")
+        return rows.writeStream.format("kafka").options(**kafka).option("checkpointLocation", checkpoint_dir)
+    return (
+        rows.writeStream.format("parquet").outputMode("append")
+        .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
+    )
+
+
+def ingest_stream(lines: DataFrame, out_dir: str | None, checkpoint_dir: str, kafka: dict[str, str] | None = None) -> "DataStreamWriter":
+    """Writer that turns feed lines into raw-topic messages, which the normalizer can follow.
+
+    In a folder, the envelope columns come with the `line_id` and `feed` of the line.
+    """
+    messages = ingest.classify_lines(lines, keep=("captured_at",)).where(F.col("outcome") == "message")
+    return _appended(ingest.topic_envelopes(messages, keep=("line_id", "feed")), out_dir, checkpoint_dir, kafka)
+
+
+def ingest_rejects_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> "DataStreamWriter":
+    """Writer of the side output of `ingest_stream`: event lines without a usable payload, with
+    the reason. Run it beside the ingest on the same source with its own checkpoint."""
+    return _appended(ingest.rejected_event_lines(lines), out_dir, checkpoint_dir)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        c = ingest.classify_lines(batch).persist()
-        try:
-            msgs = c.where(F.col("outcome") == "message").select("line_id", "feed", "key", "value")
-            rejects = c.where(F.col("outcome").isin("invalid_utf8", "invalid_json", "not_object")).select(
-                "line_id", "feed", F.col("outcome").alias("reason"), "line"
-            )
-            write_batch(os.path.join(out_dir, "messages", f"batch_id={batch_id}"),
-                             lambda path, mode: msgs.write.mode(mode).parquet(path))
-            write_batch(os.path.join(out_dir, "rejects", f"batch_id={batch_id}"),
-                             lambda path, mode: rejects.write.mode(mode).parquet(path))
-        finally:
-            c.unpersist()
 
-    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+# --- Avro publishing ------------------------------------------------------------------------
+
+def publish_stream(
+    raw: DataFrame, registry: DataFrame, out_dir: str | None, checkpoint_dir: str, kafka: dict[str, str] | None = None
+) -> "DataStreamWriter":
+    """Writer that normalizes the raw topic and appends each row meeting the contract to the
+    normalized topic, as an Avro message framed with the latest schema.
+
+    In a folder, a message has the partition and offset of its source message and comes with its
+    `source_producer`, which tells the two rows of one source message apart.
+    """
+    schema_id, text = avro.latest_schema_id(registry)
+    rows = contract.conforming(normalize_messages(raw, with_source=True), keep=("partition", "offset"))
+    keep = ("partition", "offset", "source_producer", "normalization_timestamp")
+    messages = avro.encode_contract(rows, text, schema_id, keep=keep).select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        F.lit(NORMALIZED_TOPIC).alias("topic"),
+        "partition",
+        "offset",
+        F.timestamp_millis("normalization_timestamp").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        "source_producer",
+    )
+    return _appended(messages, out_dir, checkpoint_dir, kafka)
+
+
+def violations_stream(raw: DataFrame, out_dir: str, checkpoint_dir: str) -> "DataStreamWriter":
+    """Writer of the normalized rows that `publish_stream` leaves out, with their missing fields.
+    `normalize_rejects_stream` holds the messages that give no row at all."""
+    return _appended(contract.violating(normalize_messages(raw, with_source=True)), out_dir, checkpoint_dir)
+
+
+def publish_available(raw: DataFrame, registry: DataFrame, base_dir: str) -> str:
+    """Publish what the raw topic holds now, with both side outputs, each resuming from its own
+    checkpoint under `base_dir`. Returns the folder of the normalized topic."""
+    at = lambda name: (os.path.join(base_dir, name), os.path.join(base_dir, "checkpoints", name))
+    run_available(publish_stream(raw, registry, *at("normalized")))
+    run_available(violations_stream(raw, *at("contract-rejects")))
+    run_available(normalize_rejects_stream(raw, *at("message-rejects")))
+    return at("normalized")[0]
+
+
+def feed_to_csv_available(lines: DataFrame, registry: DataFrame, base_dir: str) -> str:
+    """Take the feed lines there now through ingest, publishing and CSV export.
+
+    Every stage is a stream of its own over what the one before it has written, and resumes from its
+    checkpoint under `base_dir`, so the next call adds only what is new. Returns the CSV folder.
+    """
+    spark = lines.sparkSession
+    at = lambda name: (os.path.join(base_dir, name), os.path.join(base_dir, "checkpoints", name))
+    run_available(ingest_stream(lines, *at("raw")))
+    run_available(ingest_rejects_stream(lines, *at("line-rejects")))
+    normalized = publish_available(read_topic_stream(spark, at("raw")[0]), registry, base_dir)
+    rejects = os.path.join(base_dir, "avro-rejects")
+    run_available(export_stream(read_topic_stream(spark, normalized), registry, *at("csv"), rejects_dir=rejects))
+    return at("csv")[0]
 
 
 # --- CSV export -----------------------------------------------------------------------------

@@ -86,6 +86,13 @@ def test_audit_edge_payloads_made_up_for_the_test(spark):
         assert got[i] == brute.audit(k, v, *audit.FEED1_CANDIDATES), (i, got[i])
 
 
+def test_audit_keeps_numbers_and_objects_as_written(spark):
+    # Made-up ids of unusual types.
+    df = spark.createDataFrame([(b'{"evt_id":1.50,"uid":{"b":1.0,"a":2}}',), (b'{"x":{"evt_id":5},"evt_id" : 1.0,"uid":[2,1]}',)], "value binary")
+    got = audit.audit_deliveries(df.selectExpr("0 as partition", "0L as offset", "binary('k') as key", "value")).collect()
+    assert sorted((r["event_id"], r["user_id"]) for r in got) == [("1.0", "[2,1]"), ("1.50", '{"b":1.0,"a":2}')]
+
+
 def test_reconnect_gaps_match_brute_force(spark, data_dir):
     import datetime as dt
 

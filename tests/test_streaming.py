@@ -64,16 +64,38 @@ def test_ingest_stream_matches_batch(spark, sf_small, work):
     inbox = os.path.join(work, "lines")
     os.makedirs(inbox)
     files = split_table(sf_small, "feed_lines", inbox, 3)
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    out, ckpt = os.path.join(work, "out", "messages"), os.path.join(work, "ckpt")
     drop_in(files[:1])
     streams.run_available(streams.ingest_stream(read_feed_lines_stream(spark, inbox, 1), out, ckpt))
     drop_in(files[1:])
     streams.run_available(streams.ingest_stream(read_feed_lines_stream(spark, inbox, 1), out, ckpt))
     streams.run_available(streams.ingest_stream(read_feed_lines_stream(spark, inbox, 1), out, ckpt))
-    got = spark.read.parquet(os.path.join(out, "messages")).select("line_id", "feed", "key", "value")
+    got = spark.read.parquet(out).select("line_id", "feed", "key", "value")
     assert spark_multiset(got) == spark_multiset(jobs.ingest_feed_to_raw_topic(spark, sf_small))
-    rejects = spark.read.parquet(os.path.join(out, "rejects"))
-    assert rejects.count() > 0
+    aside = os.path.join(work, "out", "rejects")
+    streams.run_available(streams.ingest_rejects_stream(read_feed_lines_stream(spark, inbox, 1), aside, ckpt + "-rejects"))
+    assert spark.read.parquet(aside).count() == jobs.ingest.rejected_event_lines(read_table(spark, sf_small, "feed_lines")).count() > 0
+
+
+def test_continuous_chain_restarts_midway_and_equals_the_batch_chain(spark, sf_small, work):
+    inbox, base = os.path.join(work, "lines"), os.path.join(work, "chain")
+    os.makedirs(inbox)
+    files = split_table(sf_small, "feed_lines", inbox, 3)
+    reg = read_table(spark, sf_small, "schema_registry")
+    arrived = lambda: read_feed_lines_stream(spark, inbox, 1)
+    drop_in(files[:1])
+    streams.feed_to_csv_available(arrived(), reg, base)
+    drop_in(files[1:])
+    # Stopped after its first stage, then started again, and once more without new lines.
+    streams.run_available(streams.ingest_stream(arrived(), os.path.join(base, "raw"), os.path.join(base, "checkpoints", "raw")))
+    streams.feed_to_csv_available(arrived(), reg, base)
+    out = streams.feed_to_csv_available(arrived(), reg, base)
+    assert spark_multiset(export.read_csv(spark, out)) == spark_multiset(jobs.feed_to_csv_end_to_end(spark, sf_small))
+
+
+def test_continuous_publishing_equals_batch_publishing(spark, odd_dir):
+    got = jobs.stream_publish_normalized_avro(spark, odd_dir)
+    assert spark_multiset(got) == spark_multiset(jobs.publish_normalized_avro(spark, odd_dir))
 
 
 def test_export_stream_keeps_every_batch_and_latest_keeps_last(spark, sf_small, work):

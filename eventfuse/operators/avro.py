@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..functions import avro_binary
-from ..functions.avro_binary import AvroError, compile_schema, decode_record, encode_record, registry_header
+from ..functions.avro_binary import compile_schema, decode_columns, encode_record, registry_header
 from ..functions.text import big_endian_int
 from ..schemas import CONTRACT_COLUMNS, CONTRACT_SUBJECT, contract_struct
 
+#: A zero byte and the schema id come before the record.
+HEADER_SIZE = 5
 AVRO_REJECT_REASONS = ("null_value", "bad_header", "unknown_schema", "undecodable")
 
 # The codec travels with the task closures, so executors need no installed copy of this
@@ -58,33 +62,31 @@ def frame_columns(value: F.Column, known_ids: list[int]) -> dict[str, F.Column]:
 
 
 def _decoder(plans: dict, keep: list[str], out_schema: T.StructType):
-    """The per-partition function of `mapInArrow`: decode each Arrow batch's bodies."""
-    contract_plan = [(c, ("event_timestamp_raw" if c == "timestamp" else None)) for c in CONTRACT_COLUMNS]
-    out_schema_arrow = to_arrow_schema(out_schema)
+    """The per-partition function of `mapInArrow`: decode each Arrow batch's bodies, schema by schema."""
+    arrow = to_arrow_schema(out_schema)
+    types = {c: arrow.field(c).type for c in CONTRACT_COLUMNS}
+    sources = {}
+    for sid, plan in plans.items():
+        names = {f.name for f in plan}
+        sources[sid] = {c: c for c in CONTRACT_COLUMNS if c in names}
+        if "timestamp" not in names and "event_timestamp_raw" in names:
+            sources[sid]["timestamp"] = "event_timestamp_raw"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-            n = batch.num_rows
-            fields = {c: [None] * n for c in CONTRACT_COLUMNS}
-            reasons = list(cols["reason"])
-            for i in range(n):
-                if reasons[i] is not None:
-                    continue
-                sid = cols["schema_id"][i]
-                try:
-                    rec = decode_record(cols["value"][i][5:], plans[sid])
-                except AvroError:
-                    reasons[i] = "undecodable"
-                    continue
-                for c, alt in contract_plan:
-                    if c in rec:
-                        fields[c][i] = rec[c]
-                    elif alt is not None:
-                        fields[c][i] = rec.get(alt)
-            arrays = {name: cols[name] for name in keep}
-            arrays.update({"schema_id": cols["schema_id"], "reason": reasons, **fields})
-            yield pa.RecordBatch.from_pydict(arrays, schema=out_schema_arrow)
+            ready = pc.is_null(batch.column("reason"))
+            yield built(batch.filter(pc.invert(ready)), {})
+            for sid in pc.unique(batch.column("schema_id").filter(ready)).to_pylist():
+                part = batch.filter(pc.and_(ready, pc.equal(batch.column("schema_id"), sid)))
+                wanted = {source: types[c] for c, source in sources[sid].items()}
+                fields, ok = decode_columns(part.column("value"), plans[sid], wanted, HEADER_SIZE)
+                columns = {c: fields[source] for c, source in sources[sid].items()}
+                yield built(part, columns | {"reason": pa.array(np.where(ok, None, "undecodable"), pa.string())})
+
+    def built(part: pa.RecordBatch, columns: dict) -> pa.RecordBatch:
+        given = {name: part.column(name) for name in (*keep, "schema_id", "reason")} | columns
+        arrays = [given[f.name].cast(f.type) if f.name in given else pa.nulls(part.num_rows, f.type) for f in arrow]
+        return pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return run
 

@@ -1,10 +1,13 @@
+import json
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
 from helpers import arrow_rows, as_multiset, diff, spark_multiset
 
 from eventfuse import jobs
-from eventfuse.functions.avro_binary import AvroError, compile_schema, decode_record, encode_record, registry_header
+from avro_records import AvroError, decode_record
+from eventfuse.functions.avro_binary import compile_schema, decode_columns, encode_record, registry_header
 from eventfuse.operators import avro
 from eventfuse.schemas import CONTRACT_COLUMNS
 
@@ -140,3 +143,35 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     export.write_csv(df, out)
     back = export.read_csv(spark, out)
     assert spark_multiset(back) == spark_multiset(df)
+
+
+def test_columnar_decoding_equals_reading_record_by_record():
+    # Made-up records, then the same bytes cut, lengthened and altered at random.
+    import random
+
+    kinds = {"s": "string", "i": "int", "l": "long", "d": "double", "b": "boolean", "y": "bytes"}
+    fields = [{"name": n, "type": t} for n, t in kinds.items()] + [{"name": n + "0", "type": ["null", t]} for n, t in kinds.items()]
+    plan = compile_schema(json.dumps({"type": "record", "name": "r", "fields": fields}))
+    rng = random.Random(5)
+    make = {
+        "s": lambda: "é" * rng.randrange(70), "i": lambda: rng.randrange(-(2**31), 2**31), "l": lambda: rng.randrange(-(2**63), 2**63),
+        "d": lambda: rng.random(), "b": lambda: rng.random() < 0.5, "y": lambda: rng.randbytes(rng.randrange(3)),
+    }
+    bodies = [b""]
+    for _ in range(300):
+        record = {n: make[n]() for n in kinds} | {n + "0": rng.choice([None, make[n]()]) for n in kinds}
+        whole = encode_record(record, plan)
+        at = rng.randrange(len(whole))
+        bodies += [whole, whole[:at], whole + b"x"]
+        bodies += [whole[:i] + rng.randbytes(1) + whole[i + 1 :] for i in rng.choices(range(len(whole)), k=20)]
+    types = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "bytes": pa.binary()}
+    columns, ok = decode_columns(pa.array(bodies), plan, {f.name: types[f.branches[-1]] for f in plan})
+    assert 300 <= ok.sum() < len(bodies)
+    got = pa.table(columns).to_pylist()
+    for body, row, good in zip(bodies, got, ok, strict=True):
+        try:
+            want = decode_record(body, plan)
+        except AvroError:
+            assert not good and set(row.values()) == {None}
+        else:
+            assert good and repr(row) == repr(want)

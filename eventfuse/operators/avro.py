@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..functions import avro_binary
-from ..functions.avro_binary import compile_schema, decode_columns, encode_record, registry_header
+from ..functions.avro_binary import compile_schema, decode_columns, encode_columns, registry_header
 from ..functions.text import big_endian_int
 from ..schemas import CONTRACT_COLUMNS, CONTRACT_SUBJECT, contract_struct
 
@@ -138,20 +138,13 @@ def schema_usage(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _encoder(plan, header: bytes, keep: list[str], out_schema_arrow: pa.Schema):
     """The per-partition function of `mapInArrow`: encode each Arrow batch's rows."""
-    names = [f.name for f in plan]
-    source = {n: ("timestamp" if n == "event_timestamp_raw" else n) for n in names}
+    source = {f.name: ("timestamp" if f.name == "event_timestamp_raw" else f.name) for f in plan}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-            n = batch.num_rows
-            values = []
-            for i in range(n):
-                rec = {w: cols[s][i] for w, s in source.items() if s in cols}
-                values.append(encode_record(rec, plan, header))
-            arrays = {k: cols[k] for k in keep}
-            arrays["value"] = values
-            yield pa.RecordBatch.from_pydict(arrays, schema=out_schema_arrow)
+            fields = {name: batch.column(s) for name, s in source.items() if s in batch.schema.names}
+            values = encode_columns(fields, batch.num_rows, plan, header).cast(out_schema_arrow.field("value").type)
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), values], schema=out_schema_arrow)
 
     return run
 

@@ -1,4 +1,4 @@
-"""A plain reader of one Avro record at a time, to check the library's columnar one against."""
+"""A plain reader and writer of one Avro record at a time, to check the library's columnar ones against."""
 
 import struct
 
@@ -72,3 +72,60 @@ def decode_record(buf: bytes, plan) -> dict:
     if pos != len(buf):
         raise AvroError("bytes left over")
     return out
+
+
+def _write_long(out: bytearray, n: int) -> None:
+    z = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
+    while z > 0x7F:
+        out.append((z & 0x7F) | 0x80)
+        z >>= 7
+    out.append(z)
+
+
+def _fits(kind: str, v) -> bool:
+    if v is None:
+        return kind == "null"
+    if kind == "boolean":
+        return isinstance(v, bool)
+    if kind in ("int", "long"):
+        return isinstance(v, int) and not isinstance(v, bool)
+    if kind in ("float", "double"):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+    if kind == "string":
+        return isinstance(v, str)
+    if kind == "bytes":
+        return isinstance(v, (bytes, bytearray))
+    return False
+
+
+def _write(out: bytearray, kind: str, v) -> None:
+    if kind == "null":
+        return
+    if kind == "boolean":
+        out.append(1 if v else 0)
+    elif kind in ("int", "long"):
+        _write_long(out, v)
+    elif kind == "float":
+        out += struct.pack("<f", v)
+    elif kind == "double":
+        out += struct.pack("<d", v)
+    else:
+        data = v.encode("utf-8") if kind == "string" else bytes(v)
+        _write_long(out, len(data))
+        out += data
+
+
+def encode_record(values: dict, plan, prefix: bytes = b"") -> bytes:
+    """Binary encoding of one record; `prefix` (such as a registry header) comes first."""
+    out = bytearray(prefix)
+    for f in plan:
+        v = values.get(f.name)
+        for idx, kind in enumerate(f.branches):
+            if _fits(kind, v):
+                break
+        else:
+            raise ValueError(f"value {v!r} does not fit field {f.name} {f.branches}")
+        if f.union:
+            _write_long(out, idx)
+        _write(out, kind, v)
+    return bytes(out)

@@ -6,8 +6,8 @@ from pyspark.sql import Row
 from helpers import arrow_rows, as_multiset, diff, spark_multiset
 
 from eventfuse import jobs
-from avro_records import AvroError, decode_record
-from eventfuse.functions.avro_binary import compile_schema, decode_columns, encode_record, registry_header
+from avro_records import AvroError, decode_record, encode_record
+from eventfuse.functions.avro_binary import compile_schema, decode_columns, encode_columns, registry_header
 from eventfuse.operators import avro
 from eventfuse.schemas import CONTRACT_COLUMNS
 
@@ -145,7 +145,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert spark_multiset(back) == spark_multiset(df)
 
 
-def test_columnar_decoding_equals_reading_record_by_record():
+def test_columnar_coding_equals_coding_record_by_record():
     # Made-up records, then the same bytes cut, lengthened and altered at random.
     import random
 
@@ -157,14 +157,17 @@ def test_columnar_decoding_equals_reading_record_by_record():
         "s": lambda: "é" * rng.randrange(70), "i": lambda: rng.randrange(-(2**31), 2**31), "l": lambda: rng.randrange(-(2**63), 2**63),
         "d": lambda: rng.random(), "b": lambda: rng.random() < 0.5, "y": lambda: rng.randbytes(rng.randrange(3)),
     }
-    bodies = [b""]
+    bodies, records = [b""], []
     for _ in range(300):
         record = {n: make[n]() for n in kinds} | {n + "0": rng.choice([None, make[n]()]) for n in kinds}
         whole = encode_record(record, plan)
+        records.append((record, b"head" + whole))
         at = rng.randrange(len(whole))
         bodies += [whole, whole[:at], whole + b"x"]
         bodies += [whole[:i] + rng.randbytes(1) + whole[i + 1 :] for i in rng.choices(range(len(whole)), k=20)]
     types = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "bytes": pa.binary()}
+    table = {f.name: pa.array([r[f.name] for r, _ in records], types[f.branches[-1]]) for f in plan}
+    assert encode_columns(table, len(records), plan, b"head").to_pylist() == [whole for _, whole in records]
     columns, ok = decode_columns(pa.array(bodies), plan, {f.name: types[f.branches[-1]] for f in plan})
     assert 300 <= ok.sum() < len(bodies)
     got = pa.table(columns).to_pylist()

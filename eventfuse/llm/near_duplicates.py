@@ -10,6 +10,11 @@ Signatures are cut into bands. In every band, documents of equal band link to th
 of them, never to each other, so a group of any size adds links in proportion to its members. Bands are also
 joined in pairs, which splits large mixed groups into closer ones. Every link is checked against
 the two texts before it counts.
+
+The first and the last of a band may be too far from a document that is near to another member, as in a
+family that shares a template. So wherever a band's members still lie in different classes, all
+pairs across these classes are compared: a bitmap of each text's shingles rules most of them out for
+certain, and the texts decide the others.
 """
 
 from __future__ import annotations
@@ -26,6 +31,10 @@ from .tables import stored
 WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 21, 6
 EMPTY = np.uint64(2**64 - 1)
+#: Bits in the bitmap of a text's shingles, as a power of two.
+BITMAP = 12
+#: Members of a band on one side of a block of comparisons.
+SIDE = 512
 
 
 def dart_signatures(
@@ -124,6 +133,75 @@ def _checked(links: DataFrame, documents: DataFrame) -> DataFrame:
     return both.mapInArrow(_similar, "a long, b long")
 
 
+def _bitmaps(batches):
+    for batch in batches:
+        at = 0
+        for texts in small_slices(batch.column("text")):
+            elements, bounds = shingles(*text_bytes(texts), WORDS)
+            sizes, bits = [], []
+            for i in range(len(texts)):
+                own = np.unique(elements[bounds[i] : bounds[i + 1]])
+                places = (own >> np.uint64(64 - BITMAP)).astype(np.int64)
+                sizes.append(len(own))
+                bits.append(np.packbits(np.bincount(places, minlength=1 << BITMAP) & 1).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(at, len(texts)), pa.array(sizes, pa.int64()), pa.array(bits, pa.binary())], ["doc_id", "size", "bits"]
+            )
+            at += len(texts)
+
+
+def _maybe_near(block: pa.Table) -> pa.Table:
+    """The pairs of `low` with `high` members, of different classes, whose bitmaps leave it open that they are near.
+
+    A bit tells whether an odd number of shingles fell on it, so two bitmaps never differ in more
+    bits than their texts do in shingles.
+    """
+    doc, own, size, part, low, high = (block.column(c).to_numpy() for c in ("doc_id", "own", "size", "part", "low", "high"))
+    bits = np.frombuffer(b"".join(block.column("bits").to_pylist()), np.uint64).reshape(len(doc), -1)
+    right = np.flatnonzero(part == high)
+    found = [np.zeros((5, 0), np.int64)]
+    for i in np.flatnonzero(part == low):
+        j = right[own[right] != own[i]]
+        if low[0] == high[0]:
+            j = j[j > i]
+        most = (size[i] + size[j]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+        near = np.abs(size[i] - size[j]) <= most
+        j, most = j[near], most[near]
+        apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+        j, apart = j[apart <= most], apart[apart <= most]
+        swap = doc[j] > doc[i]
+        pair = lambda x: (np.where(swap, x[j], x[i]), np.where(swap, x[i], x[j]))
+        found.append(np.stack([*pair(doc), *pair(own), 1000 * apart // (size[i] + size[j])]))
+    return pa.table(dict(zip(("a", "b", "own_a", "own_b", "apart"), np.concatenate(found, axis=1), strict=True)))
+
+
+def _open_pairs(bands: DataFrame, found: DataFrame, documents: DataFrame) -> DataFrame:
+    """All pairs (`a`, `b`) that share one of the `bands` but no class and may be near, with their classes and distance."""
+    members = bands.join(found, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("own"))
+    members = stored(members, "band-members")
+    counts = members.groupBy("key", "own").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (
+        counts.groupBy("key").agg(F.max(F.struct("n", "own")).alias("most"), F.sum("n").alias("all")).where("most.n < all")
+        .select("key", F.col("most.own").alias("largest"), F.ceil((F.col("all") - F.col("most.n")) / SIDE).alias("others"), F.ceil(F.col("most.n") / SIDE).alias("parts"))
+    )
+    # Members of a band's largest class never meet each other, only the parts that hold the other members.
+    inside, spread = F.col("own") == F.col("largest"), F.xxhash64("doc_id")
+    placed = stored(
+        members.join(mixed, "key").select(
+            "key", "doc_id", "own", F.when(inside, F.col("others") + F.pmod(spread, "parts")).otherwise(F.pmod(spread, "others")).alias("part"),
+            F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("parts")).alias("meets"),
+        ),
+        "mixed-bands",
+    )
+    texts = documents.select("doc_id", "text").join(placed.select("doc_id").distinct(), "doc_id")
+    bitmaps = stored(texts.mapInArrow(_bitmaps, "doc_id long, size long, bits binary"), "shingle-bitmaps")
+    blocks = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("meets") - 1)).alias("other")).select(
+        "key", "doc_id", "own", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    )
+    pairs = blocks.join(bitmaps, "doc_id").groupBy("key", "low", "high").applyInArrow(_maybe_near, "a long, b long, own_a long, own_b long, apart long")
+    return stored(pairs.distinct(), "open-pairs")
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """One row per document with its class: doc_id, class_id (smallest doc_id in it), class_size.
 
@@ -138,25 +216,32 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         "dart-keys",
     )
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    keys = signed.join(copies.select("first"), F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    keys = signed.join(copies.select("first"), F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", F.posexplode("keys").alias("band", "key"))
     heads = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    met = keys.join(heads, "key").select("doc_id", F.explode(F.array("low", "high")).alias("head")).where("doc_id <> head")
-    links = stored(
-        met.groupBy(F.greatest("doc_id", "head").alias("a"), F.least("doc_id", "head").alias("b")).agg(F.count(F.lit(1)).alias("shared")),
-        "dart-links",
-    )
+    grouped = stored(keys.join(heads, "key"), "dart-groups")
+    met = grouped.select("doc_id", F.explode(F.array("low", "high")).alias("head")).where("doc_id <> head")
+    links = met.groupBy(F.greatest("doc_id", "head").alias("a"), F.least("doc_id", "head").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
     # The closest head first: it settles most documents, and links inside a class need no check.
     best = links.groupBy("a").agg(F.max(F.struct("shared", (-F.col("b")).alias("b"))).alias("best")).select("a", (-F.col("best.b")).alias("b"))
     sure = stored(_checked(best, documents), "near-links")
     found = connected_components(sure)
+    # Joined bands only split the single ones, which hold every pair that meets at all.
+    pairs = _open_pairs(grouped.where(F.col("band") < BANDS).select("key", "doc_id"), found, documents)
+    # Again the closest pair of any two classes first; the others count only where that leaves the two apart.
+    closest = pairs.groupBy("own_a", "own_b").agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.a", "best.b")
+    closest = stored(closest, "closest-pairs")
+    more = stored(_checked(closest, documents), "near-links")
+    if not more.isEmpty():
+        sure = sure.unionByName(more)
+        found = connected_components(sure)
     of = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"_{end}"))
-    open_ = (
-        links.join(best, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+    rest = (
+        pairs.join(closest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
         .where(F.coalesce("_a", "a") != F.coalesce("_b", "b"))
     )
-    more = stored(_checked(open_.select("a", "b"), documents), "near-links")
-    if not more.isEmpty():
-        found = connected_components(sure.unionByName(more))
+    last = stored(_checked(rest.select("a", "b"), documents), "near-links")
+    if not last.isEmpty():
+        found = connected_components(sure.unionByName(last))
     classes = (
         signed.select("doc_id", "digest").join(copies, "digest").join(found, F.col("first") == F.col("node"), "left")
         .select("doc_id", F.coalesce("component", "first").alias("class_id"))

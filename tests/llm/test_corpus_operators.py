@@ -217,6 +217,16 @@ def test_near_duplicates_match_brute_force(documents, texts, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("side", [near_duplicates.SIDE, 40])
+def test_near_pairs_are_found_inside_a_template_family(spark, monkeypatch, side):
+    monkeypatch.setattr(near_duplicates, "SIDE", side)
+    template = [f"t{i}" for i in range(178)]
+    # Any two members share 0.798 of their shingles, but members i and i + 60 share 0.867.
+    rows = [(i, " ".join([*template, *(f"m{i % 60}x{k}" for k in range(8)), *(f"own{i}x{k}" for k in range(14))])) for i in range(120)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i % 60 for i in range(120)}
+
+
 def test_repeated_lines_match_brute_force(spark, documents, texts, empty):
     earlier, want = [], set()
     for i, text in texts.items():

@@ -7,6 +7,7 @@ alphabet, runs above and below the alphabet's middle, and the serial correlation
 Fisher's method joins their p-values. Random strings spread evenly over the joint p-value and
 writing piles up near 0, so for each encoding and length the upper half tells how many strings are
 random, and the cut is the lowest that keeps the expected share of false finds within bounds.
+Strings without digits, or without letters, are counted apart from the others for this.
 """
 
 from __future__ import annotations
@@ -101,6 +102,11 @@ def randomness(strings: DataFrame) -> DataFrame:
     return joint.select(*strings.columns, "encoding", "p_random")
 
 
+def _missing(part: Column) -> Column:
+    """What a string lacks, digits or letters, or NULL. Most writing lacks digits, so such strings get cuts of their own."""
+    return F.when(~part.rlike("[0-9]"), "without digits").when(~part.rlike("[A-Za-z]"), "without letters")
+
+
 def random_cuts(tested: DataFrame, false_share: float = FALSE_SHARE) -> dict[tuple[str, int], float]:
     """For each encoding and length class (powers of two) the lowest p_random to accept.
 
@@ -144,7 +150,8 @@ def find_secrets(documents: DataFrame, false_share: float = FALSE_SHARE) -> Data
         "start", F.col("end") - F.col("chars")
     )
     tested = stored(
-        randomness(found.where((F.col("kind") == RANDOM) & F.col("part").rlike("[0-9]") & F.col("part").rlike("[A-Za-z]")))
+        randomness(found.where((F.col("kind") == RANDOM) & F.col("part").isNotNull()))
+        .withColumn("encoding", F.concat_ws(" ", "encoding", _missing(F.col("part"))))
         .withColumn("length_class", F.floor(F.log2(F.length("part"))).cast("int"))
         .select("_row", "i", "encoding", "length_class", "p_random"),
         "secret-tests",

@@ -126,6 +126,18 @@ def test_secrets_have_exact_places(spark, empty):
     assert find_secrets(empty).count() == 0
 
 
+def test_random_keys_of_letters_alone_are_secrets(spark):
+    rng = random.Random(6)
+    # All keys here are made up for the test.
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(40)]
+    words = ["communication" * 3, "/usr/share/common/licenses/and/others", "internationalisation-and-localisation"] * 20
+    rows = [(0, " ".join(keys)), (1, " ".join(words))]
+    got = {r["doc_id"]: r["spans"] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(got[0]) > 30
+    assert {(s["kind"], s["start"], s["end"]) for s in got[0]} <= {("random", 41 * i, 41 * i + 40) for i in range(40)}
+    assert got[1] == []
+
+
 def test_mix_follows_capped_targets(documents, texts, empty):
     schedule = schedule_mix(documents)
     rows = schedule.join(documents.select("doc_id", "source"), "doc_id").collect()

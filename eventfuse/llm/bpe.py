@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
 from .hashing import mix, slice_hashes, small_slices, text_bytes
+from .tables import share
 
 #: The split pattern of the rank files this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,22 +120,56 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int], pairs: list[list[int]]) -
     return ids
 
 
+def encode_by_word(texts: pa.Array, encode_each) -> pa.Array:
+    """Token ids of each text, from `encode_each`, which encodes an Arrow array of short texts.
+
+    A pre-token always starts at a space that stands before a visible character, so a text
+    falls into words that can be encoded on their own, each different one once. Texts with
+    longer white space are encoded whole.
+    """
+    cut = pc.split_pattern(texts.fill_null("").cast(pa.large_string()), " ")
+    at = cut.offsets.to_numpy()
+    coded = cut.flatten().dictionary_encode()
+    words, place = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+    first = np.zeros(len(place), bool)
+    first[at[:-1] - at[0]] = True
+    joins = pc.match_substring_regex(words, BLANK_START).to_numpy(zero_copy_only=False)
+    whole = np.logical_or.reduceat(joins[place] & ~first, at[:-1] - at[0]) if len(place) else np.zeros(len(texts), bool)
+    if whole.any():
+        plain, odd = np.flatnonzero(~whole), np.flatnonzero(whole)
+        parts = [encode_each(texts.take(pa.array(odd)))]
+        if len(plain):
+            parts.append(encode_by_word(texts.take(pa.array(plain)), encode_each))
+        return pa.concat_arrays(parts).take(pa.array(np.argsort(np.concatenate([odd, plain]))))
+    spaced = pc.binary_join_element_wise(pa.scalar(" ", words.type), words, pa.scalar("", words.type))
+    place = place + len(words) * ~first
+    used = np.flatnonzero(np.bincount(place, minlength=2 * len(words)))
+    of_used = np.zeros(2 * len(words), np.int64)
+    of_used[used] = np.arange(len(used))
+    place = of_used[place]
+    ids = encode_each(pa.concat_arrays([words, spaced]).take(pa.array(used))).take(pa.array(place))
+    return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[at - at[0]], pa.int32()), ids.values)
+
+
 class ByteBpe:
     """A vocabulary of byte strings, loaded from lines of base64 token and rank."""
 
-    #: Pre-tokens merged before, by vocabulary. Each worker process fills its own from task to
-    #: task; a process remembers those of one vocabulary only.
-    remembered: tuple[int, dict[bytes, bytes]] = (0, {})
-
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
         self.ranks, self.pattern = ranks, pattern
+        #: Pre-tokens merged before. Each worker process fills its own from task to task.
+        self.merged: dict[bytes, bytes] = {}
         tokens = pa.array(list(ranks), pa.large_binary())
         self.hash, slots = PerfectHash.build(self._keys(tokens))
         order = np.argsort(slots)
         self.slot_token = tokens.take(pa.array(order))
         self.slot_id = np.fromiter(ranks.values(), np.int32, len(ranks))[order]
+        self.slot_of_id = np.zeros(max(ranks.values()) + 1, np.int32)
+        self.slot_of_id[self.slot_id] = np.arange(len(ranks))
         self.pairs = [[ranks.get(bytes((a, b)), -1) for b in range(256)] for a in range(256)]
 
+    def __getstate__(self):
+        return self.__dict__ | {"merged": {}}
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ByteBpe:
         """Read a rank file from any store that Spark reads, or from the local disk."""
@@ -151,11 +186,7 @@ class ByteBpe:
         return slice_hashes(data, at[:-1], at[1:])
 
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
-        name = hash(frozenset(self.ranks.items())) if not hasattr(self, "_name") else self._name
-        self._name = name
-        if ByteBpe.remembered[0] != name:
-            ByteBpe.remembered = (name, {})
-        known, out = ByteBpe.remembered[1], []
+        known, out = self.merged, []
         for piece in pieces:
             if (ids := known.get(piece)) is None:
                 if len(known) >= REMEMBERED:
@@ -165,34 +196,8 @@ class ByteBpe:
         return out
 
     def encode(self, texts: pa.Array, split) -> pa.Array:
-        """Token ids of each text; `split` finds the pre-tokens.
-
-        A pre-token always starts at a space that stands before a visible character, so a text
-        falls into words that can be encoded on their own, each different one once. Texts with
-        longer white space are encoded whole.
-        """
-        cut = pc.split_pattern(texts.fill_null("").cast(pa.large_string()), " ")
-        at = cut.offsets.to_numpy()
-        coded = cut.flatten().dictionary_encode()
-        words, place = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
-        first = np.zeros(len(place), bool)
-        first[at[:-1] - at[0]] = True
-        joins = pc.match_substring_regex(words, BLANK_START).to_numpy(zero_copy_only=False)
-        whole = np.logical_or.reduceat(joins[place] & ~first, at[:-1] - at[0]) if len(place) else np.zeros(len(texts), bool)
-        if whole.any():
-            plain, odd = np.flatnonzero(~whole), np.flatnonzero(whole)
-            parts = [self._encode_each(texts.take(pa.array(odd)), split)]
-            if len(plain):
-                parts.append(self.encode(texts.take(pa.array(plain)), split))
-            return pa.concat_arrays(parts).take(pa.array(np.argsort(np.concatenate([odd, plain]))))
-        spaced = pc.binary_join_element_wise(pa.scalar(" ", words.type), words, pa.scalar("", words.type))
-        place = place + len(words) * ~first
-        used = np.flatnonzero(np.bincount(place, minlength=2 * len(words)))
-        of_used = np.zeros(2 * len(words), np.int64)
-        of_used[used] = np.arange(len(used))
-        place = of_used[place]
-        ids = self._encode_each(pa.concat_arrays([words, spaced]).take(pa.array(used)), split).take(pa.array(place))
-        return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[at - at[0]], pa.int32()), ids.values)
+        """Token ids of each text; `split` finds the pre-tokens."""
+        return encode_by_word(texts, lambda part: self._encode_each(part, split))
 
     def _encode_each(self, texts: pa.Array, split) -> pa.Array:
         pieces: list[str] = []
@@ -222,28 +227,28 @@ class ByteBpe:
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
 
-    def encoder(self, spark: SparkSession):
-        """A column function: text to its token ids. NULL counts as the empty text."""
-        shared = spark.sparkContext.broadcast(self)
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of token ids stands for."""
+        slots = self.slot_of_id[ids.flatten().to_numpy()]
+        joined = pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py(), pa.int32()), self.slot_token.take(pa.array(slots)))
+        return pc.binary_join(joined, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
-        def run(batches):
-            bpe = shared.value
-            split = regex.compile(bpe.pattern).findall
-            for texts in batches:
-                out = [bpe.encode(part, split) for part in small_slices(texts, SLICE)]
-                yield pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+    def coder(self, spark: SparkSession):
+        """A column function: text to its `ids` and, as `decoded`, the bytes that these stand for.
 
-        return arrow_udf(run, "array<int>", ArrowUDFType.SCALAR_ITER)
-
-    def decoder(self, spark: SparkSession):
-        """A column function: token ids to the bytes they stand for; NULL gives no bytes."""
-        shared = spark.sparkContext.broadcast({i: t for t, i in self.ranks.items()})
+        NULL counts as the empty text.
+        """
+        shared = share(spark, self)
+        kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
 
         def run(batches):
-            token = shared.value.__getitem__
-            for ids in batches:
-                yield pa.array([b"".join(map(token, row.values.to_pylist())) if row.is_valid else b"" for row in ids], pa.binary())
-
-        return arrow_udf(run, "binary", ArrowUDFType.SCALAR_ITER)
-
+            bpe = shared()
+            split = regex.compile(bpe.pattern).findall
+            for texts in batches:
+                out = []
+                for part in small_slices(texts, SLICE):
+                    ids = bpe.encode(part, split)
+                    out.append(pa.StructArray.from_arrays([ids, bpe.decode(ids)], fields=list(kind)))
+                yield pa.concat_arrays(out) if out else pa.array([], kind)
 
+        return arrow_udf(run, "ids array<int>, decoded binary", ArrowUDFType.SCALAR_ITER)

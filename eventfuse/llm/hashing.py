@@ -16,21 +16,32 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-#: The powers computed last for each base, up to this many.
-_POWERS: dict[int, np.ndarray] = {}
+#: Powers are kept for data of up to this length.
 KEPT_POWERS = 1 << 19
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base**0 to base**(n - 1), modulo 2**64."""
-    out = _POWERS.get(base)
-    if out is None or len(out) < n:
-        out = np.full(max(n, KEPT_POWERS), base, np.uint64)
-        out[0] = 1
-        np.multiply.accumulate(out, out=out)
-        if n <= KEPT_POWERS:
-            _POWERS[base] = out
-    return out[:n]
+class Powers:
+    """The powers computed last for each base. A copy sent to another process starts empty."""
+
+    def __init__(self) -> None:
+        self.known: dict[int, np.ndarray] = {}
+
+    def __reduce__(self):
+        return Powers, ()
+
+    def __call__(self, base: int, n: int) -> np.ndarray:
+        """base**0 to base**(n - 1), modulo 2**64."""
+        out = self.known.get(base)
+        if out is None or len(out) < n:
+            out = np.full(max(n, KEPT_POWERS), base, np.uint64)
+            out[0] = 1
+            np.multiply.accumulate(out, out=out)
+            if n <= KEPT_POWERS:
+                self.known[base] = out
+        return out[:n]
+
+
+powers = Powers()
 
 
 def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

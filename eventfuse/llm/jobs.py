@@ -83,16 +83,15 @@ def encode_corpus(spark: SparkSession, data_dir: str, ranks: str | None = None)
     variable TOKENIZER_DIR names, if left out.
     """
     bpe = ByteBpe.load(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    ids = F.col("token_ids")
+    ids = F.col("coded.ids")
     return (
         read_table(spark, data_dir, "documents")
-        .select("doc_id", bpe.encoder(spark)("text").alias("token_ids"))
-        .select("doc_id", ids, bpe.decoder(spark)(ids).alias("decoded"))
+        .select("doc_id", bpe.coder(spark)("text").alias("coded"))
         .select(
             "doc_id",
             F.size(ids).cast("long").alias("n_tokens"),
             F.sha2(F.array_join(ids.cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
+            F.sha2("coded.decoded", 256).alias("decoded_sha256"),
         )
     )
 

@@ -17,10 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
+from .tables import share
+
 ORDER = 4
 MAX_TEXTS = 1000
 #: Nats allowed beyond the calibration texts: for any text, and times this over the root of its letters.
 SLACK, SHORT = 0.5, 8
+#: Letters that count as independent evidence for the score. The letters of a text depend on one another,
+#: so the odds of all of them together would call nearly every text certain.
 EVIDENCE = 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN = "und"
@@ -172,18 +176,18 @@ def learn_languages(labelled: DataFrame, max_texts: int = MAX_TEXTS, order: int
     if not sizes:
         return nothing
     languages = sorted(sizes)
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max_texts / n))))
+    portion = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max_texts / n))))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language sample")), 11) / F.lit(2.0**53)
     part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5))
-    sample = known.where(draw < F.try_element_at(share, F.col("lang"))).withColumn("_check", part == 0)
-    shared = spark.sparkContext.broadcast(codes)
+    sample = known.where(draw < F.try_element_at(portion, F.col("lang"))).withColumn("_check", part == 0)
+    shared = share(spark, codes)
 
     def count(batches):
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in set(langs):
                 texts = batch.column("text").filter(pa.array(langs == lang)).to_pylist()
-                x = np.concatenate([letters(t, shared.value, order) for t in texts])
+                x = np.concatenate([letters(t, shared(), order) for t in texts])
                 if len(x) >= order:
                     windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(x, order))
                     grams, n = np.unique(windows.view(f"V{4 * order}").ravel(), return_counts=True)
@@ -200,11 +204,11 @@ def learn_languages(labelled: DataFrame, max_texts: int = MAX_TEXTS, order: int
     counts = np.zeros((len(grams), len(languages)))
     np.add.at(counts, (coded.indices.to_numpy(), [languages.index(x) for x in rows.column("lang").to_pylist()]), rows.column("n").to_numpy())
     model = kneser_ney(languages, grams, counts, codes)
-    calibrate = spark.sparkContext.broadcast(model)
+    calibrate = share(spark, model)
 
     def measure(batches):
         for batch in batches:
-            found = [calibrate.value.nats(t) for t in batch.column("text").to_pylist()]
+            found = [calibrate().nats(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({"n": [n for n, _ in found], "nats": [float(x.min()) for _, x in found]})
 
     scores = sample.where("_check").select("text").mapInArrow(measure, "n long, nats double").where("n > 0").toArrow()
@@ -219,12 +223,12 @@ def identify(model: LanguageModel, spark: SparkSession):
 
     A text that is NULL or has no letter gets `und`, score 0, and is not accepted.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
 
     def run(batches):
         for texts in batches:
-            rows = [shared.value.judge(t.as_py()) for t in texts]
+            rows = [shared().judge(t.as_py()) for t in texts]
             yield pa.array([dict(zip(("lang", "score", "accepted"), r, strict=True)) for r in rows], kind)
 
     return arrow_udf(run, "lang string, score double, accepted boolean", ArrowUDFType.SCALAR_ITER)

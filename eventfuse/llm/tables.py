@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir
@@ -24,6 +25,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def share(spark: SparkSession, value):
+    """A function that gives tasks a copy of `value`, rebuilt once in each worker process.
+
+    Classes of this package travel with it, so workers need no installed copy of the package.
+    """
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def get():
+        if not hasattr(packed, "rebuilt"):
+            packed.rebuilt = cloudpickle.loads(packed.value)
+        return packed.rebuilt
+
+    return get
+
+
 def prefix_scan(
     df: DataFrame, group: list[str], block: str, order: list[str], values: dict[str, tuple[str, str]]
 ) -> DataFrame:

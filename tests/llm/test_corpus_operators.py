@@ -168,11 +168,11 @@ def test_bpe_equals_tiktoken_and_round_trips(spark, documents, texts, vocabulary
     import tiktoken
 
     other = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    coded = documents.select("doc_id", vocabulary.encoder(spark)("text").alias("ids"))
-    for r in coded.select("doc_id", "ids", vocabulary.decoder(spark)("ids").alias("bytes")).collect():
+    for r in documents.select("doc_id", vocabulary.coder(spark)("text").alias("coded")).select("doc_id", "coded.*").collect():
         text = texts[r["doc_id"]] or ""
         assert r["ids"] == other.encode_ordinary(text)
-        assert bytes(r["bytes"]) == text.encode()
+        assert bytes(r["decoded"]) == text.encode()
+    assert documents.where("false").select(vocabulary.coder(spark)("text")).count() == 0
     rng = random.Random(2)
     odd = [*map(chr, range(1, 300)), " ", "　", "中", "😀", "'s", "\r\n", *" " * 60]
     mixed = ["".join(rng.choices(odd, k=rng.randint(0, 30))) for _ in range(3000)]

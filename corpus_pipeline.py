@@ -49,9 +49,10 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
     bpe = ByteBpe.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    coded = docs.select("doc_id", "source", "text", bpe.encoder(spark)("text").alias("token_ids"))
-    same = bpe.decoder(spark)("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.withColumn("decodes", same).select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "decodes")
+    coded = docs.select("doc_id", "source", "text", bpe.coder(spark)("text").alias("coded"))
+    same = F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    ids = F.col("coded.ids")
+    return coded.select("doc_id", "source", F.size(ids).alias("n_tokens"), ids.alias("token_ids"), same.alias("decodes"))
 
 
 STAGES = [

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from ..session import run_dir
 from .bpe import ByteBpe
 from .hamming import sign_codes, top_k
 from .language import learn_languages, with_language
@@ -17,6 +19,7 @@ from .quality import host_rules
 from .secrets import KINDS, SHAPES, find_secrets
 from .sharding import shard_documents
 from .tables import stored
+from .token_files import read_token_files, write_token_files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -134,3 +137,15 @@ def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", F.coalesce("removed", none).alias("removed_lines"))
         .withColumn("n_removed", F.size("removed_lines").cast("long"))
     )
+
+
+def write_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents written to flat token files, each ended by id 2, and read back from them.
+
+    `tokenizer` is the path of a byte-level tokenizer file; the English one in the folder that the
+    environment variable TOKENIZER_DIR names, if left out.
+    """
+    coder = Tokenizer.from_file(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    folder = run_dir(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), coder, 2, folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

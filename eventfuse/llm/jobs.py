@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from ..session import run_dir
 from .bpe import ByteBpe
+from .collocations import top_collocations
 from .hamming import sign_codes, top_k
 from .language import learn_languages, with_language
 from .line_duplicates import removed_by_document
@@ -149,3 +150,8 @@ def write_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
     folder = run_dir(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), coder, 2, folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return top_collocations(read_table(spark, data_dir, "documents"), 2000)

@@ -25,9 +25,9 @@ from .tables import share, stored
 
 LEAST, LONGEST = 100, 5
 #: Bytes of text whose occurrences are one row of a relation.
-SLICE = 1 << 20
+SLICE = 1 << 18
 #: Bits of the bitmap of frequent phrases, and how many one row of it holds.
-FILTER_BITS, ROW_BITS = 1 << 26, 1 << 15
+FILTER_BITS, ROW_BITS = 1 << 25, 1 << 15
 UNKNOWN = "und"
 STEP = np.uint64(0x9E3779B97F4A7C15)
 

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, avro, contract, decode, export, ingest, normalize, profile, topics
-from .plans import activity, approx, behaviour, events, feeds, flows, graph, security
+from .operators import audit, avro, contract, decode, export, ingest, normalize, profile, recover, republish, topics
+from .plans import activity, approx, behaviour, concurrency, events, feeds, flows, graph, lag, risk, security, unified
 from .schemas import CONTRACT_COLUMNS, NORMALIZED_TOPIC, RAW_TOPIC
 from .session import run_dir
 from .sources.tables import read_feed_lines_stream, read_table, read_topic_stream
@@ -62,6 +62,17 @@ def normalize_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(normalize.normalize_messages(raw), os.path.join(base, "table"))
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages left out for the case of a field name or a value of a wrong type, repaired and normalized.
+
+    Appends the rows to the normalized table and keeps the messages that still give none, with a reason.
+    """
+    base = run_dir(spark, "recover")
+    rows, lost = recover.recover_messages(_raw(spark, data_dir))
+    lost.write.parquet(os.path.join(base, "lost"))
+    return _written(rows, os.path.join(base, "table"))
+
+
 def normalize_without_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalization with missing device, system and auth method left NULL."""
     return normalize.normalize_messages(_raw(spark, data_dir), defaults=None)
@@ -146,6 +157,29 @@ def schema_id_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return avro.schema_usage(_normalized_topic(spark, data_dir), _registry(spark, data_dir))
 
 
+def republish_under_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalized topic's history with every value in the latest contract schema.
+
+    The topic is decoded once. Its messages go to a new topic folder; undecodable ones and those that
+    break the contract are set aside beside it.
+    """
+    registry, base = _registry(spark, data_dir), run_dir(spark, "republish")
+    schema_id, text = avro.latest_schema_id(registry)
+    decoded = _written(republish.classify_for_schema(_normalized_topic(spark, data_dir), registry, schema_id), os.path.join(base, "decoded"))
+    decoded.where("reason is not null").select("partition", "offset", "reason").write.parquet(os.path.join(base, "rejects", "avro"))
+    republish.violations(decoded).write.parquet(os.path.join(base, "rejects", "contract"))
+    return _written(republish.republished(decoded, text, schema_id), os.path.join(base, "topic")).select("partition", "offset", "key", "value")
+
+
+def load_unified_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalized topic as one analysis table by day, without re-sent copies and in one vocabulary."""
+    base = run_dir(spark, "unified-events")
+    decoded = _written(unified.classified_by_value(_normalized_topic(spark, data_dir), _registry(spark, data_dir)), os.path.join(base, "decoded"))
+    decoded.where("reason is not null").select("partition", "offset", "reason").write.parquet(os.path.join(base, "rejects"))
+    unified.load_events(unified.unified_events(decoded), os.path.join(base, "table"))
+    return unified.read_events(spark, os.path.join(base, "table"))
+
+
 # --- CSV export -----------------------------------------------------------------------------
 
 def export_normalized_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,6 +325,27 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of offsets missing from the partitions of both topics."""
+    return topics.missing_offsets(_raw(spark, data_dir).unionByName(_normalized_topic(spark, data_dir)))
+
+
+def rekey_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic copied into one keyed by user, so that a user's messages share a partition in order."""
+    return _written(topics.rekeyed(_raw(spark, data_dir)), os.path.join(run_dir(spark, "rekey"), "topic"))
+
+
+def consumer_lag_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consumer group was behind on every partition at the end of every hour."""
+    return lag.consumer_lag_over_time(
+        {
+            ("event-normalizer", RAW_TOPIC): _raw(spark, data_dir),
+            ("csv-exporter", NORMALIZED_TOPIC): _normalized_topic(spark, data_dir),
+        },
+        read_table(spark, data_dir, "offset_commits", balance=False),
+    )
+
+
 # --- normalized-table profiles --------------------------------------------------------------
 
 def dedupe_normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,6 +424,11 @@ def shared_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return security.shared_fingerprints(_events(spark, data_dir))
 
 
+def login_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of every login from the account's earlier events alone."""
+    return risk.login_risk_features(_events(spark, data_dir, reused=True))
+
+
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped transitively through shared device fingerprints."""
     return graph.linked_account_groups(_events(spark, data_dir, reused=True))
@@ -379,6 +439,11 @@ def session_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.session_activity_summary(_events(spark, data_dir))
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's largest number of login sessions open at once."""
+    return concurrency.peak_concurrent_sessions(activity.session_activity_summary(_events(spark, data_dir)))
+
+
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user activity, failures, addresses, countries and VPN use."""
     return activity.user_activity_profile(_events(spark, data_dir))

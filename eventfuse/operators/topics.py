@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import json as J
+from ..functions.text import utf8_text
+from ..plans.sequences import numbered
+
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
@@ -106,3 +110,51 @@ def consumer_lag(topics: dict[tuple[str, str], DataFrame], offsets: DataFrame) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: Offsets of a partition that one block spans.
+OFFSET_BLOCK_BITS = 20
+
+
+def missing_offsets(messages: DataFrame) -> DataFrame:
+    """Unbroken ranges of offsets that no message of a topic partition has, between its first and last.
+
+    Columns: topic, partition, first_missing, last_missing, missing, and the times of the messages on both
+    sides. A partition is read in blocks of offsets; a gap between two blocks is found from their edges.
+    """
+    key = ["topic", "partition"]
+    here = F.struct("offset", "timestamp")
+    rows = messages.select(*key, F.shiftright("offset", OFFSET_BLOCK_BITS).alias("block"), here.alias("after"))
+    inside = rows.withColumn("before", F.lag("after").over(Window.partitionBy(*key, "block").orderBy("after")))
+    edges = rows.groupBy(*key, "block").agg(F.min("after").alias("after"), F.max("after").alias("last"))
+    # One row for each block, so a partition's edges are few.
+    between = edges.withColumn("before", F.lag("last").over(Window.partitionBy(*key).orderBy("block")))
+    pairs = inside.select(*key, "before", "after").union(between.select(*key, "before", "after"))
+    first, last = F.col("before.offset") + 1, F.col("after.offset") - 1
+    return pairs.where(first <= last).select(
+        *key, first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing"),
+        F.col("before.timestamp").alias("time_before"), F.col("after.timestamp").alias("time_after"),
+    )
+
+
+#: Fields that may name the user of a payload, the first non-empty text wins.
+USER_FIELDS = ("user_id", "identifiant_utilisateur", "uid")
+
+
+def rekeyed(messages: DataFrame, partitions: int = 6, fields: tuple[str, ...] = USER_FIELDS) -> DataFrame:
+    """The topic with each message keyed by the user in its payload, in new partitions and offsets.
+
+    Columns: key, value, partition, offset, timestamp, source_partition and source_offset. Payloads that are
+    no JSON object or name no user keep their key. A message without any key stays in its partition, all
+    others go by the key's CRC-32. Offsets follow time, then the old partition and offset.
+    """
+    users = J.members(J.parse_single_json(utf8_text(F.col("value"))), list(fields))
+    text = lambda name: F.expr(f"CASE WHEN schema_of_variant(_user.`{name}`) = 'STRING' THEN nullif(try_variant_get(_user.`{name}`, '$', 'string'), '') END")
+    named = messages.select(
+        "key", "value", "timestamp", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), users.alias("_user")
+    )
+    keyed = named.withColumn("key", F.coalesce(F.coalesce(*map(text, fields)).cast("binary"), F.col("key"))).drop("_user")
+    dealt = F.when(F.length("key") > 0, F.crc32("key") % partitions).otherwise(F.col("source_partition")).cast("int")
+    placed = keyed.withColumn("partition", dealt)
+    out = numbered(placed, "partition", "timestamp", ["timestamp", "source_partition", "source_offset"], "offset")
+    return out.select("key", "value", "partition", "offset", "timestamp", "source_partition", "source_offset")

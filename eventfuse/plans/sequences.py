@@ -86,3 +86,38 @@ def running_max_time(
     bridge = per_bucket.select(key, b, F.max("_bucket_max").over(wb).alias("_before"))
     out = rows.join(bridge, [key, b], "left")
     return out.select(*df.columns, F.greatest("_in_bucket", "_before").alias(out_col))
+
+
+def sums_before(
+    df: DataFrame, key: str, at: str, sums: dict[str, str], latest: dict[str, str], bucket_micros: int = DEFAULT_BUCKET_SECONDS * 1_000_000
+) -> DataFrame:
+    """Adds running values over the rows of the same `key` with a strictly smaller `at` (microseconds).
+
+    `sums` maps a new column to the column it adds up (0 if no row is earlier), `latest` to the one whose
+    maximum it takes (NULL if none is). Rows of one instant do not see each other.
+    """
+    b, whole = "_bucket", {**{n: F.sum(c) for n, c in sums.items()}, **{n: F.max(c) for n, c in latest.items()}}
+    rows = df.withColumn(b, F.floor(F.col(at) / bucket_micros))
+    earlier = Window.partitionBy(key, b).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(key, b).agg(*(total.alias(n) for n, total in whole.items()))
+    combined = {n: F.sum if n in sums else F.max for n in whole}
+    bridge = totals.select(key, b, *(combined[n](n).over(before).alias(f"_before_{n}") for n in whole))
+    out = rows.withColumns({f"_in_{n}": total.over(earlier) for n, total in whole.items()}).join(bridge, [key, b])
+    zero = F.lit(0)
+    return out.select(
+        *df.columns,
+        *((F.coalesce(f"_in_{n}", zero) + F.coalesce(f"_before_{n}", zero)).alias(n) for n in sums),
+        *(F.greatest(f"_in_{n}", f"_before_{n}").alias(n) for n in latest),
+    )
+
+
+def numbered(df: DataFrame, key: str, time_col: str, order: list[str], out_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Adds `out_col`: 0, 1, 2, ... without gaps within each `key`, in the order of `order`, whose first column
+    is `time_col`. No `key` is NULL."""
+    b = "_bucket"
+    rows = df.withColumn(b, time_bucket(F.col(time_col), bucket_seconds))
+    before = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    bridge = rows.groupBy(key, b).agg(F.count(F.lit(1)).alias("_n")).select(key, b, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(key, b).orderBy(*order)) - 1
+    return rows.withColumn("_place", place).join(bridge, [key, b]).select(*df.columns, (F.col("_start") + F.col("_place")).alias(out_col))

@@ -104,9 +104,11 @@ def truthy_text_sql(member: str, name: str, text: str) -> str:
     their own order.
     """
     written = f"get_json_object({text}, '$.{name}')"
-    # With one place that can hold the member, its digits are taken from there.
-    digits = f"""regexp_extract_all({text}, '"{name}"[ \\\\t\\\\r\\\\n]*:[ \\\\t\\\\r\\\\n]*(-?[0-9][0-9.eE+-]*)', 1)"""
-    number = f"CASE WHEN size({digits}) = 1 AND try_cast({digits}[0] AS double) = try_variant_get({member}, '$', 'double') THEN {digits}[0] ELSE {written} END"
+    # The text may also hold the name inside a nested object; the digits that mean this member's number are its own.
+    value = f"try_variant_get({member}, '$', 'double')"
+    places = f"""regexp_extract_all({text}, '"{name}"[ \\\\t\\\\r\\\\n]*:[ \\\\t\\\\r\\\\n]*(-?[0-9][0-9.eE+-]*)', 1)"""
+    digits = f"filter({places}, d -> try_cast(d AS double) = {value})"
+    number = f"coalesce(get({digits}, 0), {written})"
     kind = f"regexp_extract(schema_of_variant({member}), '^([A-Z]+)', 1)"
     return (
         f"CASE {kind} "

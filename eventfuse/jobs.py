@@ -51,15 +51,25 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _decoded_once(raw: DataFrame, path: str) -> DataFrame:
+    """The classified messages of a raw topic, decoded once and written to `path` for all outputs that follow.
+
+    Key and value are kept for messages that give no row, since those alone are set aside whole."""
+    c = decode.classify_messages(raw, keep=("key", "value", "timestamp"))
+    lost = F.col("reason").isNotNull() | ~F.col("routed")
+    return _written(c.withColumns({x: F.when(lost, F.col(x)) for x in ("key", "value")}), path)
+
+
 def normalize_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixed raw topic normalized into the 19-column canonical event table.
 
     Appends the rows to a normalized table, sets the other messages aside with a reason, and
     returns the table read back.
     """
-    raw, base = _raw(spark, data_dir), run_dir(spark, "normalize")
-    flows.set_aside(decode.classify_messages(raw, keep=("key", "value")), os.path.join(base, "rejects"))
-    return _written(normalize.normalize_messages(raw), os.path.join(base, "table"))
+    base = run_dir(spark, "normalize")
+    decoded = _decoded_once(_raw(spark, data_dir), os.path.join(base, "decoded"))
+    flows.set_aside(decoded, os.path.join(base, "rejects"))
+    return _written(normalize.normalize_classified(decoded), os.path.join(base, "table"))
 
 
 def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +142,10 @@ def publish_normalized_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     contract and messages that cannot be normalized are set aside beside it, with reasons.
     """
     schema_id, text = avro.latest_schema_id(_registry(spark, data_dir))
-    raw, base = _raw(spark, data_dir), run_dir(spark, "publish")
-    flows.set_aside(decode.classify_messages(raw, keep=("key", "value")), os.path.join(base, "rejects", "messages"))
-    n = normalize.normalize_messages(raw, with_source=True)
+    base = run_dir(spark, "publish")
+    decoded = _decoded_once(_raw(spark, data_dir), os.path.join(base, "decoded"))
+    flows.set_aside(decoded, os.path.join(base, "rejects", "messages"))
+    n = normalize.normalize_classified(decoded, with_source=True)
     contract.violating(n).write.parquet(os.path.join(base, "rejects", "contract"))
     rows = contract.conforming(n, keep=("partition", "offset"))
     enc = avro.encode_contract(rows, text, schema_id, keep=("partition", "offset", "source_producer"))
@@ -258,9 +269,10 @@ def ingest_feed_to_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the messages and, beside them, every rejected event line with its reason; returns
     the messages read back.
     """
-    lines, base = _lines(spark, data_dir), run_dir(spark, "ingest")
-    ingest.rejected_event_lines(lines).write.parquet(os.path.join(base, "rejects"))
-    return _written(ingest.feed_messages(lines), os.path.join(base, "messages"))
+    base = run_dir(spark, "ingest")
+    outcomes = _written(ingest.classify_lines(_lines(spark, data_dir)), os.path.join(base, "lines"))
+    ingest.rejected_lines(outcomes).write.parquet(os.path.join(base, "rejects"))
+    return _written(outcomes.where("outcome = 'message'").select("line_id", "feed", "key", "value"), os.path.join(base, "messages"))
 
 
 def replayed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

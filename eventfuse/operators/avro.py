@@ -9,6 +9,7 @@ well-framed bodies of registered schemas go through the Arrow-batched codec in
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,20 @@ def registry_schemas(registry: DataFrame) -> dict[int, str]:
     return {int(r["schema_id"]): r["schema_text"] for r in rows}
 
 
+def readable_schemas(registry: DataFrame) -> tuple[dict[int, tuple], list[int]]:
+    """schema_id -> field plan of every schema the codec can read, and the ids of all registered schemas.
+
+    A schema of another type or with nested fields has no plan. Only its own messages are undecodable then.
+    """
+    plans, ids = {}, []
+    for r in registry.select("schema_id", "schema_type", "schema_text").collect():
+        ids.append(int(r["schema_id"]))
+        if (r["schema_type"] or "").upper() == "AVRO":
+            with suppress(ValueError, KeyError, TypeError):
+                plans[ids[-1]] = compile_schema(r["schema_text"])
+    return plans, sorted(ids)
+
+
 def latest_schema_id(registry: DataFrame, subject: str = CONTRACT_SUBJECT) -> tuple[int, str]:
     """(id, text) of the latest version of `subject`."""
     versions = registry.where(F.col("subject") == subject).orderBy(F.desc("version"))
@@ -78,6 +93,9 @@ def _decoder(plans: dict, keep: list[str], out_schema: T.StructType):
             yield built(batch.filter(pc.invert(ready)), {})
             for sid in pc.unique(batch.column("schema_id").filter(ready)).to_pylist():
                 part = batch.filter(pc.and_(ready, pc.equal(batch.column("schema_id"), sid)))
+                if sid not in plans:
+                    yield built(part, {"reason": pa.array(["undecodable"] * part.num_rows, pa.string())})
+                    continue
                 wanted = {source: types[c] for c, source in sources[sid].items()}
                 fields, ok = decode_columns(part.column("value"), plans[sid], wanted, HEADER_SIZE)
                 columns = {c: fields[source] for c, source in sources[sid].items()}
@@ -99,9 +117,8 @@ def classify_avro(messages: DataFrame, registry: DataFrame, keep: tuple[str, ...
     writer's fields of the same name; a writer without `timestamp` supplies it from
     `event_timestamp_raw`.
     """
-    schemas = registry_schemas(registry)
-    plans = {sid: compile_schema(text) for sid, text in schemas.items()}
-    framed = messages.select(*keep, "value").withColumns(frame_columns(F.col("value"), sorted(plans)))
+    plans, known = readable_schemas(registry)
+    framed = messages.select(*keep, "value").withColumns(frame_columns(F.col("value"), known))
     # Only bodies that still need decoding travel to the Python side.
     framed = framed.withColumn("value", F.when(F.col("reason").isNull(), F.col("value")))
     in_fields = {f.name: f for f in framed.schema.fields}

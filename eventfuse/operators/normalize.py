@@ -79,7 +79,19 @@ def normalize_messages(
     streaming DataFrame.
     """
     c = classify_messages(messages, dialects, keep=("timestamp",))
-    decoded = c.where(F.col("reason").isNull()).withColumnRenamed("timestamp", "record_time")
+    return normalize_classified(c, dialects=dialects, time_format=time_format, defaults=defaults, with_source=with_source)
+
+
+def normalize_classified(
+    classified: DataFrame,
+    *,
+    dialects: tuple[Dialect, ...] = DIALECTS,
+    time_format: str = "iso",
+    defaults: dict[str, str] | None = DEFAULTS,
+    with_source: bool = False,
+) -> DataFrame:
+    """`normalize_messages` of messages that `classify_messages` has decoded, with their `timestamp` kept."""
+    decoded = classified.where(F.col("reason").isNull()).withColumnRenamed("timestamp", "record_time")
     keep = ("partition", "offset") if with_source else ()
     routed = route_dialects(decoded, dialects, keep=(*keep, "record_time"))
     return normalize_routed(routed, time_format=time_format, defaults=defaults, keep=keep)

@@ -178,3 +178,20 @@ def test_columnar_coding_equals_coding_record_by_record():
             assert not good and set(row.values()) == {None}
         else:
             assert good and repr(row) == repr(want)
+
+
+def test_unreadable_schemas_affect_their_own_messages_only(spark, data_dir):
+    from eventfuse.operators import avro
+    from eventfuse.functions.avro_binary import registry_header
+
+    registry = spark.read.parquet(f"{data_dir}/schema_registry.parquet")
+    messages = spark.read.parquet(f"{data_dir}/normalized_messages.parquet")
+    # Made-up schemas of other subjects: one with a nested field, one that is no Avro schema.
+    nested = '{"type": "record", "name": "Order", "fields": [{"name": "items", "type": {"type": "array", "items": "string"}}]}'
+    more = spark.createDataFrame([(50, "orders-value", 1, "AVRO", nested), (51, "notes-value", 1, "JSON", "{}")], "schema_id int, subject string, version int, schema_type string, schema_text string")
+    wider = registry.unionByName(more, allowMissingColumns=True)
+    columns = ["partition", "offset", "reason"]
+    assert spark_multiset(avro.classify_avro(messages, wider), columns) == spark_multiset(avro.classify_avro(messages, registry), columns)
+    own = spark.createDataFrame([(0, i, bytearray(registry_header(i) + b"\0")) for i in (50, 51, 52)], "`partition` int, `offset` long, value binary")
+    reasons = {r["offset"]: r["reason"] for r in avro.undecodable(own, wider).collect()}
+    assert reasons == {50: "undecodable", 51: "undecodable", 52: "unknown_schema"}

@@ -130,3 +130,11 @@ def test_text_capture_files_ingest(spark, tmp_path):
     lines = read_text_feed(spark, str(capture), "feed1")
     got = sorted((r["outcome"], r["key"]) for r in ingest.classify_lines(lines).collect())
     assert got == sorted([("other", None), ("message", b"U1"), ("empty", None), ("other", None), ("invalid_json", None)])
+
+
+def test_numeric_ids_keep_their_digits(spark):
+    from eventfuse.functions.json import truthy_text_sql
+
+    texts = ['{"a": 1.50}', '{"b": {"a": 2.0}, "a": 1.50}', '{"a": 12345678901234567890.10, "c": [{"a": 7}]}', '{"a": 0.0}', '{"c": {"a": 3}}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string").selectExpr("t", "try_variant_get(try_parse_json(t), '$.a', 'variant') AS m")
+    assert [r[0] for r in df.selectExpr(truthy_text_sql("m", "a", "t")).collect()] == ["1.50", "1.50", "12345678901234567890.10", None, None]

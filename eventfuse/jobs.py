@@ -8,12 +8,13 @@ collected. The building blocks they compose live in `eventfuse.operators`,
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import audit, avro, contract, decode, export, ingest, normalize, profile, recover, republish, topics
-from .plans import activity, approx, behaviour, concurrency, events, feeds, flows, graph, lag, risk, security, unified
+from .plans import activity, anonymity, approx, behaviour, campaigns, concurrency, events, feeds, flows, graph, lag, risk, security, unified
 from .schemas import CONTRACT_COLUMNS, NORMALIZED_TOPIC, RAW_TOPIC
 from .session import run_dir
 from .sources.tables import read_feed_lines_stream, read_table, read_topic_stream
@@ -191,6 +192,14 @@ def load_unified_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return unified.read_events(spark, os.path.join(base, "table"))
 
 
+def release_anonymized_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events without personal identifiers, no account recognisable by a rare combination of values.
+
+    Pseudonyms depend on a secret drawn for this release, which is written nowhere.
+    """
+    return _written(anonymity.released_events(load_unified_event_table(spark, data_dir), secrets.token_hex(32)), os.path.join(run_dir(spark, "release"), "events"))
+
+
 # --- CSV export -----------------------------------------------------------------------------
 
 def export_normalized_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,6 +450,11 @@ def login_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.login_risk_features(_events(spark, data_dir, reused=True))
 
 
+def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed logins grouped into campaigns across accounts and addresses."""
+    return campaigns.attack_campaigns(_events(spark, data_dir, reused=True))
+
+
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped transitively through shared device fingerprints."""
     return graph.linked_account_groups(_events(spark, data_dir, reused=True))

@@ -18,49 +18,42 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 
-def linked_account_groups(events: DataFrame, min_size: int = 2) -> DataFrame:
-    """Accounts in components of at least `min_size` linked by shared fingerprints, with the
-    component's smallest account id as group id and its size."""
-    spark = events.sparkSession
-    shared_dir(spark)
-    edges = (
-        events.where(
-            F.col("user_id").isNotNull() & F.col("device_fingerprint").isNotNull() & (F.col("device_fingerprint") != "")
-        )
-        .select("user_id", F.col("device_fingerprint").alias("fp"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The smallest `a` of each `a`'s connected component, as `label`. `edges` links `a` to `b`; neither is NULL."""
+    shared_dir(edges.sparkSession)
+    edges = edges.select("a", "b").distinct().checkpoint()
+    labels = edges.select("a").distinct().withColumn("label", F.col("a"))
     while True:
-        fp_label = edges.join(labels, "user_id").groupBy("fp").agg(F.min("label").alias("label"))
+        of_b = edges.join(labels, "a").groupBy("b").agg(F.min("label").alias("label"))
         new = (
-            edges.join(fp_label, "fp")
-            .groupBy("user_id")
+            edges.join(of_b, "b")
+            .groupBy("a")
             .agg(F.min("label").alias("cand"))
-            .join(labels, "user_id")
-            .select("user_id", F.least("label", "cand").alias("label"), (F.col("cand") < F.col("label")).alias("moved"))
+            .join(labels, "a")
+            .select("a", F.least("label", "cand").alias("label"), (F.col("cand") < F.col("label")).alias("moved"))
         )
-        # Pointer jumping: an account also takes its label's own label. Labels are account ids
-        # of the same component, so this stays exact and shortens long chains geometrically.
-        # Many accounts share one label, which makes that label a hot join key on one side
-        # only; adaptive skew handling splits it.
-        hop = new.alias("a").join(new.alias("b"), F.col("a.label") == F.col("b.user_id"), "left").select(
-            F.col("a.user_id").alias("user_id"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            (F.col("a.moved") | (F.coalesce(F.col("b.label"), F.col("a.label")) < F.col("a.label"))).alias("moved"),
+        # Pointer jumping: a label also takes its own label. Labels are members of the same
+        # component, so this stays exact and shortens long chains geometrically. Many members
+        # share one label, which makes that label a hot join key on one side only; adaptive
+        # skew handling splits it.
+        other = F.coalesce(F.col("y.label"), F.col("x.label"))
+        new = new.alias("x").join(new.alias("y"), F.col("x.label") == F.col("y.a"), "left").select(
+            F.col("x.a").alias("a"),
+            F.least(F.col("x.label"), other).alias("label"),
+            (F.col("x.moved") | (other < F.col("x.label"))).alias("moved"),
         )
-        new = hop
-        # A reliable checkpoint per round: the label table is one row per account, and
+        # A reliable checkpoint per round: the label table is one row per member, and
         # cutting the lineage keeps a lost executor from replaying every earlier round.
         new = new.checkpoint()
-        changed = new.where("moved").limit(1).count()
-        labels = new.select("user_id", "label")
-        if changed == 0:
-            break
+        labels = new.select("a", "label")
+        if new.where("moved").isEmpty():
+            return labels
+
+
+def linked_account_groups(events: DataFrame, min_size: int = 2) -> DataFrame:
+    """Accounts in components of at least `min_size` linked by shared fingerprints, with the
+    component's smallest account id as group id and its size."""
+    known = F.col("user_id").isNotNull() & F.col("device_fingerprint").isNotNull() & (F.col("device_fingerprint") != "")
+    labels = component_labels(events.where(known).select(F.col("user_id").alias("a"), F.col("device_fingerprint").alias("b")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("group_size") >= min_size)
-        .select("user_id", F.col("label").alias("group_id"), "group_size")
-    )
+    return labels.join(sizes, "label").where(F.col("group_size") >= min_size).select(F.col("a").alias("user_id"), F.col("label").alias("group_id"), "group_size")

@@ -243,3 +243,71 @@ def test_peak_concurrent_sessions(spark, sf_mid, events):
         peak, at = max(((sum(s <= i <= e for s, e in spans), i) for i in instants), key=lambda p: (p[0], midnight - p[1]))
         want.append({"day": day, "sessions": n, "peak": peak, "peak_at": at})
     check(jobs.peak_concurrent_sessions(spark, sf_mid), want)
+
+
+def test_attack_campaigns(spark, sf_mid, events):
+    failures = sorted((e for e in events if e["event_type"] in FAIL), key=lambda e: (e["t"], e["partition"], e["offset"]))
+    group = list(range(len(failures)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    last = {}
+    for i, e in enumerate(failures):
+        for c in ("user_id", "ip_address"):
+            if e[c] is not None:
+                j = last.get((c, e[c]))
+                if j is not None and e["t"] - failures[j]["t"] <= dt.timedelta(seconds=60):
+                    group[root(i)] = root(j)
+                last[c, e[c]] = i
+    campaigns = defaultdict(list)
+    for i, e in enumerate(failures):
+        campaigns[root(i)].append(e)
+    entered = lambda user, a, b: any(e["user_id"] == user and e["event_type"] in SUCC and a <= e["t"] <= b for e in events)
+    want = []
+    for own in campaigns.values():
+        if len(own) >= 5:
+            start, end = own[0]["t"], own[-1]["t"]
+            users = {e["user_id"] for e in own} - {None}
+            want.append({
+                "first_partition": own[0]["partition"], "first_offset": own[0]["offset"], "start_time": start, "end_time": end, "failures": len(own),
+                "users": len(users), "ip_addresses": len({e["ip_address"] for e in own} - {None}),
+                "entered_users": sum(entered(u, start, end + dt.timedelta(seconds=600)) for u in users),
+            })
+    assert want
+    check(jobs.attack_campaigns(spark, sf_mid), want)
+
+
+TRAITS = ("country_code", "device_type", "operating_system")
+
+
+def test_released_events(spark, sf_mid):
+    table = [r for r in jobs.load_unified_event_table(spark, sf_mid).collect() if r["user_id"] is not None and r["event_day"] is not None]
+    released = jobs.release_anonymized_events(spark, sf_mid).collect()
+    accounts = {r["account"]: tuple(r[t] for t in TRAITS) for r in released}
+    assert len({(r["account"], *(r[t] for t in TRAITS)) for r in released}) == len(accounts)
+    assert min(Counter(accounts.values()).values()) >= 10
+    # Combinations that ten accounts share by themselves are released as they are.
+    values = defaultdict(lambda: [Counter() for _ in TRAITS])
+    for r in table:
+        for c, t in zip(values[r["user_id"]], TRAITS, strict=True):
+            c.update([r[t]] if r[t] is not None else [])
+    own = {u: tuple(min(c, key=lambda v: (-c[v], v.encode())) if c else None for c in cs) for u, cs in values.items()}
+    shared = {c: n for c, n in Counter(own.values()).items() if n >= 10}
+    got = Counter(accounts.values())
+    assert all(got[c] >= n for c, n in shared.items())
+    rare = len(own) - sum(shared.values())
+    assert len(accounts) == len(own) - (rare if rare < 10 else 0)
+    assert sum((Counter((r["event_day"], r["event_type"], r["uses_vpn"]) for r in released) - Counter((r["event_day"], r["event_type"], r["uses_vpn"]) for r in table)).values()) == 0
+
+
+@pytest.mark.parametrize("sizes, left", [([12, 9], [12]), ([12, 9, 9], [12, 18]), ([12, 4, 4, 4], [12, 12]), ([15, 3], [15])])
+def test_rare_combinations_merge_or_leave(spark, sizes, left):
+    from eventfuse.plans.anonymity import shared_traits
+
+    # Made-up accounts; each group has a country of its own.
+    rows = [(f"{g}-{i}", f"C{g}", "mobile", None) for g, n in enumerate(sizes) for i in range(n)]
+    got = shared_traits(spark.createDataFrame(rows, "user_id string, country_code string, device_type string, operating_system string"), 10).collect()
+    assert sorted(Counter(tuple(r[1:]) for r in got).values()) == sorted(left)

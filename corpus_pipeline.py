@@ -28,11 +28,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier line; a document may become empty."""
-    removed = removed_by_document(docs).select(F.col("doc_id").alias("_id"), "removed")
-    rest = docs.join(removed, F.col("doc_id") == F.col("_id"), "left").withColumn("text", without_lines(F.col("text"), F.col("removed")))
-    if "n_chars" in docs.columns:
-        rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rest.select(*docs.columns)
+    removed = removed_by_document(docs)
+    # Inside a struct, the documents' columns cannot clash with the joined ones.
+    both = docs.select(F.struct(*docs.columns).alias("doc")).join(removed, F.col("doc.doc_id") == removed["doc_id"], "left")
+    text = without_lines(F.col("doc.text"), F.col("removed"))
+    new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return both.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -50,3 +50,37 @@ SELECT coalesce(m.group_id, c.group_id) AS group_id, coalesce(m.topic, c.topic)
        coalesce(m.pending_messages, 0) AS pending_messages
 FROM m FULL OUTER JOIN c ON m.group_id = c.group_id AND m."partition" = c."partition"
 """
+
+MISSING_OFFSETS_SQL = """
+SELECT topic, "partition", before + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - before - 1 AS missing,
+       time_before, "timestamp" AS time_after
+FROM (
+  SELECT *, lag("offset") OVER w AS before, lag("timestamp") OVER w AS time_before
+  FROM (SELECT * FROM raw_messages UNION ALL SELECT * FROM normalized_messages)
+  WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+WHERE "offset" > before + 1
+"""
+
+LAG_OVER_TIME_SQL = """
+WITH m AS (
+  SELECT 'event-normalizer' AS group_id, topic, "partition", "offset", "timestamp" FROM raw_messages
+  UNION ALL
+  SELECT 'csv-exporter', topic, "partition", "offset", "timestamp" FROM normalized_messages
+), span AS (
+  SELECT group_id, date_trunc('hour', min("timestamp")) AS first, date_trunc('hour', max("timestamp")) AS last FROM m GROUP BY group_id
+), grid AS (
+  SELECT group_id, topic, "partition", unnest(generate_series(first, last, INTERVAL 1 HOUR)) AS hour
+  FROM (SELECT DISTINCT group_id, topic, "partition" FROM m) JOIN span USING (group_id)
+), state AS (
+  SELECT g.group_id, g.topic, g."partition", g.hour, arg_max(c.committed_offset, (c.committed_at, c.commit_id)) AS committed_offset
+  FROM grid g LEFT JOIN offset_commits c
+    ON c.group_id = g.group_id AND c.topic = g.topic AND c."partition" = g."partition" AND c.committed_at < g.hour + INTERVAL 1 HOUR
+  GROUP BY ALL
+)
+SELECT s.group_id, s.topic, s."partition", s.hour, s.committed_offset, max(m."offset") + 1 AS end_offset,
+       count(m."offset") FILTER (WHERE s.committed_offset IS NULL OR m."offset" >= s.committed_offset) AS pending_messages
+FROM state s LEFT JOIN m
+  ON m.group_id = s.group_id AND m.topic = s.topic AND m."partition" = s."partition" AND m."timestamp" < s.hour + INTERVAL 1 HOUR
+GROUP BY ALL
+"""

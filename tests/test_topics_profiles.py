@@ -9,9 +9,16 @@ import brute
 from helpers import arrow_rows, as_multiset, diff, spark_multiset
 
 from eventfuse import jobs
-from eventfuse.operators.topics_sql import CONSUMER_LAG_SQL, DEDUPE_REDELIVERED_SQL, HOT_KEYS_SQL, PARTITION_LOAD_SQL
+from eventfuse.operators.topics_sql import (
+    CONSUMER_LAG_SQL,
+    DEDUPE_REDELIVERED_SQL,
+    HOT_KEYS_SQL,
+    LAG_OVER_TIME_SQL,
+    MISSING_OFFSETS_SQL,
+    PARTITION_LOAD_SQL,
+)
 
-TABLES = ["raw_messages", "normalized_messages", "consumer_offsets", "schema_registry", "feed_lines"]
+TABLES = ["raw_messages", "normalized_messages", "consumer_offsets", "offset_commits", "schema_registry", "feed_lines"]
 
 
 @pytest.fixture(params=["sf_small", "odd_dir"])
@@ -32,6 +39,7 @@ def duck(data_dir, sql):
 @pytest.mark.parametrize("name,sql", [
     ("partition_load", PARTITION_LOAD_SQL), ("hot_keys_topk", HOT_KEYS_SQL),
     ("dedupe_redelivered_messages", DEDUPE_REDELIVERED_SQL), ("consumer_lag", CONSUMER_LAG_SQL),
+    ("consumer_lag_over_time", LAG_OVER_TIME_SQL), ("missing_offset_ranges", MISSING_OFFSETS_SQL),
 ])
 def test_topic_jobs_match_sql(spark, data_dir, name, sql):
     df = getattr(jobs, name)(spark, data_dir)

@@ -21,11 +21,12 @@ from pyspark.sql.functions import ArrowUDFType, arrow_udf
 from .hashing import BASE, mix, small_slices, text_bytes, words
 from .tables import stored
 
-SIMILARITY = 0.8
+#: Jaccard similarity from which lines are alike, as a fraction: filters then need whole numbers only.
+ALIKE, OF = 4, 5
 #: Word frequencies are kept by hash in this many counters, cut into this many rows.
 COUNTERS, PIECES = 1 << 20, 256
-#: A word that occurs this often is common: lines that share it are first compared with the earliest one.
-COMMON = 64
+#: Min-hashes of a line's words; lines that share one are first compared with the earliest such line.
+MARKS = 3
 NEWLINE = 10
 
 
@@ -94,35 +95,40 @@ def word_sets(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tupl
 
 def prefix_length(n: np.ndarray) -> np.ndarray:
     """How many rarest words of a set of `n` hold one shared with any similar set."""
-    return np.where(n > 0, n - np.ceil(SIMILARITY * n - 1e-9).astype(np.int64) + 1, 0)
+    return np.where(n > 0, n - -(-ALIKE * n // OF) + 1, 0)
 
 
 def line_table(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """One row per line with words: doc_id, line, set (hash of its words), n, bits, prefix and `common`.
+    """One row per line with words: doc_id, line, set (hash of its words), n, low, high, marks and prefix.
 
-    `common` counts the prefix words, always its last ones, that occur `COMMON` times or more.
+    `low` and `high` are the halves of a 128-bit map in which each word flips one bit. `marks` are min-hashes.
     """
     shared = documents.sparkSession.sparkContext.broadcast(frequency_classes(frequency))
-    common_class = frequency_classes(np.array([COMMON]))[0]
+    one = np.uint64(1)
 
     def run(batches):
         for batch in batches:
             at = 0
             for texts in small_slices(batch.column("text")):
                 data, bounds, counts = split_lines(texts)
-                tokens, ends, rank = word_sets(data, bounds, shared.value)
+                tokens, ends, _ = word_sets(data, bounds, shared.value)
                 n = np.diff(ends)
                 full = np.flatnonzero(n)
                 starts = ends[:-1][full]
                 many = prefix_length(n[full])
                 stops = np.cumsum(many)
                 inner = np.repeat(starts - stops + many, many) + np.arange(many.sum())
-                prefix, often = tokens[inner], rank[inner] >= common_class
-                sets, bits, common = np.zeros((3, len(full)), np.uint64)
+                prefix = tokens[inner]
+                sets, low, high = np.zeros((3, len(full)), np.uint64)
+                marks = np.zeros((len(full), MARKS), np.uint64)
                 if len(full):
-                    sets = mix(np.add.reduceat(mix(tokens ^ np.uint64(BASE)), starts))
-                    bits = np.bitwise_xor.reduceat(np.uint64(1) << (tokens >> np.uint64(58)), starts)
-                    common = np.add.reduceat(often.astype(np.int64), stops - many)
+                    mixed = mix(tokens ^ np.uint64(BASE))
+                    sets = mix(np.add.reduceat(mixed, starts))
+                    upper, bit = tokens >> np.uint64(63), one << ((tokens >> np.uint64(57)) & np.uint64(63))
+                    low = np.bitwise_xor.reduceat(bit * (one - upper), starts)
+                    high = np.bitwise_xor.reduceat(bit * upper, starts)
+                    for k in range(MARKS):
+                        marks[:, k] = np.minimum.reduceat(mixed * np.uint64(pow(BASE, k + 1, 2**64)), starts)
                 text = np.repeat(np.arange(len(texts)), counts)
                 line = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 yield pa.RecordBatch.from_arrays(
@@ -131,17 +137,20 @@ def line_table(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
                         pa.array(line[full].astype(np.int32)),
                         pa.array(sets.view(np.int64)),
                         pa.array(n[full].astype(np.int32)),
-                        pa.array(bits.view(np.int64)),
-                        pa.array(common.astype(np.int32)),
+                        pa.array(low.view(np.int64)),
+                        pa.array(high.view(np.int64)),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(0, marks.size + 1, MARKS, np.int32)), pa.array(mix(marks.ravel()).view(np.int64))
+                        ),
                         pa.ListArray.from_arrays(
                             pa.array(np.concatenate([[0], stops]).astype(np.int32)), pa.array(prefix.astype(np.uint32).view(np.int32))
                         ),
                     ],
-                    ["doc_id", "line", "set", "n", "bits", "common", "prefix"],
+                    ["doc_id", "line", "set", "n", "low", "high", "marks", "prefix"],
                 )
                 at += len(texts)
 
-    schema = "doc_id long, line int, set long, n int, bits long, common int, prefix array<int>"
+    schema = "doc_id long, line int, set long, n int, low long, high long, marks array<long>, prefix array<int>"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -149,40 +158,48 @@ def _place(side: str) -> Column:
     return F.struct(F.col(f"{side}.doc_id").alias("doc_id"), F.col(f"{side}.line").alias("line"))
 
 
-def _may_be_alike() -> Column:
-    """Filters on entries `a` and `b` that share a word; `left` counts the words from that one on."""
-    total = F.col("a.n") + F.col("b.n")
-    need = F.ceil(F.lit(SIMILARITY / (1 + SIMILARITY)) * total - 1e-9)
-    near_length = F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n") - 1e-9
-    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    return near_length & (F.least(F.abs("a.left"), "b.left") >= need) & (differ <= total - 2 * need)
+def _earlier() -> Column:
+    """Whether `a` comes before `b`."""
+    return (F.col("a.doc_id") < F.col("b.doc_id")) | ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.line") < F.col("b.line")))
+
+
+def _near_length() -> Column:
+    return (OF * F.col("a.n") >= ALIKE * F.col("b.n")) & (OF * F.col("b.n") >= ALIKE * F.col("a.n"))
+
+
+def _few_differences() -> Column:
+    """The bitmap filter: alike sets differ in at most this share of their words, and each flips one bit."""
+    flipped = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("low", "high"))
+    return flipped * (OF + ALIKE) <= (F.col("a.n") + F.col("b.n")) * (OF - ALIKE)
 
 
 def head_pairs(sets: DataFrame) -> DataFrame:
-    """Candidate pairs (`a` before `b`) of each line with the earliest line that shares a common word.
+    """Candidate pairs (`a` before `b`) of each line with the earliest line that shares a min-hash.
 
     Lines of very different lengths are never alike, so each range of lengths has its own earliest line.
     """
-    entry = ["doc_id", "line", "n", "bits", "left"]
-    words = sets.where("common > 0").select("*", F.size("prefix").alias("size"), F.posexplode("prefix").alias("pos", "word"))
-    span = F.floor(F.log(F.col("n")) / F.log(F.lit(1 / SIMILARITY))).alias("span")
-    entries = words.where("pos >= size - common").withColumn("left", F.col("n") - F.col("pos")).select("word", span, *entry)
-    heads = entries.groupBy("word", "span").agg(F.min(F.struct(*entry)).alias("head")).select("word", "span", "head.*")
-    a, b = heads.alias("a"), entries.alias("b")
-    met = (F.col("a.word") == F.col("b.word")) & (F.col("a.span") == F.col("b.span")) & (_place("a") < _place("b"))
-    return a.join(b, met & _may_be_alike()).select(_place("a").alias("a"), _place("b").alias("b")).distinct()
+    entry = ["doc_id", "line", "n", "low", "high"]
+    span = F.floor(F.log(F.col("n")) / F.log(F.lit(OF / ALIKE))).alias("span")
+    entries = sets.select(F.explode("marks").alias("mark"), span, *entry)
+    heads = entries.groupBy("mark", "span").agg(F.min(F.struct(*entry)).alias("head"), F.count("*").alias("lines"))
+    a, b = heads.where("lines > 1").select("mark", "span", "head.*").alias("a"), entries.alias("b")
+    met = (F.col("a.mark") == F.col("b.mark")) & (F.col("a.span") == F.col("b.span"))
+    return a.join(b, met & _near_length() & _few_differences() & _earlier()).select(_place("a").alias("a"), _place("b").alias("b")).distinct()
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
     """Pairs of different word sets (`a` before `b`) that pass all filters, for each `b` not yet `settled`."""
     words = sets.select("*", F.posexplode("prefix").alias("pos", "word"))
-    # A minus sign marks settled lines. Both sides of the join then have the same columns, so that the
-    # entries are shuffled once.
+    # Words from the shared one on. A minus sign marks settled lines: both sides of the join then have the
+    # same columns, so that the entries are shuffled once.
     left = F.when(F.col("settled"), F.col("pos") - F.col("n")).otherwise(F.col("n") - F.col("pos"))
-    entries = words.select("doc_id", "line", "n", "bits", left.alias("left"), "word")
+    entries = words.select("doc_id", "line", "n", "low", "high", left.alias("left"), "word")
     a, b = entries.alias("a"), entries.alias("b")
-    met = (F.col("a.word") == F.col("b.word")) & (_place("a") < _place("b"))
-    return a.join(b, met & _may_be_alike()).select(_place("a").alias("a"), _place("b").alias("b")).distinct()
+    # The positional filter: alike sets share at least `need / (OF + ALIKE)` words.
+    need = (F.col("a.n") + F.col("b.n")) * ALIKE
+    enough = (F.col("b.left") * (OF + ALIKE) >= need) & (F.abs("a.left") * (OF + ALIKE) >= need)
+    met = (F.col("a.word") == F.col("b.word")) & _near_length() & enough & _few_differences() & _earlier()
+    return a.join(b, met).select(_place("a").alias("a"), _place("b").alias("b")).distinct()
 
 
 def _line_words(batches):
@@ -217,7 +234,7 @@ def lines_with_match(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
     of = lambda end: words.select(F.struct("doc_id", "line").alias(end), F.col("words").alias(f"_{end}"))
     both = F.size(F.array_intersect("_a", "_b"))
-    alike = both >= SIMILARITY * (F.size("_a") + F.size("_b") - both) - 1e-9
+    alike = both * (OF + ALIKE) >= (F.size("_a") + F.size("_b")) * ALIKE
     return pairs.join(of("a"), "a").join(of("b"), "b").where(alike).select("b.*").distinct()
 
 
@@ -227,12 +244,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     A line goes if any line before it, by doc_id and then by place, is alike. Lines without words
     are never alike. doc_id is unique; NULL and empty texts have no lines to remove.
 
-    One earlier match is enough, so lines that share a common word are first compared with the earliest
+    One earlier match is enough, so lines that share a min-hash are first compared with the earliest
     of them alone. That settles nearly all of a large group of like lines; only the others are
     compared with every candidate.
     """
     lines = stored(line_table(documents, word_frequencies(documents)), "lines")
-    first = F.min(F.struct("doc_id", "line", "n", "bits", "common", "prefix")).alias("first")
+    first = F.min(F.struct("doc_id", "line", "n", "low", "high", "marks", "prefix")).alias("first")
     sets = stored(lines.groupBy("set").agg(first, F.count("*").alias("copies")).select("set", "copies", "first.*"), "line-sets")
     place = ["doc_id", "line"]
     settled = stored(lines_with_match(stored(head_pairs(sets), "line-heads"), documents), "settled-lines")

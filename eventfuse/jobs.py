@@ -13,9 +13,9 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, avro, contract, decode, export, ingest, normalize, profile, recover, republish, topics
+from .operators import audit, avro, contract, decode, export, feed_mapping, ingest, normalize, profile, recover, republish, topics
 from .plans import activity, anonymity, approx, behaviour, campaigns, concurrency, events, feeds, flows, graph, lag, risk, security, unified
-from .schemas import CONTRACT_COLUMNS, NORMALIZED_TOPIC, RAW_TOPIC
+from .schemas import CONTRACT_COLUMNS, DIALECTS, NORMALIZED_TOPIC, RAW_TOPIC
 from .session import run_dir
 from .sources.tables import read_feed_lines_stream, read_table, read_topic_stream
 from .streaming import jobs as streams
@@ -84,6 +84,27 @@ def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(rows, os.path.join(base, "table"))
 
 
+def map_unknown_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each field of both feeds, the contract field that holds the same kind of data, judged by values alone.
+
+    Each feed is treated as new: it is compared with known events of the other feed only.
+    """
+    decoded = decode.classify_messages(_raw(spark, data_dir), keep=("value",)).where(F.col("reason").isNull())
+    french, english = (F.col(d.id_field).isNotNull() for d in DIALECTS)
+    feed = F.when(french & ~english, DIALECTS[0].name).when(english & ~french, DIALECTS[1].name)
+    messages = decoded.select(feed.alias("feed"), "value").where(F.col("feed").isNotNull())
+    other = F.when(F.col("source_producer") == DIALECTS[1].source_producer, DIALECTS[0].name).when(
+        F.col("source_producer") == DIALECTS[0].source_producer, DIALECTS[1].name
+    )
+    events = avro_decode_normalized(spark, data_dir).withColumn("feed", other).where(F.col("feed").isNotNull())
+    columns = [c for c in CONTRACT_COLUMNS if c not in ("source_producer", "normalization_timestamp")]
+    # Written, so that the messages are parsed once for all comparisons that follow.
+    base = run_dir(spark, "feed-mapping")
+    unknown = _written(feed_mapping.value_counts(feed_mapping.payload_values(messages)), os.path.join(base, "unknown"))
+    known = _written(feed_mapping.value_counts(feed_mapping.column_values(events, columns)), os.path.join(base, "known"))
+    return feed_mapping.propose_mapping(unknown, known, len(columns))
+
+
 def normalize_without_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalization with missing device, system and auth method left NULL."""
     return normalize.normalize_messages(_raw(spark, data_dir), defaults=None)

@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .hashing import mix, slice_hashes, small_slices, text_bytes
-from .tables import share, stored
+from .tables import rows_at_once, share, stored
 
 LEAST, LONGEST = 100, 5
 #: Bytes of text whose occurrences are one row of a relation.
 SLICE = 1 << 18
+#: Documents, and rows of a relation, that a task reads at once. So its memory does not depend on the size of the files.
+TEXT_ROWS, RELATION_ROWS = 1000, 4
 #: Bits of the bitmap of frequent phrases, and how many one row of it holds.
 FILTER_BITS, ROW_BITS = 1 << 25, 1 << 15
 UNKNOWN = "und"
@@ -197,16 +199,19 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST, longest: int = LO
     counted = texts.mapInArrow(count_words, "lang string, phrase string, number long, n long")
     # The row of a language's total has no phrase and always stays.
     words = counted.groupBy("lang", "phrase", "number").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | F.col("phrase").isNull())
-    words = stored(words, "frequent-words")
+    with rows_at_once(spark, TEXT_ROWS):
+        words = stored(words, "frequent-words")
     totals = words.where("phrase is null").select("lang", F.col("a").alias("n"))
     level = words.where("phrase is not null")
     found = [level.select("lang", F.lit(1).alias("length"), "phrase", "a")]
     relation = None
     for length in range(2, longest + 1):
         frequent = share(spark, frequent_filter(level))
-        relation = stored(word_relation(texts, frequent) if relation is None else longer_relation(relation, frequent), "occurrences")
-        pairs = relation.mapInArrow(count_pairs, "left long, right long, n long")
-        counts = pairs.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+        with rows_at_once(spark, TEXT_ROWS if relation is None else RELATION_ROWS):
+            relation = stored(word_relation(texts, frequent) if relation is None else longer_relation(relation, frequent), "occurrences")
+        with rows_at_once(spark, RELATION_ROWS):
+            pairs = relation.mapInArrow(count_pairs, "left long, right long, n long")
+            counts = stored(pairs.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "phrase-counts")
         counts = counts.mapInArrow(with_number, "left long, right long, a long, number long")
         left = level.select(F.col("number").alias("left"), "lang", "phrase")
         right = level.select(F.col("number").alias("right"), F.substring_index("phrase", " ", -1).alias("last"))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from eventfuse.llm import collocations as module
 from eventfuse.llm.collocations import collocations, top_collocations
 
 SCHEMA = "text string, lang string, phrase string, word string, n string"
@@ -60,3 +61,19 @@ def test_collocations_match_plain_counting(spark):
 
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tasks_read_a_few_rows_of_occurrences_at_once(spark, monkeypatch):
+    count, setting = module.count_pairs, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def checked(batches):
+        for batch in batches:
+            assert batch.num_rows <= 4
+            yield from count([batch])
+
+    monkeypatch.setattr(module, "count_pairs", checked)
+    before = spark.conf.get(setting)
+    # Each language has a row of its own.
+    documents = spark.createDataFrame([("so it goes " * 6, f"l{i}") for i in range(30)], "text string, lang string")
+    assert collocations(documents.coalesce(1), 6, 3).count() == 30
+    assert spark.conf.get(setting) == before

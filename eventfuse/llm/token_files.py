@@ -17,24 +17,28 @@ executor, the table names the files of the successful attempt; no reader looks a
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .bpe import encode_by_word
+from .bpe import PATTERN, encode_by_word
 from .hashing import small_slices
 from .tables import share
 
 #: Bytes of text encoded at once, and ids read at once.
 SLICE = 4 << 20
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 200_000
+#: Pre-tokens whose ids a worker process remembers before it starts afresh.
+REMEMBERED = 400_000
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -47,32 +51,54 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class WordEncoder:
-    """Token ids of short texts by a byte-level tokenizer of the tokenizers library."""
+    """Token ids of short texts by a byte-level tokenizer of the tokenizers library.
+
+    Texts are split into pre-tokens, and the tokenizer's model merges each different one once. Texts with
+    characters that Unicode versions may class differently, or with an added token, go to the tokenizer whole.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
         self.alphabet = byte_alphabet()
-        self.known: dict[str, np.ndarray] = {}
+        self.split = regex.compile(PATTERN).findall
+        added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.odd = "|".join([r"[^\pL!-~ \n]", *added])
+        #: Pre-tokens merged before. Each worker process fills its own from task to task.
+        self.known: dict[str, bytes] = {}
+
+    def __reduce__(self):
+        return WordEncoder, (self.tokenizer,)
+
+    def _merged(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            coded = piece.replace(" ", self.alphabet[0x20])
+        else:
+            coded = piece.encode().decode("latin-1").translate(self.alphabet)
+        ids = self.known[piece] = array("i", [t.id for t in self.merge(coded)]).tobytes()
+        return ids
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, known = texts.to_pylist(), self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        missing = [w for w in words if w not in known]
-        mixed = []
-        for word in missing:
-            # A word of letters alone is one pre-token, so it can go straight to the merges.
-            if word.removeprefix(" ").isalpha():
-                coded = word.encode().decode("latin-1").translate(self.alphabet)
-                known[word] = np.array([t.id for t in self.model.tokenize(coded)], np.int32)
+        known, merged, split = self.known.get, self._merged, self.split
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        texts = texts.fill_null("")
+        odd = pc.match_substring_regex(texts, self.odd).to_numpy(zero_copy_only=False)
+        texts = texts.to_numpy(zero_copy_only=False)
+        whole = self.tokenizer.encode_batch_fast(texts[odd].tolist(), add_special_tokens=False)
+        whole = iter([array("i", found.ids).tobytes() for found in whole])
+        coded, ends = [], [0]
+        for text, is_odd in zip(texts.tolist(), odd.tolist(), strict=True):
+            if is_odd:
+                coded.append(next(whole))
+            elif ids := known(text):
+                coded.append(ids)
+            elif text.removeprefix(" ").isalpha():
+                coded.append(merged(text))
             else:
-                mixed.append(word)
-        for word, found in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, np.int32)
-        lists = [known[w] for w in words]
-        ends = np.cumsum([0, *map(len, lists)])
-        flat = np.concatenate(lists) if lists else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+                coded += [known(piece) or merged(piece) for piece in split(text)]
+            ends.append(len(coded))
+        stops = np.cumsum([0, *map(len, coded)])[ends] // 4
+        return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
 
 def write_token_files(documents: DataFrame, tokenizer: Tokenizer, end_id: int, folder: str) -> DataFrame:
@@ -82,14 +108,14 @@ def write_token_files(documents: DataFrame, tokenizer: Tokenizer, end_id: int, f
     empty. Columns of the table: part, name, width (bytes an id takes), documents, tokens and base.
     """
     spark = documents.sparkSession
-    coder = share(spark, tokenizer)
+    coder = share(spark, WordEncoder(tokenizer))
     width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
 
     def write(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = WordEncoder(coder())
+        encode = coder()
         store, root = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"

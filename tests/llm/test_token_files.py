@@ -28,6 +28,12 @@ def test_words_encode_like_whole_texts(tokenizer):
     assert encode_by_word(pa.array(texts), WordEncoder(tokenizer)).to_pylist() == want
 
 
+def test_a_pre_token_is_merged_once_whatever_follows_it(tokenizer):
+    encoder, texts = WordEncoder(tokenizer), [" so", " go", " so,", " go,", " so.\ngo"]
+    assert encoder(pa.array(texts)).to_pylist() == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert set(encoder.known) == {" so", " go", ",", ".", "\n", "go"}
+
+
 def test_files_hold_every_document_in_order(spark, tokenizer, tmp_path):
     texts = ["one two", None, "", "a very long text " * 40_000, "one two", " \n ", "é ü ñ"] * 9
     rows = [(7 * i if i else None, t, "clash", "clash", "clash") for i, t in enumerate(texts)]
